@@ -114,3 +114,35 @@ def round_half_up(c: Column | str, scale: int) -> Column:
 def round_half_even(c: Column | str, scale: int) -> Column:
     """Banker's rounding on a decimal."""
     return F.bround(_col(c).cast("decimal(38,12)"), scale).cast("double")
+
+
+# ---------------------------------------------------------------- the same rules in DuckDB SQL
+# Used by reference SQL that states what a query returns, so tests can compare
+# the Spark jobs with an independent engine over the same landed tables.
+
+
+def sql_strip(expr: str) -> str:
+    return f"regexp_replace({expr}, '^\\s+|\\s+$', '', 'g')"
+
+
+def sql_number(expr: str) -> str:
+    t = sql_strip(expr)
+    pattern = NUMBER_PATTERN[1:-1]
+    return f"(CASE WHEN regexp_full_match({t}, '{pattern}') AND isfinite(TRY_CAST({t} AS DOUBLE)) THEN TRY_CAST({t} AS DOUBLE) END)"
+
+
+def sql_iso_date(expr: str) -> str:
+    t = sql_strip(expr)
+    return f"(CASE WHEN regexp_full_match({t}, '\\d{{4}}-\\d{{2}}-\\d{{2}}') THEN CAST(try_strptime({t}, '%Y-%m-%d') AS DATE) END)"
+
+
+def sql_label(expr: str, rules: Sequence[tuple[str, str]], default: str, null_label: str | None) -> str:
+    t = f"lower({sql_strip(expr)})"
+    whens = " ".join(f"WHEN contains({t}, '{frag}') THEN '{label}'" for frag, label in rules)
+    null_sql = f"'{null_label}'" if null_label is not None else "NULL"
+    return f"(CASE WHEN {expr} IS NULL THEN {null_sql} ELSE (CASE {whens} ELSE '{default}' END) END)"
+
+
+def sql_fund_code(expr: str) -> str:
+    v = sql_number(expr)
+    return f"(CASE WHEN abs({v}) < 9.0e18 THEN CAST(CAST(trunc({v}) AS BIGINT) AS VARCHAR) END)"

@@ -11,7 +11,7 @@ from collections.abc import Mapping, Sequence
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from navpulse.operators.cleaning import parse_month
+from navpulse.operators.cleaning import CLEAN_TX_CTE, DEDUPED_NAV_CTE, parse_month
 from navpulse.operators.timeseries import guarded_pivot
 
 # Market phases shaded on the price trend chart (inclusive ranges).
@@ -197,3 +197,72 @@ def approx_investors_per_fund(cleaned_tx: DataFrame, exact_below: int = 2_000, r
     small_fund = F.col("_est") < exact_below
     investors = F.when(small_fund, F.coalesce(F.col("_exact"), F.lit(0))).otherwise(F.col("_est"))
     return joined.select("amfi_code", investors.cast("long").alias("investors"), "rows")
+
+
+# ---------------------------------------------------------------- reference SQL (DuckDB)
+
+
+def _share_sql(column: str) -> str:
+    return f"""WITH {CLEAN_TX_CTE}
+SELECT {column}, count(*) AS rows, count(*) / sum(count(*)) OVER () AS share
+FROM clean_tx WHERE {column} IS NOT NULL GROUP BY {column}"""
+
+
+AGE_DISTRIBUTION_SQL = _share_sql("age_group")
+GENDER_SPLIT_SQL = _share_sql("gender")
+CITY_TIER_SPLIT_SQL = _share_sql("city_tier")
+
+SIP_BY_STATE_SQL = f"""WITH {CLEAN_TX_CTE}
+SELECT state, CAST(sum(CAST(amount_inr AS DECIMAL(28,6))) AS DOUBLE) AS sip_amount
+FROM clean_tx WHERE transaction_type = 'SIP' AND state IS NOT NULL GROUP BY state ORDER BY sip_amount, state"""
+
+SECTOR_ALLOCATION_SQL = """
+WITH g AS (
+  SELECT sector, sum(weight) AS total_weight FROM portfolio_holdings
+  WHERE sector IS NOT NULL AND fund_id IN (SELECT amfi_code FROM fund_master WHERE category = 'Equity')
+  GROUP BY sector)
+SELECT sector, total_weight, total_weight / sum(total_weight) OVER () AS share FROM g"""
+
+_MILESTONE_CASES = " ".join(
+    f"WHEN strftime(date, '%Y-%m') = '{month}' THEN '{label}'" for label, month in DEFAULT_MILESTONES.items()
+)
+FOLIO_MILESTONES_SQL = f"SELECT date, folio_count, CASE {_MILESTONE_CASES} END AS milestone FROM folio_counts"
+
+AUM_BY_HOUSE_YEAR_SQL = """
+SELECT fund_house, CAST(year(date) AS INTEGER) AS year, avg(aum_crore) AS avg_aum,
+       COALESCE(fund_house = (SELECT any_value(fund_house) FROM fund_master WHERE amfi_code = '100001'), false) AS highlighted
+FROM aum_by_fund_house GROUP BY 1, 2"""
+
+SIP_INFLOW_PEAK_SQL = """
+SELECT CAST(strptime(month || '-01', '%Y-%m-%d') AS DATE) AS month, sip_inflow,
+       COALESCE(sip_inflow = max(sip_inflow) OVER (), false) AS is_peak
+FROM monthly_sip_inflows"""
+
+CATEGORY_INFLOW_MATRIX_SQL = """
+WITH c AS (SELECT DISTINCT category FROM category_inflows WHERE category IS NOT NULL),
+     m AS (SELECT DISTINCT month FROM category_inflows WHERE month IS NOT NULL),
+     s AS (SELECT category, month, sum(net_inflow) AS v FROM category_inflows GROUP BY 1, 2)
+SELECT c.category, m.month, COALESCE(s.v, 0.0) AS net_inflow
+FROM c CROSS JOIN m LEFT JOIN s ON s.category = c.category AND s.month = m.month"""
+
+MONTH_CATEGORY_MATRIX_SQL = """
+WITH c AS (SELECT DISTINCT category FROM category_inflows WHERE category IS NOT NULL),
+     m AS (SELECT DISTINCT month FROM category_inflows WHERE month IS NOT NULL)
+SELECT m.month, c.category, i.net_inflow
+FROM m CROSS JOIN c LEFT JOIN category_inflows i ON i.category = c.category AND i.month = m.month"""
+
+NAV_REGIMES_SQL = f"""WITH {DEDUPED_NAV_CTE}
+SELECT amfi_code, date, nav,
+       CASE WHEN date BETWEEN DATE '2020-04-01' AND DATE '2021-10-31' THEN 'bull'
+            WHEN date BETWEEN DATE '2022-01-01' AND DATE '2022-06-30' THEN 'correction' END AS regime
+FROM deduped_nav"""
+
+SIP_BOX_STATS_SQL = f"""WITH {CLEAN_TX_CTE},
+s AS (SELECT age_group, amount_inr AS v FROM clean_tx WHERE transaction_type = 'SIP' AND age_group IS NOT NULL),
+q AS (SELECT age_group, quantile_cont(v, 0.25) AS q1, quantile_cont(v, 0.5) AS median, quantile_cont(v, 0.75) AS q3
+      FROM s GROUP BY 1)
+SELECT q.age_group, q1, median, q3,
+       min(v) FILTER (WHERE v >= q1 - 1.5 * (q3 - q1)) AS lower_whisker,
+       max(v) FILTER (WHERE v <= q3 + 1.5 * (q3 - q1)) AS upper_whisker,
+       count(*) FILTER (WHERE v < q1 - 1.5 * (q3 - q1) OR v > q3 + 1.5 * (q3 - q1)) AS outliers
+FROM s JOIN q USING (age_group) GROUP BY q.age_group, q1, median, q3"""

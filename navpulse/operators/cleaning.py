@@ -21,6 +21,10 @@ from navpulse.functions.parsing import (
     normalize_fund_code,
     parse_iso_date,
     parse_number,
+    sql_fund_code,
+    sql_iso_date,
+    sql_label,
+    sql_number,
     transaction_type_label,
 )
 
@@ -308,3 +312,84 @@ def parse_date_columns(
     failures = df.agg(*[F.count_if(F.col(c).isNotNull() & parsed(c).isNull()).alias(c) for c in candidates]).first()
     convert = {c: parsed(c) for c in candidates if failures[c] == 0}
     return df.withColumns(convert) if convert else df
+
+
+# ---------------------------------------------------------------- reference SQL (DuckDB)
+# Independent statements of what the cleaning queries return, over the landed
+# tables registered as views under their own names. Tests compare them with the
+# Spark jobs.
+
+VALID_NAV_CTE = f"""valid_nav AS (
+  SELECT * FROM (
+    SELECT amfi_code, {sql_iso_date('date')} AS date, {sql_number('nav')} AS nav, line_no FROM nav_history)
+  WHERE amfi_code IS NOT NULL AND date IS NOT NULL AND nav > 0)"""
+
+DEDUPED_NAV_CTE = f"""{VALID_NAV_CTE},
+deduped_nav AS (
+  SELECT amfi_code, date, nav, line_no FROM (
+    SELECT *, row_number() OVER (PARTITION BY amfi_code, date ORDER BY line_no) AS _rn FROM valid_nav)
+  WHERE _rn = 1)"""
+
+CLEAN_NAV_CTE = f"""{DEDUPED_NAV_CTE},
+clean_nav AS (
+  SELECT amfi_code, CAST(unnest(generate_series(date, COALESCE(_next - 1, date), INTERVAL 1 DAY)) AS DATE) AS date, nav
+  FROM (SELECT *, lead(date) OVER (PARTITION BY amfi_code ORDER BY date) AS _next FROM deduped_nav))"""
+
+VALIDATE_NAV_SQL = f"WITH {VALID_NAV_CTE} SELECT * FROM valid_nav"
+DEDUPE_NAV_SQL = f"WITH {DEDUPED_NAV_CTE} SELECT * FROM deduped_nav"
+CLEAN_NAV_SQL = f"WITH {CLEAN_NAV_CTE} SELECT * FROM clean_nav"
+
+CLASSIFIED_TX_CTE = f"""classified_tx AS (
+  SELECT *,
+    CASE WHEN _date IS NULL THEN 'bad_date'
+         WHEN _type IS NOT DISTINCT FROM 'Unknown' THEN 'unknown_type'
+         WHEN _amount IS NULL OR _amount <= 0 THEN 'bad_amount'
+         WHEN _code IS NULL THEN 'bad_code' END AS reason
+  FROM (
+    SELECT *,
+      {sql_iso_date('transaction_date')} AS _date,
+      {sql_label('transaction_type', TRANSACTION_TYPE_RULES, UNKNOWN_LABEL, None)} AS _type,
+      {sql_label('kyc_status', KYC_RULES, UNKNOWN_LABEL, UNKNOWN_LABEL)} AS _kyc,
+      {sql_number('amount_inr')} AS _amount,
+      {sql_fund_code('amfi_code')} AS _code
+    FROM investor_transactions))"""
+
+CLEAN_TX_CTE = f"""{CLASSIFIED_TX_CTE},
+clean_tx AS (
+  SELECT investor_id, _code AS amfi_code, _date AS transaction_date, _type AS transaction_type,
+         _amount AS amount_inr, _kyc AS kyc_status, state, city, city_tier, age_group, gender,
+         annual_income_lakh, payment_mode
+  FROM classified_tx WHERE reason IS NULL)"""
+
+CLEAN_TRANSACTIONS_SQL = f"WITH {CLEAN_TX_CTE} SELECT * FROM clean_tx"
+
+TRANSACTION_QUARANTINE_SQL = f"""WITH {CLASSIFIED_TX_CTE}
+SELECT investor_id, amfi_code, transaction_date, transaction_type, amount_inr, kyc_status, state, city,
+       city_tier, age_group, gender, annual_income_lakh, payment_mode, landed_at, reason
+FROM classified_tx WHERE reason IS NOT NULL"""
+
+LABEL_MAPPING_AUDIT_SQL = f"""
+SELECT 'transaction_type' AS column_name, transaction_type AS raw_value,
+       {sql_label('transaction_type', TRANSACTION_TYPE_RULES, UNKNOWN_LABEL, None)} AS label, count(*) AS rows
+FROM investor_transactions GROUP BY transaction_type
+UNION ALL
+SELECT 'kyc_status', kyc_status, {sql_label('kyc_status', KYC_RULES, UNKNOWN_LABEL, UNKNOWN_LABEL)}, count(*)
+FROM investor_transactions GROUP BY kyc_status"""
+
+_METRICS_SQL = ",\n    ".join(f"{sql_number(m)} AS {m}" for m in PERFORMANCE_METRICS)
+
+CLEAN_PERF_CTE = f"""clean_perf AS (
+  SELECT amfi_code, scheme_name, fund_house, category, plan,
+    return_1yr_pct, return_3yr_pct, return_5yr_pct, benchmark_3yr_pct, alpha, beta, sharpe_ratio,
+    sortino_ratio, std_dev_ann_pct, max_drawdown_pct, expense_ratio_pct, aum_crore, morningstar_rating, risk_grade,
+    CAST(return_1yr_pct IS NULL OR abs(return_1yr_pct) > 100 OR return_3yr_pct IS NULL OR abs(return_3yr_pct) > 100
+         OR return_5yr_pct IS NULL OR abs(return_5yr_pct) > 100 AS INTEGER) AS anomaly_flag,
+    CASE WHEN expense_ratio_pct BETWEEN 0.1 AND 2.5 THEN 0 ELSE 1 END AS expense_flag
+  FROM (SELECT * REPLACE ({_METRICS_SQL}) FROM scheme_performance))"""
+
+CLEAN_SCHEME_PERFORMANCE_SQL = f"WITH {CLEAN_PERF_CTE} SELECT * FROM clean_perf"
+
+PARSE_MONTH_SQL = """
+SELECT CAST(strptime(month || '-01', '%Y-%m-%d') AS DATE) AS month, sip_inflow, sip_accounts_crore,
+       new_registrations_lakh, discontinued_lakh, sip_aum_crore
+FROM monthly_sip_inflows"""

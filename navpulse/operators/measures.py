@@ -17,6 +17,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from navpulse.operators.reports import money_sum
+from navpulse.operators.warehouse import STAR_CTES as _STAR
 from navpulse.operators.warehouse import Star
 
 
@@ -35,7 +36,7 @@ def _null_if_zero(c: Column) -> Column:
 MEASURES: dict[str, Measure] = {
     m.name: m
     for m in (
-        Measure("total_aum", "fact_aum", F.sum("aum_crore")),
+        Measure("total_aum", "fact_aum", money_sum("aum_crore")),
         Measure("total_schemes", "dim_fund", _null_if_zero(F.count_distinct("amfi_code") + F.max(F.col("amfi_code").isNull().cast("int")))),
         Measure("total_transactions", "fact_transactions", _null_if_zero(F.count("*"))),
         Measure("total_investment", "fact_transactions", money_sum("amount_inr")),
@@ -120,3 +121,41 @@ TYPE_KPIS: tuple[str, ...] = ("total_transactions", "total_investment", "sip_amo
 def kpi_by_transaction_type(star: Star) -> DataFrame:
     """Amount KPIs per transaction type; the type-specific ones ignore the outer type."""
     return measures(star, TYPE_KPIS, by=("transaction_type",))
+
+
+# ---------------------------------------------------------------- reference SQL (DuckDB)
+
+
+
+def _money_sql(expr: str) -> str:
+    return f"CAST(sum(CAST({expr} AS DECIMAL(28,6))) AS DOUBLE)"
+
+
+_TX_MEASURES = f"""NULLIF(count(*), 0) AS total_transactions, {_money_sql('amount_inr')} AS total_investment"""
+_TYPE_MEASURES = ", ".join(
+    f"{_money_sql(f'CASE WHEN transaction_type = {chr(39)}{t}{chr(39)} THEN amount_inr END')} AS {n}"
+    for n, t in (("sip_amount", "SIP"), ("lumpsum_amount", "Lumpsum"), ("redemption_amount", "Redemption"))
+)
+_PERF_MEASURES = """avg(return_3yr_pct) AS average_return, avg(std_dev_ann_pct) AS average_risk,
+  avg(sharpe_ratio) AS average_sharpe, avg(alpha) AS average_alpha, avg(beta) AS average_beta"""
+
+KPI_OVERVIEW_SQL = f"""WITH {_STAR}
+SELECT (SELECT {_money_sql('aum_crore')} FROM fact_aum) AS total_aum,
+       (SELECT NULLIF(count(DISTINCT amfi_code), 0) FROM dim_fund) AS total_schemes,
+       t.*, p.*
+FROM (SELECT {_TX_MEASURES}, {_TYPE_MEASURES} FROM fact_tx) t, (SELECT {_PERF_MEASURES} FROM fact_perf) p"""
+
+KPI_BY_FUND_HOUSE_SQL = f"""WITH {_STAR},
+h AS (SELECT fund_house, count(DISTINCT amfi_code) AS total_schemes FROM dim_fund GROUP BY 1),
+t AS (SELECT f.fund_house, {_TX_MEASURES}, {_TYPE_MEASURES} FROM fact_tx x JOIN dim_fund f USING (fund_id) GROUP BY 1),
+p AS (SELECT f.fund_house, {_PERF_MEASURES} FROM fact_perf x JOIN dim_fund f USING (fund_id) GROUP BY 1)
+SELECT h.fund_house, h.total_schemes, t.total_transactions, t.total_investment, t.sip_amount, t.lumpsum_amount,
+       t.redemption_amount, p.average_return, p.average_risk, p.average_sharpe, p.average_alpha, p.average_beta
+FROM h LEFT JOIN t USING (fund_house) LEFT JOIN p USING (fund_house)"""
+
+KPI_BY_TRANSACTION_TYPE_SQL = f"""WITH {_STAR},
+w AS (SELECT {_TYPE_MEASURES} FROM fact_tx)
+SELECT transaction_type, count(*) AS total_transactions, {_money_sql('amount_inr')} AS total_investment,
+       any_value(w.sip_amount) AS sip_amount, any_value(w.lumpsum_amount) AS lumpsum_amount,
+       any_value(w.redemption_amount) AS redemption_amount
+FROM fact_tx, w GROUP BY transaction_type"""

@@ -13,7 +13,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from navpulse.functions.parsing import round_half_even, round_half_up
-from navpulse.operators.warehouse import Star
+from navpulse.operators.warehouse import STAR_CTES, Star
 
 
 def money_sum(c: Column | str) -> Column:
@@ -116,7 +116,7 @@ def top_transaction_dates(star: Star, n: int = 5) -> DataFrame:
 def industry_aum_trend(star: Star) -> DataFrame:
     """Total AUM over all fund houses per snapshot date, in date order."""
     joined = star.fact_aum.join(star.dim_date.select("date_id", "date"), "date_id")
-    return joined.groupBy("date").agg(F.sum("aum_crore").alias("total_aum")).orderBy("date")
+    return joined.groupBy("date").agg(money_sum("aum_crore").alias("total_aum")).orderBy("date")
 
 
 def risk_return_profile(star: Star, bubble_divisor: float = 100.0) -> DataFrame:
@@ -211,7 +211,7 @@ def investor_cohorts(star: Star) -> DataFrame:
     cohorts = per_pair.groupBy("investor_id").agg(F.year(F.min("_first")).alias("cohort_year"))
     tagged = per_pair.join(cohorts, "investor_id")
     totals = tagged.groupBy("cohort_year").agg(
-        (F.sum("_amount") / F.sum("_n")).cast("double").alias("avg_investment"),
+        (F.sum("_amount").cast("double") / F.sum("_n")).alias("avg_investment"),
         F.sum("_amount").cast("double").alias("total_invested"),
     )
     fund_rows = tagged.groupBy("cohort_year", "amfi_code").agg(F.sum("_n").alias("_rows"))
@@ -241,3 +241,113 @@ def sip_continuity(star: Star, min_instalments: int = 6, at_risk_days: float = 3
             F.when(F.col("avg_gap_days") > at_risk_days, "AT_RISK").otherwise("ACTIVE").alias("status"),
         )
     )
+
+
+# ---------------------------------------------------------------- reference SQL (DuckDB)
+
+
+def _money(expr: str) -> str:
+    return f"CAST(sum(CAST({expr} AS DECIMAL(28,6))) AS DOUBLE)"
+
+
+def _round_half_up(expr: str, scale: int) -> str:
+    return f"CAST(round(CAST({expr} AS DECIMAL(38,12)), {scale}) AS DOUBLE)"
+
+
+TOP_FUNDS_BY_AUM_SQL = f"""WITH {STAR_CTES}
+SELECT amfi_code, fund_name AS scheme_name, aum_crore FROM fact_perf WHERE aum_crore IS NOT NULL
+ORDER BY aum_crore DESC, amfi_code LIMIT 5"""
+
+MONTHLY_AVG_NAV_SQL = f"""WITH {STAR_CTES}
+SELECT f.scheme_name, CAST(year(n.date) AS INTEGER) AS year, CAST(month(n.date) AS INTEGER) AS month,
+       {_round_half_up('avg(n.nav)', 4)} AS avg_nav
+FROM fact_nav n JOIN dim_fund f USING (fund_id) GROUP BY 1, 2, 3"""
+
+SIP_YOY_GROWTH_SQL = f"""WITH {STAR_CTES},
+y AS (SELECT CAST(year(transaction_date) AS INTEGER) AS year, {_money('amount_inr')} AS total
+      FROM fact_tx WHERE transaction_type = 'SIP' GROUP BY 1)
+SELECT c.year, c.total AS current_year_sip, p.total AS previous_year_sip,
+       {_round_half_up('(c.total - p.total) * 100 / p.total', 2)} AS yoy_growth_pct
+FROM y c LEFT JOIN y p ON c.year = p.year + 1 ORDER BY c.year"""
+
+TRANSACTIONS_BY_STATE_SQL = f"""WITH {STAR_CTES}
+SELECT state, count(*) AS tx_count, {_money('amount_inr')} AS total_amount FROM fact_tx
+GROUP BY state ORDER BY tx_count DESC, state ASC NULLS LAST LIMIT 10"""
+
+LOW_EXPENSE_FUNDS_SQL = f"""WITH {STAR_CTES}
+SELECT amfi_code, fund_name AS scheme_name, expense_ratio_pct FROM fact_perf WHERE expense_ratio_pct < 1.0
+ORDER BY expense_ratio_pct, amfi_code"""
+
+TOP_FUNDS_BY_3Y_RETURN_SQL = f"""WITH {STAR_CTES}
+SELECT amfi_code, fund_name AS scheme_name, return_3yr_pct FROM fact_perf WHERE return_3yr_pct IS NOT NULL
+ORDER BY return_3yr_pct DESC, amfi_code LIMIT 5"""
+
+TRANSACTIONS_BY_GENDER_SQL = f"""WITH {STAR_CTES}
+SELECT gender, count(*) AS tx_count, {_money('amount_inr')} AS total_amount,
+       {_round_half_up('avg(amount_inr)', 2)} AS avg_amount
+FROM fact_tx GROUP BY gender"""
+
+EXPENSE_BY_CATEGORY_SQL = f"""WITH {STAR_CTES}
+SELECT fund_category AS category, count(*) AS fund_count, {_round_half_up('avg(expense_ratio_pct)', 2)} AS avg_expense_ratio
+FROM fact_perf GROUP BY 1 ORDER BY avg_expense_ratio DESC NULLS LAST"""
+
+KYC_BY_CITY_TIER_SQL = f"""WITH {STAR_CTES}
+SELECT city_tier, kyc_status, count(*) AS tx_count FROM fact_tx GROUP BY 1, 2
+ORDER BY city_tier NULLS LAST, tx_count DESC"""
+
+TOP_TRANSACTION_DATES_SQL = f"""WITH {STAR_CTES}
+SELECT transaction_date AS date, count(*) AS tx_count, {_money('amount_inr')} AS total_amount
+FROM fact_tx GROUP BY 1 ORDER BY total_amount DESC, date LIMIT 5"""
+
+INDUSTRY_AUM_TREND_SQL = f"""WITH {STAR_CTES}
+SELECT date, {_money('aum_crore')} AS total_aum FROM fact_aum GROUP BY date ORDER BY date"""
+
+RISK_RETURN_PROFILE_SQL = f"""WITH {STAR_CTES}
+SELECT amfi_code, fund_name AS scheme_name, return_3yr_pct, std_dev_ann_pct, aum_crore, aum_crore / 100 AS bubble_size
+FROM fact_perf"""
+
+TOP_STATES_BY_AMOUNT_SQL = f"""WITH {STAR_CTES}
+SELECT state, {_money('amount_inr')} AS total_amount FROM fact_tx GROUP BY state
+ORDER BY total_amount DESC, state ASC NULLS LAST LIMIT 15"""
+
+MONTHLY_SIP_TREND_SQL = f"""WITH {STAR_CTES}
+SELECT CAST(year(transaction_date) AS INTEGER) AS year, CAST(month(transaction_date) AS INTEGER) AS month,
+       {_money('amount_inr')} AS sip_amount,
+       printf('%d-%02d', year(transaction_date), month(transaction_date)) AS period
+FROM fact_tx WHERE transaction_type = 'SIP' GROUP BY 1, 2, 4 ORDER BY 1, 2"""
+
+NET_FLOWS_BY_CATEGORY_MONTH_SQL = f"""WITH {STAR_CTES},
+g AS (
+  SELECT f.sub_category, CAST(date_trunc('month', t.transaction_date) AS DATE) AS month,
+         COALESCE({_money("CASE WHEN t.transaction_type IN ('SIP', 'Lumpsum') THEN t.amount_inr END")}, 0.0) AS purchases,
+         COALESCE({_money("CASE WHEN t.transaction_type = 'Redemption' THEN t.amount_inr END")}, 0.0) AS redemptions
+  FROM fact_tx t JOIN dim_fund f USING (fund_id) WHERE t.transaction_type IS NOT NULL GROUP BY 1, 2)
+SELECT sub_category, month, purchases, redemptions, purchases - redemptions AS net_flow FROM g"""
+
+RISK_PROFILE_SUMMARY_SQL = f"""WITH {STAR_CTES}
+SELECT d.category, d.risk_grade, count(DISTINCT d.amfi_code) AS funds,
+       avg(p.return_3yr_pct) AS avg_return_3yr, avg(p.std_dev_ann_pct) AS avg_std_dev
+FROM dim_fund d LEFT JOIN fact_perf p USING (fund_id) GROUP BY 1, 2"""
+
+HOUSE_AUM_LATEST_SQL = """
+SELECT fund_house, max(date) AS latest_date, arg_max(aum_crore, date) AS aum_crore, arg_max(num_schemes, date) AS num_schemes
+FROM aum_by_fund_house GROUP BY fund_house"""
+
+INVESTOR_COHORTS_SQL = f"""WITH {STAR_CTES},
+c AS (SELECT investor_id, CAST(year(min(transaction_date)) AS INTEGER) AS cohort_year FROM fact_tx GROUP BY 1),
+t AS (SELECT f.*, c.cohort_year FROM fact_tx f JOIN c USING (investor_id)),
+tot AS (SELECT cohort_year, CAST(sum(CAST(amount_inr AS DECIMAL(28,6))) AS DOUBLE) / count(*) AS avg_investment,
+               {_money('amount_inr')} AS total_invested FROM t GROUP BY 1),
+fav AS (SELECT cohort_year, amfi_code FROM (
+          SELECT cohort_year, amfi_code, row_number() OVER (PARTITION BY cohort_year ORDER BY count(*) DESC, amfi_code) AS rn
+          FROM t GROUP BY 1, 2) WHERE rn = 1)
+SELECT cohort_year, avg_investment, total_invested, amfi_code FROM tot JOIN fav USING (cohort_year)"""
+
+SIP_CONTINUITY_SQL = f"""WITH {STAR_CTES},
+g AS (SELECT investor_id, count(*) AS n, datediff('day', min(transaction_date), max(transaction_date)) AS span
+      FROM fact_tx WHERE transaction_type = 'SIP' GROUP BY 1 HAVING count(*) >= 6),
+q AS (SELECT investor_id, (span * 100) // (n - 1) AS q, (span * 100) % (n - 1) AS r, n - 1 AS d FROM g),
+h AS (SELECT investor_id,
+        (q + CASE WHEN 2 * r > d THEN 1 WHEN 2 * r = d THEN q % 2 ELSE 0 END) / 100.0 AS avg_gap_days FROM q)
+SELECT investor_id, CAST(avg_gap_days AS DOUBLE) AS avg_gap_days,
+       CASE WHEN avg_gap_days > 35 THEN 'AT_RISK' ELSE 'ACTIVE' END AS status FROM h"""

@@ -318,3 +318,90 @@ def guarded_pivot(df: DataFrame, row: str, column: str, value: str, values: Sequ
 def nav_wide(nav: DataFrame, codes: Sequence[str] | None = None, code: str = "amfi_code") -> DataFrame:
     """One row per date and one column per fund, in date order (chart/export shape)."""
     return guarded_pivot(nav, "date", code, "nav", codes).orderBy("date")
+
+
+# ---------------------------------------------------------------- reference SQL (DuckDB)
+
+
+def _ref_ctes() -> tuple[str, str]:
+    from navpulse.operators.cleaning import CLEAN_NAV_CTE, DEDUPED_NAV_CTE
+
+    aligned = f"""{DEDUPED_NAV_CTE},
+calendar AS (SELECT DISTINCT date FROM deduped_nav),
+firsts AS (SELECT amfi_code, min(date) AS first FROM deduped_nav GROUP BY 1),
+grid AS (SELECT f.amfi_code, c.date FROM firsts f JOIN calendar c ON c.date >= f.first),
+prices AS (
+  SELECT g.amfi_code, g.date,
+         last_value(n.nav IGNORE NULLS) OVER (PARTITION BY g.amfi_code ORDER BY g.date
+                                              ROWS BETWEEN UNBOUNDED PRECEDING AND CURRENT ROW) AS price
+  FROM grid g LEFT JOIN deduped_nav n USING (amfi_code, date)),
+aligned AS (
+  SELECT amfi_code, date, price / prev - 1 AS daily_return FROM (
+    SELECT *, lag(price) OVER (PARTITION BY amfi_code ORDER BY date) AS prev FROM prices) WHERE prev IS NOT NULL),
+bench_closes AS (SELECT date, any_value(close) AS close FROM benchmark_indices WHERE index = 'NIFTY100' GROUP BY 1),
+bench_levels AS (
+  SELECT c.date, last_value(b.close IGNORE NULLS) OVER (ORDER BY c.date ROWS BETWEEN UNBOUNDED PRECEDING AND CURRENT ROW) AS level
+  FROM calendar c LEFT JOIN bench_closes b USING (date)),
+bench AS (
+  SELECT date, bench_return FROM (
+    SELECT date, level / lag(level) OVER (ORDER BY date) - 1 AS bench_return FROM bench_levels)
+  WHERE bench_return IS NOT NULL)"""
+    return aligned, CLEAN_NAV_CTE
+
+
+_ALIGNED_CTES, _CLEAN_NAV_CTES = _ref_ctes()
+
+DAILY_RETURNS_SQL = f"""WITH {_ALIGNED_CTES}
+SELECT amfi_code, date, nav / lag(nav) OVER (PARTITION BY amfi_code ORDER BY date) - 1 AS daily_return FROM deduped_nav"""
+
+ALIGNED_RETURNS_SQL = f"WITH {_ALIGNED_CTES} SELECT amfi_code, date, daily_return FROM aligned"
+
+BENCHMARK_RETURNS_SQL = f"WITH {_ALIGNED_CTES} SELECT date, bench_return FROM bench"
+
+RETURN_RISK_STATS_SQL = f"""WITH {_ALIGNED_CTES},
+s AS (SELECT amfi_code, avg(daily_return) * 252 AS annual_mean, stddev_samp(daily_return) * sqrt(252) AS annual_vol,
+             sqrt(avg(CASE WHEN daily_return < 0 THEN daily_return * daily_return ELSE 0.0 END)) * sqrt(252) AS downside
+      FROM aligned WHERE daily_return IS NOT NULL GROUP BY 1)
+SELECT amfi_code, annual_mean, annual_vol,
+       CASE WHEN annual_vol <> 0 THEN (annual_mean - 0.065) / annual_vol END AS sharpe,
+       CASE WHEN downside <> 0 THEN (annual_mean - 0.065) / downside END AS sortino
+FROM s"""
+
+ALPHA_BETA_SQL = f"""WITH {_ALIGNED_CTES},
+n AS (SELECT count(*) AS days FROM bench),
+p AS (SELECT a.amfi_code, regr_count(a.daily_return, b.bench_return) AS pairs,
+             regr_slope(a.daily_return, b.bench_return) AS slope, regr_intercept(a.daily_return, b.bench_return) AS icpt,
+             regr_sxx(a.daily_return, b.bench_return) AS sxx
+      FROM aligned a LEFT JOIN bench b USING (date) GROUP BY 1)
+SELECT amfi_code,
+       CASE WHEN pairs = days AND pairs > 0 AND sxx > 0 THEN icpt * 252 END AS alpha,
+       CASE WHEN pairs = days AND pairs > 0 AND sxx > 0 THEN slope END AS beta
+FROM p, n"""
+
+MAX_DRAWDOWN_SQL = f"""WITH {_ALIGNED_CTES}
+SELECT amfi_code, min(nav / peak - 1) AS max_drawdown FROM (
+  SELECT amfi_code, nav, max(nav) OVER (PARTITION BY amfi_code ORDER BY date
+                                        ROWS BETWEEN UNBOUNDED PRECEDING AND CURRENT ROW) AS peak
+  FROM deduped_nav) GROUP BY 1"""
+
+CAGR_SQL = f"""WITH {_ALIGNED_CTES},
+r AS (SELECT *, row_number() OVER (PARTITION BY amfi_code ORDER BY date DESC) AS rn,
+             count(*) OVER (PARTITION BY amfi_code) AS n FROM deduped_nav),
+g AS (SELECT amfi_code, max(CASE WHEN rn = 1 THEN nav END) AS last,
+             datediff('day', min(date), max(date)) / 365.25 AS span,
+             max(CASE WHEN rn = least(365, n) THEN nav END) AS s1,
+             max(CASE WHEN rn = least(1095, n) THEN nav END) AS s3,
+             max(CASE WHEN rn = least(1826, n) THEN nav END) AS s5
+      FROM r GROUP BY 1)
+SELECT amfi_code,
+       CASE WHEN span >= 1 THEN pow(last / s1, 1.0) - 1 END AS cagr_1y,
+       CASE WHEN span >= 3 THEN pow(last / s3, 1.0 / 3) - 1 END AS cagr_3y,
+       CASE WHEN span >= 5 THEN pow(last / s5, 1.0 / 5) - 1 END AS cagr_5y
+FROM g"""
+
+VAR_CVAR_SQL = f"""WITH {_CLEAN_NAV_CTES},
+r AS (SELECT amfi_code, nav / lag(nav) OVER (PARTITION BY amfi_code ORDER BY date) - 1 AS r FROM clean_nav),
+v AS (SELECT amfi_code, quantile_cont(r, 0.05) AS var FROM r WHERE r IS NOT NULL GROUP BY 1)
+SELECT amfi_code, CAST(round(CAST(any_value(var) AS DECIMAL(38,12)), 6) AS DOUBLE) AS VaR_95,
+       CAST(round(CAST(avg(r) AS DECIMAL(38,12)), 6) AS DOUBLE) AS CVaR_95
+FROM r JOIN v USING (amfi_code) WHERE r <= var GROUP BY 1"""

@@ -250,3 +250,44 @@ __all__ = [
     "fact_transactions",
     "star_from_raw",
 ]
+
+
+# ---------------------------------------------------------------- reference SQL (DuckDB)
+# The star schema stated over the landed tables (registered as views by name).
+# Fact rows keep their natural keys next to the surrogate ids, so reports can
+# state their grouping without re-joining the dimensions.
+
+
+def _star_ctes() -> str:
+    from navpulse.operators.cleaning import CLEAN_NAV_CTE, CLEAN_PERF_CTE, CLEAN_TX_CTE
+
+    cols = ", ".join(DIM_FUND_COLUMNS).replace("risk_category", "risk_category AS risk_grade")
+    return f"""{CLEAN_NAV_CTE},
+{CLEAN_TX_CTE},
+{CLEAN_PERF_CTE},
+dim_fund AS (
+  SELECT row_number() OVER (ORDER BY amfi_code) AS fund_id, {cols}
+  FROM (SELECT DISTINCT {", ".join(DIM_FUND_COLUMNS)} FROM fund_master)),
+dim_date AS (
+  SELECT row_number() OVER (ORDER BY date) AS date_id, date, CAST(year(date) AS INTEGER) AS year,
+         CAST(month(date) AS INTEGER) AS month, CAST(day(date) AS INTEGER) AS day, CAST(quarter(date) AS INTEGER) AS quarter
+  FROM (SELECT DISTINCT date FROM (
+          SELECT date FROM clean_nav UNION ALL SELECT transaction_date FROM clean_tx
+          UNION ALL SELECT date FROM aum_by_fund_house) WHERE date IS NOT NULL)),
+fact_nav AS (
+  SELECT f.fund_id, d.date_id, n.amfi_code, n.date, n.nav
+  FROM clean_nav n JOIN dim_fund f USING (amfi_code) JOIN dim_date d USING (date)),
+fact_tx AS (
+  SELECT f.fund_id, d.date_id, t.*
+  FROM clean_tx t JOIN dim_fund f USING (amfi_code) JOIN dim_date d ON d.date = t.transaction_date),
+fact_perf AS (
+  SELECT f.fund_id, f.scheme_name AS fund_name, f.category AS fund_category, p.*
+  FROM clean_perf p JOIN dim_fund f USING (amfi_code)),
+fact_aum AS (
+  SELECT d.date_id, a.* FROM aum_by_fund_house a JOIN dim_date d USING (date))"""
+
+
+STAR_CTES = _star_ctes()
+
+DIM_FUND_SQL = f"WITH {STAR_CTES} SELECT * FROM dim_fund"
+DIM_DATE_SQL = f"WITH {STAR_CTES} SELECT * FROM dim_date"

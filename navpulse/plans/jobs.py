@@ -18,7 +18,7 @@ from pyspark.sql import functions as F
 from navpulse.operators import charts, cleaning, measures, quality, reports, scorecard
 from navpulse.operators import timeseries as ts
 from navpulse.operators.classifier import risk_grade_classifier as _classify
-from navpulse.operators.warehouse import Star, star_from_raw
+from navpulse.operators.warehouse import DIM_DATE_SQL, DIM_FUND_SQL, Star, star_from_raw
 from navpulse.plans import warehouse_load as _load
 from navpulse.sources import files, payloads
 from navpulse.sources.tables import RAW_TABLES, read_table, read_tables, work_dir
@@ -520,3 +520,67 @@ def transaction_daily_totals_stream(spark: SparkSession, raw_dir: str) -> DataFr
 def nav_payload_stream_upsert(spark: SparkSession, raw_dir: str) -> DataFrame:
     run = _run_dir(spark, "streams", "nav_payload_upsert")
     return stores.nav_payload_stream_upsert(spark, raw_dir, "nav_payloads.parquet", f"{run}/store", f"{run}/checkpoint")
+
+
+# ---------------------------------------------------------------- reference SQL per job
+
+REFERENCE_SQL: dict[str, str] = {
+    "validate_nav": cleaning.VALIDATE_NAV_SQL,
+    "dedupe_nav": cleaning.DEDUPE_NAV_SQL,
+    "clean_nav": cleaning.CLEAN_NAV_SQL,
+    "label_mapping_audit": cleaning.LABEL_MAPPING_AUDIT_SQL,
+    "clean_transactions": cleaning.CLEAN_TRANSACTIONS_SQL,
+    "transaction_quarantine": cleaning.TRANSACTION_QUARANTINE_SQL,
+    "clean_scheme_performance": cleaning.CLEAN_SCHEME_PERFORMANCE_SQL,
+    "parse_month": cleaning.PARSE_MONTH_SQL,
+    "dim_fund": DIM_FUND_SQL,
+    "dim_date": DIM_DATE_SQL,
+    "top_funds_by_aum": reports.TOP_FUNDS_BY_AUM_SQL,
+    "monthly_avg_nav": reports.MONTHLY_AVG_NAV_SQL,
+    "sip_yoy_growth": reports.SIP_YOY_GROWTH_SQL,
+    "transactions_by_state": reports.TRANSACTIONS_BY_STATE_SQL,
+    "low_expense_funds": reports.LOW_EXPENSE_FUNDS_SQL,
+    "top_funds_by_3y_return": reports.TOP_FUNDS_BY_3Y_RETURN_SQL,
+    "transactions_by_gender": reports.TRANSACTIONS_BY_GENDER_SQL,
+    "expense_by_category": reports.EXPENSE_BY_CATEGORY_SQL,
+    "kyc_by_city_tier": reports.KYC_BY_CITY_TIER_SQL,
+    "top_transaction_dates": reports.TOP_TRANSACTION_DATES_SQL,
+    "industry_aum_trend": reports.INDUSTRY_AUM_TREND_SQL,
+    "risk_return_profile": reports.RISK_RETURN_PROFILE_SQL,
+    "top_states_by_amount": reports.TOP_STATES_BY_AMOUNT_SQL,
+    "monthly_sip_trend": reports.MONTHLY_SIP_TREND_SQL,
+    "net_flows_by_category_month": reports.NET_FLOWS_BY_CATEGORY_MONTH_SQL,
+    "risk_profile_summary": reports.RISK_PROFILE_SUMMARY_SQL,
+    "house_aum_latest": reports.HOUSE_AUM_LATEST_SQL,
+    "investor_cohorts": reports.INVESTOR_COHORTS_SQL,
+    "sip_continuity": reports.SIP_CONTINUITY_SQL,
+    "kpi_overview": measures.KPI_OVERVIEW_SQL,
+    "kpi_by_fund_house": measures.KPI_BY_FUND_HOUSE_SQL,
+    "kpi_by_transaction_type": measures.KPI_BY_TRANSACTION_TYPE_SQL,
+    "daily_returns": ts.DAILY_RETURNS_SQL,
+    "aligned_returns": ts.ALIGNED_RETURNS_SQL,
+    "benchmark_returns": ts.BENCHMARK_RETURNS_SQL,
+    "return_risk_stats": ts.RETURN_RISK_STATS_SQL,
+    "alpha_beta": ts.ALPHA_BETA_SQL,
+    "max_drawdown": ts.MAX_DRAWDOWN_SQL,
+    "cagr": ts.CAGR_SQL,
+    "var_cvar": ts.VAR_CVAR_SQL,
+    "nav_regimes": charts.NAV_REGIMES_SQL,
+    "aum_by_house_year": charts.AUM_BY_HOUSE_YEAR_SQL,
+    "sip_inflow_peak": charts.SIP_INFLOW_PEAK_SQL,
+    "category_inflow_matrix": charts.CATEGORY_INFLOW_MATRIX_SQL,
+    "month_category_matrix": charts.MONTH_CATEGORY_MATRIX_SQL,
+    "age_distribution": charts.AGE_DISTRIBUTION_SQL,
+    "gender_split": charts.GENDER_SPLIT_SQL,
+    "city_tier_split": charts.CITY_TIER_SPLIT_SQL,
+    "sip_by_state": charts.SIP_BY_STATE_SQL,
+    "folio_milestones": charts.FOLIO_MILESTONES_SQL,
+    "sector_allocation": charts.SECTOR_ALLOCATION_SQL,
+    "sip_box_stats": charts.SIP_BOX_STATS_SQL,
+    "rule_violations": quality.RULE_VIOLATIONS_SQL,
+    "value_domains": quality.VALUE_DOMAINS_SQL,
+    "fund_master_profile": quality.FUND_MASTER_PROFILE_SQL,
+    "reconcile_codes": quality.RECONCILE_CODES_SQL,
+    "fill_audit": quality.FILL_AUDIT_SQL,
+    "key_violations": quality.KEY_VIOLATIONS_SQL,
+}
