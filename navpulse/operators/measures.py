@@ -10,7 +10,7 @@ or grouping on the transaction type.
 
 from __future__ import annotations
 
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
 from dataclasses import dataclass
 
 from pyspark.sql import Column, DataFrame
@@ -23,31 +23,43 @@ from navpulse.operators.warehouse import Star
 
 @dataclass(frozen=True)
 class Measure:
+    """A named aggregate over one fact table.
+
+    ``build`` returns the aggregate expression (built when evaluated, so the
+    registry needs no Spark session at import). ``transaction_type`` is a type
+    filter that overrides the outer one.
+    """
+
     name: str
-    fact: str  # fact_aum, fact_transactions, fact_performance or dim_fund
-    expr: Column
-    transaction_type: str | None = None  # a type filter that overrides the outer one
+    fact: str
+    build: Callable[[], Column]
+    transaction_type: str | None = None
 
 
 def _null_if_zero(c: Column) -> Column:
     return F.when(c > 0, c)
 
 
+def _distinct_codes() -> Column:
+    # Blank codes count as one more value, as in the dashboard's distinct count.
+    return _null_if_zero(F.count_distinct("amfi_code") + F.coalesce(F.max(F.col("amfi_code").isNull().cast("int")), F.lit(0)))
+
+
 MEASURES: dict[str, Measure] = {
     m.name: m
     for m in (
-        Measure("total_aum", "fact_aum", money_sum("aum_crore")),
-        Measure("total_schemes", "dim_fund", _null_if_zero(F.count_distinct("amfi_code") + F.max(F.col("amfi_code").isNull().cast("int")))),
-        Measure("total_transactions", "fact_transactions", _null_if_zero(F.count("*"))),
-        Measure("total_investment", "fact_transactions", money_sum("amount_inr")),
-        Measure("sip_amount", "fact_transactions", money_sum("amount_inr"), "SIP"),
-        Measure("lumpsum_amount", "fact_transactions", money_sum("amount_inr"), "Lumpsum"),
-        Measure("redemption_amount", "fact_transactions", money_sum("amount_inr"), "Redemption"),
-        Measure("average_return", "fact_performance", F.avg("return_3yr_pct")),
-        Measure("average_risk", "fact_performance", F.avg("std_dev_ann_pct")),
-        Measure("average_sharpe", "fact_performance", F.avg("sharpe_ratio")),
-        Measure("average_alpha", "fact_performance", F.avg("alpha")),
-        Measure("average_beta", "fact_performance", F.avg("beta")),
+        Measure("total_aum", "fact_aum", lambda: money_sum("aum_crore")),
+        Measure("total_schemes", "dim_fund", _distinct_codes),
+        Measure("total_transactions", "fact_transactions", lambda: _null_if_zero(F.count("*"))),
+        Measure("total_investment", "fact_transactions", lambda: money_sum("amount_inr")),
+        Measure("sip_amount", "fact_transactions", lambda: money_sum("amount_inr"), "SIP"),
+        Measure("lumpsum_amount", "fact_transactions", lambda: money_sum("amount_inr"), "Lumpsum"),
+        Measure("redemption_amount", "fact_transactions", lambda: money_sum("amount_inr"), "Redemption"),
+        Measure("average_return", "fact_performance", lambda: F.avg("return_3yr_pct")),
+        Measure("average_risk", "fact_performance", lambda: F.avg("std_dev_ann_pct")),
+        Measure("average_sharpe", "fact_performance", lambda: F.avg("sharpe_ratio")),
+        Measure("average_alpha", "fact_performance", lambda: F.avg("alpha")),
+        Measure("average_beta", "fact_performance", lambda: F.avg("beta")),
     )
 }
 
@@ -87,7 +99,7 @@ def measures(star: Star, names: Sequence[str] = KPI_NAMES, by: Sequence[str] = (
         if ttype is not None:
             df = df.filter(F.col("transaction_type") == ttype)
             keys = [k for k in keys if k != "transaction_type"]
-        agg = df.groupBy(*keys).agg(*[m.expr.alias(m.name) for m in ms])
+        agg = df.groupBy(*keys).agg(*[m.build().alias(m.name) for m in ms])
         parts.append((agg, keys))
 
     base_df, base_keys = max(parts, key=lambda p: len(p[1]))
