@@ -45,9 +45,13 @@ def _col(c: Column | str) -> Column:
     return F.col(c) if isinstance(c, str) else c
 
 
+# Characters removed from both ends of landed text.
+WHITESPACE = " \t\n\r\f\v"
+
+
 def strip(c: Column | str) -> Column:
     """Remove leading and trailing white space (spaces, tabs, line breaks)."""
-    return F.regexp_replace(_col(c), r"^\s+|\s+$", "")
+    return F.btrim(_col(c), F.lit(WHITESPACE))
 
 
 def parse_number(c: Column | str) -> Column:
@@ -122,7 +126,7 @@ def round_half_even(c: Column | str, scale: int) -> Column:
 
 
 def sql_strip(expr: str) -> str:
-    return f"regexp_replace({expr}, '^\\s+|\\s+$', '', 'g')"
+    return f"trim({expr}, ' ' || chr(9) || chr(10) || chr(13) || chr(12) || chr(11))"
 
 
 def sql_number(expr: str) -> str:

@@ -18,7 +18,6 @@ from navpulse.functions.parsing import (
     TRANSACTION_TYPE_RULES,
     UNKNOWN_LABEL,
     kyc_label,
-    normalize_fund_code,
     parse_iso_date,
     parse_number,
     sql_fund_code,
@@ -36,13 +35,12 @@ def validate_nav(nav_history: DataFrame, code: str = "amfi_code") -> DataFrame:
 
     Repeated rows stay. Output: amfi_code, date (DATE), nav (DOUBLE), line_no.
     """
-    typed = nav_history.select(
-        F.col(code).alias("amfi_code"),
-        parse_iso_date("date").alias("date"),
-        parse_number("nav").alias("nav"),
-        F.col("line_no"),
+    typed = evaluate_once(
+        nav_history.select(F.col(code).alias("amfi_code"), "line_no", F.col("date").alias("_date_text"), F.col("nav").alias("_nav_text")),
+        {"date": parse_iso_date("_date_text"), "nav": parse_number("_nav_text")},
     )
-    return typed.filter(F.col("amfi_code").isNotNull() & F.col("date").isNotNull() & (F.col("nav") > 0))
+    kept = typed.filter(F.col("amfi_code").isNotNull() & F.col("date").isNotNull() & (F.col("nav") > 0))
+    return kept.select("amfi_code", "date", "nav", "line_no")
 
 
 def _fund_window(*order: str | Column):
@@ -115,16 +113,30 @@ LEDGER_COLUMNS: tuple[str, ...] = (
 REJECTION_REASONS: tuple[str, ...] = ("bad_date", "unknown_type", "bad_amount", "bad_code")
 
 
+def evaluate_once(df: DataFrame, columns: dict[str, Column]) -> DataFrame:
+    """Add ``columns`` computed exactly once per row.
+
+    The values are produced by a one-row generator, which later filters cannot be
+    pushed beneath; without it Catalyst substitutes each parse into every predicate
+    that uses it and the text parsing runs several times per row.
+    """
+    packed = F.inline(F.array(F.struct(*[expr.alias(name) for name, expr in columns.items()])))
+    return df.select("*", packed)
+
+
 def _ledger_parsed(tx: DataFrame, type_rules, kyc_rules) -> DataFrame:
-    return tx.withColumns(
+    parsed = evaluate_once(
+        tx,
         {
             "_date": parse_iso_date("transaction_date"),
             "_type": transaction_type_label("transaction_type", type_rules),
             "_kyc": kyc_label("kyc_status", kyc_rules),
             "_amount": parse_number("amount_inr"),
-            "_code": normalize_fund_code("amfi_code"),
-        }
+            "_code_value": parse_number("amfi_code"),
+        },
     )
+    code = F.when(F.abs(F.col("_code_value")) < F.lit(9.0e18), F.col("_code_value").cast("long").cast("string"))
+    return parsed.withColumn("_code", code).drop("_code_value")
 
 
 def _rejection_reason() -> Column:

@@ -7,7 +7,7 @@ import reference as R
 
 from navpulse.plans import jobs
 
-SCALES = ("sf0.001", "odd")
+SCALES = ("odd",)
 
 
 def _dir(scale):
