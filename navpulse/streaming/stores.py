@@ -43,8 +43,10 @@ def read_stream(
 
 
 def _read_or_empty(spark: SparkSession, path: str, schema: str) -> DataFrame:
+    """A store read with its declared schema (so partition values such as fund codes
+    stay text), or an empty frame before the first write."""
     try:
-        return spark.read.parquet(path)
+        return spark.read.schema(schema).parquet(path)
     except AnalysisException:
         return spark.createDataFrame([], schema)
 
@@ -80,6 +82,7 @@ def run_stream(
 # ---------------------------------------------------------------- NAV store
 
 DEDUPED_SCHEMA = "amfi_code string, date date, nav double, line_no bigint"
+DAILY_SCHEMA = "amfi_code string, date date, nav double"
 
 
 def nav_batch_merger(store_dir: str) -> Callable[[DataFrame, int], None]:
@@ -122,7 +125,7 @@ def nav_stream_clean(
     """
     stream = read_stream(spark, source_dir, pattern, max_files_per_trigger)
     run_stream(stream, nav_batch_merger(store_dir), checkpoint)
-    return spark.read.parquet(f"{store_dir}/daily").select("amfi_code", "date", "nav")
+    return _read_or_empty(spark, f"{store_dir}/daily", DAILY_SCHEMA).select("amfi_code", "date", "nav")
 
 
 # ---------------------------------------------------------------- ledger store
