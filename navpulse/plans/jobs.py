@@ -18,7 +18,7 @@ from pyspark.sql import functions as F
 from navpulse.operators import charts, cleaning, measures, quality, reports, scorecard
 from navpulse.operators import timeseries as ts
 from navpulse.operators.classifier import risk_grade_classifier as _classify
-from navpulse.operators.warehouse import DIM_DATE_SQL, DIM_FUND_SQL, Star, star_from_raw
+from navpulse.operators.warehouse import DIM_DATE_SQL, DIM_FUND_SQL, Star
 from navpulse.plans import warehouse_load as _load
 from navpulse.sources import files, payloads
 from navpulse.sources.tables import RAW_TABLES, read_table, read_tables, work_dir
@@ -40,7 +40,8 @@ def _cleaned_tx(spark: SparkSession, raw_dir: str) -> DataFrame:
 
 
 def _star(spark: SparkSession, raw_dir: str) -> Star:
-    return star_from_raw(spark, raw_dir)
+    """The warehouse of ``raw_dir``: loaded once per input snapshot, then read."""
+    return _load.loaded_star(spark, raw_dir, work_dir(spark, "warehouses"))
 
 
 def _run_dir(spark: SparkSession, *parts: str) -> str:

@@ -2,6 +2,9 @@
 
 from __future__ import annotations
 
+import hashlib
+
+from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -84,3 +87,40 @@ def read_star(spark: SparkSession, out_dir: str, raw_dir: str) -> Star:
     for name in STAR_TABLES:
         star.__dict__[name] = spark.read.parquet(f"{out_dir}/star/{name}")
     return star
+
+
+WAREHOUSE_INPUTS: tuple[str, ...] = ("fund_master", "nav_history", "investor_transactions", "scheme_performance", "aum_by_fund_house")
+
+
+def input_snapshot(spark: SparkSession, raw_dir: str, names=WAREHOUSE_INPUTS) -> str:
+    """A short fingerprint of the landed input files (paths, sizes, modification times).
+
+    Only the file listing is read (the content column of the binary-file source is
+    pruned), so this is cheap at any data size.
+    """
+    paths = [f"{raw_dir.rstrip('/')}/{n}.parquet" for n in names]
+    listing = (
+        spark.read.format("binaryFile")
+        .option("recursiveFileLookup", "true")
+        .load(paths)
+        .select("path", "length", F.col("modificationTime").cast("string").alias("mtime"))
+        .orderBy("path")
+        .collect()
+    )
+    text = "|".join(f"{r.path}:{r.length}:{r.mtime}" for r in listing)
+    return hashlib.sha256(text.encode()).hexdigest()[:20]
+
+
+def loaded_star(spark: SparkSession, raw_dir: str, base_dir: str) -> Star:
+    """The star schema of ``raw_dir`` as written by :func:`warehouse_load`.
+
+    The warehouse is loaded once per input snapshot under ``base_dir/<fingerprint>``
+    and then read back, so reports run on the written tables instead of repeating
+    the cleaning.
+    """
+    out = f"{base_dir.rstrip('/')}/{input_snapshot(spark, raw_dir)}"
+    try:
+        spark.read.parquet(f"{out}/star/fact_aum").schema
+    except AnalysisException:
+        warehouse_load(spark, raw_dir, out)
+    return read_star(spark, out, raw_dir)
