@@ -39,7 +39,9 @@ def test_filters_are_pushed_to_the_scan(spark, raw):
 
 
 def test_fund_lookup_is_broadcast(spark, raw):
-    plan = _plan(jobs.fact_transactions(spark, raw))
+    from navpulse.operators.warehouse import star_from_raw
+
+    plan = _plan(star_from_raw(spark, raw).fact_transactions)
     assert "BroadcastHashJoin" in plan or "BroadcastExchange" in plan
 
 
