@@ -405,3 +405,20 @@ v AS (SELECT amfi_code, quantile_cont(r, 0.05) AS var FROM r WHERE r IS NOT NULL
 SELECT amfi_code, CAST(round(CAST(any_value(var) AS DECIMAL(38,12)), 6) AS DOUBLE) AS VaR_95,
        CAST(round(CAST(avg(r) AS DECIMAL(38,12)), 6) AS DOUBLE) AS CVaR_95
 FROM r JOIN v USING (amfi_code) WHERE r <= var GROUP BY 1"""
+
+ROLLING_RETURNS_SQL = f"""WITH {_CLEAN_NAV_CTES}
+SELECT amfi_code, date, rolling_return FROM (
+  SELECT amfi_code, date, nav / lag(nav, 365) OVER (PARTITION BY amfi_code ORDER BY date) - 1 AS rolling_return
+  FROM clean_nav) WHERE rolling_return IS NOT NULL"""
+
+
+def rolling_returns(nav_daily: DataFrame, days: int = 365, code: str = "amfi_code") -> DataFrame:
+    """Trailing ``days``-day return per fund and date over calendar-filled prices.
+
+    nav / nav ``days`` calendar days earlier - 1; with one row per calendar day the
+    earlier price is a fixed row offset, so this is a lag over the fund window. Dates
+    without a full look-back are left out.
+    """
+    prev = F.lag("nav", days).over(_w(code))
+    out = nav_daily.select(code, "date", (F.col("nav") / prev - 1).alias("rolling_return"))
+    return out.filter(F.col("rolling_return").isNotNull())

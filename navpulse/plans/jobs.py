@@ -277,6 +277,11 @@ def approx_var_cvar(spark: SparkSession, raw_dir: str) -> DataFrame:
     return ts.approx_var_cvar(cleaning.clean_nav(_t(spark, raw_dir, "nav_history")))
 
 
+def rolling_returns(spark: SparkSession, raw_dir: str) -> DataFrame:
+    """One-year trailing return of each fund on every calendar day that has a full year behind it."""
+    return ts.rolling_returns(cleaning.clean_nav(_t(spark, raw_dir, "nav_history")))
+
+
 def fund_risk_metrics(spark: SparkSession, raw_dir: str) -> DataFrame:
     return scorecard.fund_risk_metrics(
         _deduped(spark, raw_dir), _t(spark, raw_dir, "benchmark_indices"), _star(spark, raw_dir).dim_fund
@@ -566,6 +571,7 @@ REFERENCE_SQL: dict[str, str] = {
     "max_drawdown": ts.MAX_DRAWDOWN_SQL,
     "cagr": ts.CAGR_SQL,
     "var_cvar": ts.VAR_CVAR_SQL,
+    "rolling_returns": ts.ROLLING_RETURNS_SQL,
     "nav_regimes": charts.NAV_REGIMES_SQL,
     "aum_by_house_year": charts.AUM_BY_HOUSE_YEAR_SQL,
     "sip_inflow_peak": charts.SIP_INFLOW_PEAK_SQL,
