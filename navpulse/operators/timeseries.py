@@ -251,7 +251,16 @@ def return_correlation(returns: DataFrame, funds: DataFrame, code: str = "amfi_c
     mirror = tri.filter(F.col("fund_a") != F.col("fund_b")).select(
         F.col("fund_b").alias("fund_a"), F.col("fund_a").alias("fund_b"), "correlation", "common_days"
     )
-    return tri.unionByName(mirror)
+    stats = tri.unionByName(mirror)
+    # Every ordered pair of chosen funds with returns, also those without common dates.
+    codes = chosen.agg(F.collect_set(code).alias("_codes"))
+    pairs_all = codes.select(F.explode("_codes").alias("fund_a"), "_codes").select(
+        "fund_a", F.explode("_codes").alias("fund_b")
+    )
+    joined = pairs_all.join(stats, ["fund_a", "fund_b"], "left")
+    return joined.select(
+        "fund_a", "fund_b", "correlation", F.coalesce(F.col("common_days"), F.lit(0)).cast("long").alias("common_days")
+    )
 
 
 def var_cvar(

@@ -332,3 +332,16 @@ def test_reconcile_codes_samples_in_text_order(spark):
     out = quality.reconcile_codes(fm, nav).first()
     assert (out.matched, out.missing_count, out.extra_count) == (2, 1, 2)
     assert out.missing_sample == ["1"] and out.extra_sample == ["10", "9"]
+
+
+def test_correlation_reports_pairs_without_common_dates(spark):
+    rets = spark.createDataFrame(
+        [("A", D(2024, 1, 1), 0.1), ("A", D(2024, 1, 2), -0.1), ("A", D(2024, 1, 3), 0.2),
+         ("B", D(2024, 2, 1), 0.1), ("B", D(2024, 2, 2), 0.3)],
+        "amfi_code string, date date, daily_return double",
+    )
+    chosen = spark.createDataFrame([("A",), ("B",), ("C",)], "amfi_code string")
+    out = {(r.fund_a, r.fund_b): (r.correlation, r.common_days) for r in ts.return_correlation(rets, chosen).collect()}
+    assert set(out) == {("A", "A"), ("A", "B"), ("B", "A"), ("B", "B")}
+    assert out[("A", "B")] == (None, 0)
+    assert out[("A", "A")][0] == pytest.approx(1.0) and out[("A", "A")][1] == 3
