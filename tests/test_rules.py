@@ -345,3 +345,21 @@ def test_correlation_reports_pairs_without_common_dates(spark):
     assert set(out) == {("A", "A"), ("A", "B"), ("B", "A"), ("B", "B")}
     assert out[("A", "B")] == (None, 0)
     assert out[("A", "A")][0] == pytest.approx(1.0) and out[("A", "A")][1] == 3
+
+
+def test_csv_dataset_reader_and_manifest(spark, tmp_path):
+    from navpulse.sources import files
+
+    landing = tmp_path / "landing"
+    landing.mkdir()
+    # A small landed CSV made up for the test, with missing-value tokens.
+    (landing / "prices.csv").write_text("amfi_code,date,nav\n100001,2024-01-02,10.5\n100002,NA,null\n100003,,abc\n")
+    df = files.read_dataset(spark, str(landing / "prices.csv"), "amfi_code string, date date, nav double, extra int")
+    got = sorted((r.amfi_code, r.date, r.nav, r.extra) for r in df.collect())
+    assert got == [("100001", D(2024, 1, 2), 10.5, None), ("100002", None, None, None), ("100003", None, None, None)]
+
+    spark.range(3).write.parquet(str(landing / "good.parquet"))
+    (landing / "broken.parquet").mkdir()
+    (landing / "broken.parquet" / "part-0.parquet").write_text("not parquet")
+    manifest = {r.dataset: r.status for r in files.dataset_manifest(spark, str(landing), ["good", "broken", "absent"]).collect()}
+    assert manifest == {"good": "available", "broken": "unreadable", "absent": "missing"}
