@@ -10,7 +10,7 @@ or grouping on the transaction type.
 
 from __future__ import annotations
 
-from collections.abc import Callable, Sequence
+from collections.abc import Callable, Mapping, Sequence
 from dataclasses import dataclass
 
 from pyspark.sql import Column, DataFrame
@@ -79,14 +79,32 @@ def _fact_rows(star: Star, fact: str, by: Sequence[str]) -> DataFrame:
     return df
 
 
-def measures(star: Star, names: Sequence[str] = KPI_NAMES, by: Sequence[str] = ()) -> DataFrame:
+def _apply_filters(df: DataFrame, filters: Mapping[str, object], skip: Sequence[str] = ()) -> DataFrame:
+    for column, value in filters.items():
+        if column in skip or column not in df.columns:
+            continue
+        values = list(value) if isinstance(value, (list, tuple, set, frozenset)) else [value]
+        df = df.filter(F.col(column).isin(values))
+    return df
+
+
+def measures(
+    star: Star,
+    names: Sequence[str] = KPI_NAMES,
+    by: Sequence[str] = (),
+    filters: Mapping[str, object] | None = None,
+) -> DataFrame:
     """Evaluate measures grouped by ``by`` (fund attributes or ``transaction_type``).
 
+    ``filters`` maps a fund attribute or ``transaction_type`` to a value or list of
+    values; filters flow from the fund dimension to each fact through fund_id. A
+    type-specific measure replaces any outer filter or grouping on the type.
     Measures of one fact (and one type override) share a single aggregate. With no
     grouping every aggregate is one row; otherwise each is one row per group, and
     groups are taken from the first fact that has them.
     """
     by = list(by)
+    filters = dict(filters or {})
     groups: dict[tuple[str, str | None], list[Measure]] = {}
     for n in names:
         m = MEASURES[n]
@@ -94,11 +112,13 @@ def measures(star: Star, names: Sequence[str] = KPI_NAMES, by: Sequence[str] = (
 
     parts: list[tuple[DataFrame, list[str]]] = []
     for (fact, ttype), ms in groups.items():
-        df = _fact_rows(star, fact, by)
+        df = _fact_rows(star, fact, [*by, *filters])
         keys = [k for k in by if k in df.columns]
         if ttype is not None:
-            df = df.filter(F.col("transaction_type") == ttype)
+            df = _apply_filters(df, filters, skip=("transaction_type",)).filter(F.col("transaction_type") == ttype)
             keys = [k for k in keys if k != "transaction_type"]
+        else:
+            df = _apply_filters(df, filters)
         agg = df.groupBy(*keys).agg(*[m.build().alias(m.name) for m in ms])
         parts.append((agg, keys))
 

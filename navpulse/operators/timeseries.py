@@ -108,14 +108,32 @@ def cagr(
     rows_per_year: float = 365.25,
     days_per_year: float = 365.25,
     code: str = "amfi_code",
+    lookback: str = "rows",
 ) -> DataFrame:
-    """Compound annual growth over trailing row windows.
-
-    For Y years the window is the last ``int(Y * 365.25)`` rows (365, 1095, 1826),
-    or all rows if fewer: (last / first)^(1/Y) - 1. It is null when the fund's
-    whole history spans fewer than Y * 365.25 days. Rows, not calendar days, are
-    counted.
+    """Compound annual growth per fund for each look-back of Y years.
+
+    With ``lookback="rows"`` (the source's rule) the window is the last
+    ``int(Y * 365.25)`` rows (365, 1095, 1826), or all rows if fewer:
+    (last / first)^(1/Y) - 1, null when the fund's whole history spans fewer than
+    Y * 365.25 days. Rows, not calendar days, are counted, so on business-day
+    prices "one year" reaches back about seventeen months. With
+    ``lookback="calendar"`` the start is the last price on or before the date Y
+    years before the last price, null when there is none.
     """
+    if lookback == "calendar":
+        w_all = Window.partitionBy(code)
+        df = nav.withColumns({"_last_date": F.max("date").over(w_all)})
+        aggs = [F.max_by("nav", "date").alias("_last")]
+        for y in years:
+            anniversary = F.add_months(F.col("_last_date"), -12 * y)
+            before = F.when(F.col("date") <= anniversary, F.col("date"))
+            aggs.append(F.max_by("nav", before).alias(f"_start{y}"))
+        per_fund = df.groupBy(code).agg(*aggs)
+        cols = [code]
+        for y in years:
+            growth = F.pow(F.try_divide(F.col("_last"), F.col(f"_start{y}")), F.lit(1.0 / y)) - 1
+            cols.append(growth.alias(f"cagr_{y}y"))
+        return per_fund.select(*cols)
     w_desc = Window.partitionBy(code).orderBy(F.desc("date"))
     w_all = Window.partitionBy(code)
     df = nav.withColumns({"_rn": F.row_number().over(w_desc), "_n": F.count("*").over(w_all)})
@@ -161,24 +179,34 @@ def return_risk_stats(
     )
 
 
-def benchmark_levels(nav: DataFrame, benchmark_indices: DataFrame, index: str = "NIFTY100") -> DataFrame:
-    """An index's close on every price-calendar date, carried forward from the last
-    close on a calendar date (closes on other dates are discarded before filling)."""
+def benchmark_levels(
+    nav: DataFrame, benchmark_indices: DataFrame, index: str = "NIFTY100", asof: bool = False
+) -> DataFrame:
+    """An index's level on every price-calendar date, carried forward.
+
+    By default (as the source does) closes on dates outside the price calendar are
+    discarded before filling; with ``asof`` every close counts, so a calendar date
+    takes the latest close on or before it. The calendar has one row per date.
+    """
     closes = (
         benchmark_indices.filter(F.col("index") == index)
         .select("date", "close")
         .groupBy("date")
         .agg(F.first("close").alias("close"))
     )
-    calendar = price_calendar(nav)
-    joined = calendar.join(closes, "date", "left").withColumn("_index", F.lit(index))
+    calendar = price_calendar(nav).withColumn("_on_calendar", F.lit(True))
+    how = "full_outer" if asof else "left"
+    joined = calendar.join(closes, "date", how).withColumn("_index", F.lit(index))
     w = Window.partitionBy("_index").orderBy("date").rowsBetween(Window.unboundedPreceding, 0)
-    return joined.select("date", F.last("close", ignorenulls=True).over(w).alias("level"))
+    filled = joined.select("date", "_on_calendar", F.last("close", ignorenulls=True).over(w).alias("level"))
+    return filled.filter(F.col("_on_calendar").isNotNull()).select("date", "level")
 
 
-def benchmark_returns(nav: DataFrame, benchmark_indices: DataFrame, index: str = "NIFTY100") -> DataFrame:
+def benchmark_returns(
+    nav: DataFrame, benchmark_indices: DataFrame, index: str = "NIFTY100", asof: bool = False
+) -> DataFrame:
     """Daily returns of one index on the funds' shared calendar; null returns are dropped."""
-    levels = benchmark_levels(nav, benchmark_indices, index).withColumn("_index", F.lit(index))
+    levels = benchmark_levels(nav, benchmark_indices, index, asof).withColumn("_index", F.lit(index))
     prev = F.lag("level").over(Window.partitionBy("_index").orderBy("date"))
     out = levels.select("date", (F.try_divide(F.col("level"), prev) - 1).alias("bench_return"))
     return out.filter(F.col("bench_return").isNotNull())

@@ -363,3 +363,35 @@ def test_csv_dataset_reader_and_manifest(spark, tmp_path):
     (landing / "broken.parquet" / "part-0.parquet").write_text("not parquet")
     manifest = {r.dataset: r.status for r in files.dataset_manifest(spark, str(landing), ["good", "broken", "absent"]).collect()}
     assert manifest == {"good": "available", "broken": "unreadable", "absent": "missing"}
+
+
+def test_cagr_calendar_lookback(spark):
+    nav = spark.createDataFrame(
+        [("F", D(2022, 1, 3), 100.0), ("F", D(2022, 12, 30), 105.0), ("F", D(2023, 1, 2), 110.0), ("F", D(2024, 1, 2), 121.0)],
+        "amfi_code string, date date, nav double",
+    )
+    out = ts.cagr(nav, years=(1, 2, 5), lookback="calendar").first()
+    assert out.cagr_1y == pytest.approx(0.1)
+    assert out.cagr_2y is None
+    assert out.cagr_5y is None
+
+
+def test_benchmark_asof_uses_closes_off_the_calendar(spark):
+    nav = spark.createDataFrame([("F", D(2024, 1, 1), 1.0), ("F", D(2024, 1, 3), 1.0)], "amfi_code string, date date, nav double")
+    idx = spark.createDataFrame(
+        [(D(2024, 1, 1), "NIFTY100", 100.0), (D(2024, 1, 2), "NIFTY100", 110.0)], "date date, index string, close double"
+    )
+    source = {r.date: r.level for r in ts.benchmark_levels(nav, idx).collect()}
+    asof = {r.date: r.level for r in ts.benchmark_levels(nav, idx, asof=True).collect()}
+    assert source == {D(2024, 1, 1): 100.0, D(2024, 1, 3): 100.0}
+    assert asof == {D(2024, 1, 1): 100.0, D(2024, 1, 3): 110.0}
+
+
+def test_measure_filters_flow_from_the_fund_dimension(spark):
+    from navpulse.operators import measures
+
+    star = _star_from(spark, [(D(2024, 1, 1), "SIP", 100.0), (D(2024, 1, 2), "Lumpsum", 50.0)])
+    out = measures.measures(star, ["total_investment", "sip_amount"], filters={"transaction_type": "Lumpsum", "fund_house": "House"}).first()
+    assert (out.total_investment, out.sip_amount) == (50.0, 100.0)
+    none = measures.measures(star, ["total_transactions"], filters={"fund_house": "Other"}).first()
+    assert none.total_transactions is None
