@@ -377,7 +377,8 @@ CLEAN_TRANSACTIONS_SQL = f"WITH {CLEAN_TX_CTE} SELECT * FROM clean_tx"
 
 TRANSACTION_QUARANTINE_SQL = f"""WITH {CLASSIFIED_TX_CTE}
 SELECT investor_id, amfi_code, transaction_date, transaction_type, amount_inr, kyc_status, state, city,
-       city_tier, age_group, gender, annual_income_lakh, payment_mode, landed_at, reason
+       city_tier, age_group, gender, annual_income_lakh, payment_mode,
+       CAST(landed_at AT TIME ZONE 'UTC' AS TIMESTAMP) AS landed_at, reason
 FROM classified_tx WHERE reason IS NOT NULL"""
 
 LABEL_MAPPING_AUDIT_SQL = f"""

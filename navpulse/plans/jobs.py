@@ -104,7 +104,9 @@ def parse_nav_payloads(spark: SparkSession, raw_dir: str) -> DataFrame:
 
 
 def warehouse_load(spark: SparkSession, raw_dir: str) -> DataFrame:
-    return _load.warehouse_load(spark, raw_dir, work_dir(spark, "warehouse"))
+    """Load the warehouse of this input snapshot (the one later reports read)."""
+    out = f"{work_dir(spark, 'warehouses')}/{_load.input_snapshot(spark, raw_dir)}"
+    return _load.warehouse_load(spark, raw_dir, out)
 
 
 def dim_fund(spark: SparkSession, raw_dir: str) -> DataFrame:
