@@ -112,7 +112,7 @@ def cagr(
 ) -> DataFrame:
     """Compound annual growth per fund for each look-back of Y years.
 
-    With ``lookback="rows"`` (the source's rule) the window is the last
+    With ``lookback="rows"`` (the default, as the scorecard defines it) the window is the last
     ``int(Y * 365.25)`` rows (365, 1095, 1826), or all rows if fewer:
     (last / first)^(1/Y) - 1, null when the fund's whole history spans fewer than
     Y * 365.25 days. Rows, not calendar days, are counted, so on business-day
@@ -184,7 +184,7 @@ def benchmark_levels(
 ) -> DataFrame:
     """An index's level on every price-calendar date, carried forward.
 
-    By default (as the source does) closes on dates outside the price calendar are
+    By default (as the scorecard defines it) closes on dates outside the price calendar are
     discarded before filling; with ``asof`` every close counts, so a calendar date
     takes the latest close on or before it. The calendar has one row per date.
     """
