@@ -150,16 +150,18 @@ def _sip_amounts(cleaned_tx: DataFrame, group: str) -> DataFrame:
 
 
 def sip_box_stats(cleaned_tx: DataFrame, group: str = "age_group") -> DataFrame:
-    """Exact box-plot statistics of SIP amounts per group (linear-interpolated quartiles).
+    """Exact box-plot statistics of SIP amounts per group (linearly interpolated quartiles).
 
-    Amounts are first counted per (group, amount), so repeated instalment amounts
-    collapse map-side; the exact percentile then weighs each distinct amount by its
-    count, holding only a group's distinct amounts.
+    Quartiles come from :func:`~navpulse.operators.quantiles.exact_quantiles`, which
+    ranks values across range partitions, so an age group holding most of the
+    ledger never has to fit in one task. Whiskers and outliers are then partial
+    aggregates over (group, amount) counts.
     """
-    counts = _sip_amounts(cleaned_tx, group).groupBy(group, "amount_inr").agg(F.count("*").alias("_n"))
-    quartiles = counts.groupBy(group).agg(
-        F.percentile("amount_inr", [0.25, 0.5, 0.75], F.col("_n")).alias("_q")
-    ).select(group, F.col("_q")[0].alias("q1"), F.col("_q")[1].alias("median"), F.col("_q")[2].alias("q3"))
+    from navpulse.operators.quantiles import exact_quantiles
+
+    amounts = _sip_amounts(cleaned_tx, group)
+    quartiles = exact_quantiles(amounts, group, "amount_inr", [0.25, 0.5, 0.75], ["q1", "median", "q3"])
+    counts = amounts.groupBy(group, "amount_inr").agg(F.count("*").alias("_n"))
     return _box_from_quartiles(counts, quartiles, group, "amount_inr", "_n")
 
 

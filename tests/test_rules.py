@@ -395,3 +395,22 @@ def test_measure_filters_flow_from_the_fund_dimension(spark):
     assert (out.total_investment, out.sip_amount) == (50.0, 100.0)
     none = measures.measures(star, ["total_transactions"], filters={"fund_house": "Other"}).first()
     assert none.total_transactions is None
+
+
+def test_exact_quantiles_match_interpolated_percentiles(spark):
+    import random
+
+    from navpulse.operators.quantiles import exact_quantiles
+
+    rng = random.Random(7)
+    rows_ = [("a", float(rng.randint(0, 50))) for _ in range(400)] + [("b", float(v)) for v in (1, 2, 3, 4, 100)]
+    rows_ += [("c", 5.0), ("a", None)]
+    df = spark.createDataFrame(rows_, "g string, v double")
+    probs = [0.0, 0.05, 0.25, 0.5, 0.75, 1.0]
+    got = {r.g: [r[f"q{i}"] for i in range(len(probs))] for r in exact_quantiles(df, "g", "v", probs, partitions=7).collect()}
+    for g in ("a", "b", "c"):
+        vals = sorted(v for k, v in rows_ if k == g and v is not None)
+        for p, q in zip(probs, got[g]):
+            pos = (len(vals) - 1) * p
+            lo, hi = math.floor(pos), math.ceil(pos)
+            assert q == pytest.approx(vals[lo] + (vals[hi] - vals[lo]) * (pos - lo))
