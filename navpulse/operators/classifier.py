@@ -10,7 +10,7 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.ml import Pipeline
+from pyspark.ml import Pipeline, PipelineModel
 from pyspark.ml.classification import DecisionTreeClassifier
 from pyspark.ml.feature import Imputer, IndexToString, OneHotEncoder, StringIndexer, VectorAssembler
 from pyspark.sql import DataFrame
@@ -49,16 +49,17 @@ def fund_features(fund_master: DataFrame, cleaned_performance: DataFrame, metric
     )
 
 
-def risk_grade_classifier(
-    fund_master: DataFrame,
-    cleaned_performance: DataFrame,
+def fit_risk_grade_model(
+    features: DataFrame,
     metrics: Sequence[str] = FEATURE_METRICS,
     max_depth: int = 6,
     seed: int = 7,
-) -> DataFrame:
-    """Predict a risk grade for every master fund; output amfi_code, known_grade, predicted_grade."""
-    features = fund_features(fund_master, cleaned_performance, metrics)
-    # Metrics missing for every fund cannot be imputed; they are dropped from the features.
+) -> tuple[PipelineModel, list[str]]:
+    """Fit the grade pipeline on rows of :func:`fund_features` that carry a known grade.
+
+    Returns the fitted pipeline and its label list (index order).
+    """
+    # Metrics missing for every fund cannot be imputed; they are left out of the features.
     present = [m for m in metrics if features.agg(F.count(m)).first()[0] > 0]
     imputed = [f"{m}_i" for m in present]
     stages = [
@@ -72,12 +73,28 @@ def risk_grade_classifier(
         StringIndexer(inputCol="known_grade", outputCol="_label", handleInvalid="skip"),
         DecisionTreeClassifier(featuresCol="_features", labelCol="_label", maxDepth=max_depth, seed=seed),
     ]
-    training = features.filter(F.col("known_grade").isNotNull())
-    model = Pipeline(stages=stages).fit(training)
-    labels = model.stages[-2].labels
-    # Score every fund: the label indexer is only needed for training, so give unlabelled rows a placeholder.
-    scoring = features.withColumn("known_grade_for_index", F.col("known_grade"))
-    scored = model.transform(scoring.fillna({"known_grade": labels[0]}))
-    to_label = IndexToString(inputCol="prediction", outputCol="predicted_grade", labels=labels)
-    out = to_label.transform(scored)
-    return out.select("amfi_code", F.col("known_grade_for_index").alias("known_grade"), "predicted_grade")
+    model = Pipeline(stages=stages).fit(features.filter(F.col("known_grade").isNotNull()))
+    return model, list(model.stages[-2].labels)
+
+
+def predict_risk_grade(model: PipelineModel, labels: Sequence[str], features: DataFrame) -> DataFrame:
+    """amfi_code, known_grade and predicted_grade for every row of ``features``."""
+    # The label indexer only matters in training; unlabelled rows get a placeholder so none is skipped.
+    scoring = features.withColumn("_known", F.col("known_grade")).fillna({"known_grade": labels[0]})
+    scored = IndexToString(inputCol="prediction", outputCol="predicted_grade", labels=list(labels)).transform(
+        model.transform(scoring)
+    )
+    return scored.select("amfi_code", F.col("_known").alias("known_grade"), "predicted_grade")
+
+
+def risk_grade_classifier(
+    fund_master: DataFrame,
+    cleaned_performance: DataFrame,
+    metrics: Sequence[str] = FEATURE_METRICS,
+    max_depth: int = 6,
+    seed: int = 7,
+) -> DataFrame:
+    """Predict a risk grade for every master fund; output amfi_code, known_grade, predicted_grade."""
+    features = fund_features(fund_master, cleaned_performance, metrics)
+    model, labels = fit_risk_grade_model(features, metrics, max_depth, seed)
+    return predict_risk_grade(model, labels, features)

@@ -246,3 +246,24 @@ def test_histogram_counts_add_up(spark, raw):
     hist = jobs.return_histogram(spark, raw).groupBy("amfi_code").agg(F.sum("returns").alias("n"))
     aligned = jobs.aligned_returns(spark, raw).groupBy("amfi_code").agg(F.count("daily_return").alias("n"))
     assert sorted(hist.collect()) == sorted(aligned.collect())
+
+
+def test_risk_grade_classifier_beats_the_majority_grade_on_held_out_funds(spark, data_root):
+    from navpulse.operators import classifier
+
+    raw = os.path.join(data_root, "sf0.1")
+    features = classifier.fund_features(
+        spark.read.parquet(f"{raw}/fund_master.parquet"),
+        cleaning.clean_scheme_performance(spark.read.parquet(f"{raw}/scheme_performance.parquet")),
+    ).cache()
+    right = total = 0
+    held_labels = Counter()
+    for fold in range(4):
+        held = F.pmod(F.xxhash64("amfi_code"), F.lit(4)) == fold
+        model, labels = classifier.fit_risk_grade_model(features.filter(~held))
+        rows_ = classifier.predict_risk_grade(model, labels, features.filter(held & F.col("known_grade").isNotNull())).collect()
+        right += sum(r.known_grade == r.predicted_grade for r in rows_)
+        total += len(rows_)
+        held_labels.update(r.known_grade for r in rows_)
+    assert total > 0
+    assert right / total > max(held_labels.values()) / total
