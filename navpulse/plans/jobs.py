@@ -284,10 +284,24 @@ def rolling_returns(spark: SparkSession, raw_dir: str) -> DataFrame:
     return ts.rolling_returns(cleaning.clean_nav(_t(spark, raw_dir, "nav_history")))
 
 
+def _risk_inputs(spark: SparkSession, raw_dir: str) -> tuple[DataFrame, DataFrame, DataFrame, DataFrame]:
+    """De-duplicated prices, aligned returns and benchmark returns, each materialised
+    once in the checkpoint location, plus the benchmark closes."""
+    indices = _t(spark, raw_dir, "benchmark_indices")
+    nav = _deduped(spark, raw_dir).checkpoint()
+    returns = ts.aligned_returns(nav).checkpoint()
+    bench = ts.benchmark_returns(nav, indices).checkpoint()
+    return nav, indices, returns, bench
+
+
+def _scorecard_parts(spark: SparkSession, raw_dir: str):
+    nav, indices, returns, bench = _risk_inputs(spark, raw_dir)
+    metrics = scorecard.fund_risk_metrics(nav, indices, _star(spark, raw_dir).dim_fund, returns=returns, bench=bench)
+    return nav, indices, returns, bench, metrics
+
+
 def fund_risk_metrics(spark: SparkSession, raw_dir: str) -> DataFrame:
-    return scorecard.fund_risk_metrics(
-        _deduped(spark, raw_dir), _t(spark, raw_dir, "benchmark_indices"), _star(spark, raw_dir).dim_fund
-    )
+    return _scorecard_parts(spark, raw_dir)[-1]
 
 
 def fund_scorecard(spark: SparkSession, raw_dir: str) -> DataFrame:
@@ -295,15 +309,13 @@ def fund_scorecard(spark: SparkSession, raw_dir: str) -> DataFrame:
 
 
 def top_funds_vs_benchmarks(spark: SparkSession, raw_dir: str) -> DataFrame:
-    return scorecard.top_funds_vs_benchmarks(
-        _deduped(spark, raw_dir), _t(spark, raw_dir, "benchmark_indices"), fund_scorecard(spark, raw_dir)
-    )
+    nav, indices, _, _, metrics = _scorecard_parts(spark, raw_dir)
+    return scorecard.top_funds_vs_benchmarks(nav, indices, scorecard.fund_scorecard(metrics))
 
 
 def tracking_error(spark: SparkSession, raw_dir: str) -> DataFrame:
-    return scorecard.tracking_error(
-        _deduped(spark, raw_dir), _t(spark, raw_dir, "benchmark_indices"), fund_scorecard(spark, raw_dir)
-    )
+    nav, indices, returns, bench, metrics = _scorecard_parts(spark, raw_dir)
+    return scorecard.tracking_error(nav, indices, scorecard.fund_scorecard(metrics), returns=returns, bench=bench)
 
 
 def risk_grade_classifier(spark: SparkSession, raw_dir: str) -> DataFrame:
