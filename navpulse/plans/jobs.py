@@ -36,7 +36,12 @@ def _deduped(spark: SparkSession, raw_dir: str) -> DataFrame:
 
 
 def _cleaned_tx(spark: SparkSession, raw_dir: str) -> DataFrame:
-    return cleaning.clean_transactions(_t(spark, raw_dir, "investor_transactions"))
+    """The cleaned ledger as written by the warehouse load of this input snapshot.
+
+    Reading the written table lets Parquet prune to the columns a job uses instead
+    of parsing every landed text column again.
+    """
+    return _star(spark, raw_dir).cleaned_transactions
 
 
 def _star(spark: SparkSession, raw_dir: str) -> Star:
@@ -72,7 +77,8 @@ def label_mapping_audit(spark: SparkSession, raw_dir: str) -> DataFrame:
 
 def clean_transactions(spark: SparkSession, raw_dir: str) -> DataFrame:
     """Clean the ledger and replace the cleaned transactions table with it."""
-    return _load.write_table(_cleaned_tx(spark, raw_dir), work_dir(spark, "cleaned", "clean_transactions"))
+    out = cleaning.clean_transactions(_t(spark, raw_dir, "investor_transactions"))
+    return _load.write_table(out, work_dir(spark, "cleaned", "clean_transactions"))
 
 
 def transaction_quarantine(spark: SparkSession, raw_dir: str) -> DataFrame:
