@@ -15,6 +15,7 @@ from functools import cached_property
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
+from navpulse.functions.joins import sized_broadcast
 from navpulse.operators.cleaning import clean_nav, clean_scheme_performance, clean_transactions
 from navpulse.sources.tables import read_table
 
@@ -99,11 +100,13 @@ def dim_date(*date_columns: DataFrame) -> DataFrame:
 
 
 def _fund_key(dim: DataFrame) -> DataFrame:
-    return dim.select("fund_id", "amfi_code")
+    """The fund lookup, broadcast when its checked size allows."""
+    return sized_broadcast(dim.select("fund_id", "amfi_code"))
 
 
 def _date_key(dim: DataFrame) -> DataFrame:
-    return dim.select("date_id", "date")
+    """The date lookup: one row per calendar day seen, so small at any data volume."""
+    return F.broadcast(dim.select("date_id", "date"))
 
 
 def fact_nav(cleaned_nav: DataFrame, dim_fund_df: DataFrame, dim_date_df: DataFrame) -> DataFrame:

@@ -14,6 +14,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.errors import AnalysisException
 
+from navpulse.functions.joins import sized_broadcast
 from navpulse.functions.parsing import parse_date, parse_number
 
 ENTRY_SCHEMA = "data array<struct<date: string, nav: string>>"
@@ -66,11 +67,12 @@ def latest_fetches(payloads: DataFrame) -> DataFrame:
     """The latest fetch of each fund (largest fetched_at, then fetch_id).
 
     Only (fund, fetch key) pairs are aggregated; the bodies are picked up by a
-    semi-join, so large bodies never pass through an aggregation buffer.
+    semi-join against the one-id-per-fund list, broadcast when its checked size
+    allows, so large bodies are neither aggregated nor shuffled.
     """
     key = F.struct("fetched_at", "fetch_id")
     latest = payloads.groupBy("amfi_code").agg(F.max(key).alias("_k")).select(F.col("_k.fetch_id").alias("fetch_id"))
-    return payloads.join(latest, "fetch_id", "left_semi")
+    return payloads.join(sized_broadcast(latest), "fetch_id", "left_semi")
 
 
 def pending_schemes(fund_master: DataFrame, payloads: DataFrame, lead: str = LEAD_FUND) -> DataFrame:

@@ -51,3 +51,18 @@ def test_price_cleaning_shuffles_once_by_fund(spark, raw):
     df = cleaning.clean_nav(spark.read.parquet(f"{raw}/nav_history.parquet"))
     plan = df._jdf.queryExecution().executedPlan().toString()
     assert plan.count("Exchange hashpartitioning(amfi_code") == 1
+
+
+def test_sized_broadcast_falls_back_beyond_the_limit(spark):
+    from navpulse.functions.joins import sized_broadcast
+
+    big = spark.range(100).withColumnRenamed("id", "k")
+    small = spark.range(5).withColumnRenamed("id", "k")
+    assert "BroadcastHashJoin" in _plan(big.join(sized_broadcast(small, max_rows=10), "k"))
+    spark.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
+    spark.conf.set("spark.sql.adaptive.enabled", "false")
+    try:
+        assert "BroadcastHashJoin" not in _plan(big.join(sized_broadcast(big.select("k"), max_rows=10), "k"))
+    finally:
+        spark.conf.unset("spark.sql.autoBroadcastJoinThreshold")
+        spark.conf.unset("spark.sql.adaptive.enabled")
