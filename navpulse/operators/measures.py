@@ -75,7 +75,7 @@ def _fact_rows(star: Star, fact: str, by: Sequence[str]) -> DataFrame:
     df = getattr(star, fact)
     fund_cols = [c for c in by if c in FUND_ATTRIBUTES]
     if fund_cols and fact != "fact_aum":
-        df = df.join(star.dim_fund.select("fund_id", *fund_cols), "fund_id")
+        df = df.join(star.fund_lookup(*fund_cols), "fund_id")
     return df
 
 

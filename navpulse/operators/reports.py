@@ -23,11 +23,11 @@ def money_sum(c: Column | str) -> Column:
 
 
 def _tx_with_dates(star: Star) -> DataFrame:
-    return star.fact_transactions.join(star.dim_date.select("date_id", "date", "year", "month"), "date_id")
+    return star.fact_transactions.join(star.date_lookup("date", "year", "month"), "date_id")
 
 
 def _perf_with_funds(star: Star) -> DataFrame:
-    return star.fact_performance.join(star.dim_fund.select("fund_id", "amfi_code", "scheme_name", "category"), "fund_id")
+    return star.fact_performance.join(star.fund_lookup("amfi_code", "scheme_name", "category"), "fund_id")
 
 
 def top_funds_by_aum(star: Star, n: int = 5) -> DataFrame:
@@ -38,9 +38,7 @@ def top_funds_by_aum(star: Star, n: int = 5) -> DataFrame:
 
 def monthly_avg_nav(star: Star) -> DataFrame:
     """Mean calendar-filled NAV per scheme name, year and month, to 4 decimals."""
-    joined = star.fact_nav.join(star.dim_fund.select("fund_id", "scheme_name"), "fund_id").join(
-        star.dim_date.select("date_id", "year", "month"), "date_id"
-    )
+    joined = star.fact_nav.join(star.fund_lookup("scheme_name"), "fund_id").join(star.date_lookup("year", "month"), "date_id")
     return joined.groupBy("scheme_name", "year", "month").agg(round_half_up(F.avg("nav"), 4).alias("avg_nav"))
 
 
@@ -115,7 +113,7 @@ def top_transaction_dates(star: Star, n: int = 5) -> DataFrame:
 
 def industry_aum_trend(star: Star) -> DataFrame:
     """Total AUM over all fund houses per snapshot date, in date order."""
-    joined = star.fact_aum.join(star.dim_date.select("date_id", "date"), "date_id")
+    joined = star.fact_aum.join(star.date_lookup("date"), "date_id")
     return joined.groupBy("date").agg(money_sum("aum_crore").alias("total_aum")).orderBy("date")
 
 
@@ -153,7 +151,7 @@ def net_flows_by_category_month(star: Star) -> DataFrame:
     rows = (
         _tx_with_dates(star)
         .filter(F.col("transaction_type").isNotNull())
-        .join(star.dim_fund.select("fund_id", "sub_category"), "fund_id")
+        .join(star.fund_lookup("sub_category"), "fund_id")
         .withColumn("month", F.trunc("date", "month"))
     )
     purchase = F.col("transaction_type").isin("SIP", "Lumpsum")
@@ -202,7 +200,7 @@ def investor_cohorts(star: Star) -> DataFrame:
     one row per (investor, fund), so an investor or fund holding a large share of
     the rows never lands in one task, and no join touches the raw fact rows.
     """
-    tx = _tx_with_dates(star).join(star.dim_fund.select("fund_id", "amfi_code"), "fund_id")
+    tx = _tx_with_dates(star).join(star.fund_lookup("amfi_code"), "fund_id")
     per_pair = tx.groupBy("investor_id", "amfi_code").agg(
         F.count("*").alias("_n"),
         F.sum(F.col("amount_inr").cast("decimal(28,6)")).alias("_amount"),

@@ -210,6 +210,14 @@ class Star:
     def fact_aum(self) -> DataFrame:
         return fact_aum(self.aum_by_fund_house, self.dim_date)
 
+    def fund_lookup(self, *columns: str) -> DataFrame:
+        """fund_id with the given fund attributes, broadcast when its checked size allows."""
+        return sized_broadcast(self.dim_fund.select("fund_id", *columns))
+
+    def date_lookup(self, *columns: str) -> DataFrame:
+        """date_id with the given calendar parts; one row per calendar day, so broadcast."""
+        return F.broadcast(self.dim_date.select("date_id", *columns))
+
     def tables(self) -> dict[str, DataFrame]:
         return {
             "dim_fund": self.dim_fund,
