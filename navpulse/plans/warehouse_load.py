@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import hashlib
+import threading
 
 from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
@@ -119,8 +120,13 @@ def loaded_star(spark: SparkSession, raw_dir: str, base_dir: str) -> Star:
     the cleaning.
     """
     out = f"{base_dir.rstrip('/')}/{input_snapshot(spark, raw_dir)}"
-    try:
-        spark.read.parquet(f"{out}/star/fact_aum").schema
-    except AnalysisException:
-        warehouse_load(spark, raw_dir, out)
+    with _LOAD_LOCKS.setdefault(out, threading.Lock()):
+        try:
+            spark.read.parquet(f"{out}/star/fact_aum").schema
+        except AnalysisException:
+            warehouse_load(spark, raw_dir, out)
     return read_star(spark, out, raw_dir)
+
+
+# Jobs started from several threads of one process load a snapshot's warehouse once.
+_LOAD_LOCKS: dict[str, threading.Lock] = {}
