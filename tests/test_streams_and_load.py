@@ -11,8 +11,11 @@ from navpulse.sources import payloads
 from navpulse.streaming import stores
 
 
-def _raw(data_root):
-    return os.path.join(data_root, "sf0.001")
+def _raw(data_root, scale="sf0.001"):
+    path = os.path.join(data_root, scale)
+    if not os.path.isdir(path):
+        path = os.path.join(os.path.dirname(data_root.rstrip("/")), scale)
+    return path
 
 
 def _land_in_parts(spark, src, dst, parts, order=None):
@@ -30,8 +33,9 @@ def _sorted(df, *cols):
     return sorted((tuple(r[c] for c in cols) for r in df.collect()), key=lambda t: tuple((x is None, str(x)) for x in t))
 
 
-def test_nav_stream_matches_batch_after_restart(spark, data_root, tmp_path):
-    raw = _raw(data_root)
+@pytest.mark.parametrize("scale", ["sf0.001", "odd"])
+def test_nav_stream_matches_batch_after_restart(spark, data_root, tmp_path, scale):
+    raw = _raw(data_root, scale)
     landing = str(tmp_path / "landing")
     _land_in_parts(spark, f"{raw}/nav_history.parquet", landing, 3)
     store, cp = str(tmp_path / "store"), str(tmp_path / "cp")
@@ -41,8 +45,9 @@ def test_nav_stream_matches_batch_after_restart(spark, data_root, tmp_path):
     assert _sorted(again, "amfi_code", "date", "nav") == _sorted(batch, "amfi_code", "date", "nav")
 
 
-def test_transaction_stream_is_exactly_once(spark, data_root, tmp_path):
-    raw = _raw(data_root)
+@pytest.mark.parametrize("scale", ["sf0.001", "odd"])
+def test_transaction_stream_is_exactly_once(spark, data_root, tmp_path, scale):
+    raw = _raw(data_root, scale)
     landing = str(tmp_path / "landing")
     _land_in_parts(spark, f"{raw}/investor_transactions.parquet", landing, 3, order="landed_at")
     args = (landing, "*.parquet", str(tmp_path / "store"), str(tmp_path / "quarantine"), str(tmp_path / "cp"))
