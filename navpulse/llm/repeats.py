@@ -13,7 +13,7 @@ seed is as long as the strings looked for.
 from __future__ import annotations
 
 import hashlib
-from collections.abc import Iterable, Iterator
+from collections.abc import Iterator
 from functools import reduce
 
 import numpy as np
@@ -61,23 +61,12 @@ def _pieces(batch: pa.RecordBatch, length: int) -> Iterator[tuple[int | None, in
     """Id, offset and bytes of every stretch of text to cut; long ones overlap by a window."""
     for i, doc in enumerate(batch.column(0).to_pylist()):
         data = utf8(batch.column(1)[i].as_py())
-        ranges = batch.column(2)[i].as_py() if batch.num_columns > 2 else [{"start": 0, "stop": len(data) - length + 1}]
-        for start, stop in join_ranges((span["start"], span["stop"]) for span in ranges):
+        starts, stops = (column[i].values.to_numpy() for column in batch.columns[2:]) if batch.num_columns > 2 else (np.array([0]), np.array([len(data) - length + 1]))
+        for start, stop in zip(*map(np.ndarray.tolist, covered_runs(starts, stops)), strict=True):
             for at in range(start, stop, SLICE_BYTES):
                 yield doc, at, data[at : min(at + SLICE_BYTES, stop) + length - 1]
 
 
-def join_ranges(ranges: Iterable[tuple[int, int]]) -> list[tuple[int, int]]:
-    """Sorted disjoint ranges that cover the same positions."""
-    joined: list[tuple[int, int]] = []
-    for start, stop in sorted(ranges):
-        if joined and start <= joined[-1][1]:
-            joined[-1] = (joined[-1][0], max(joined[-1][1], stop))
-        else:
-            joined.append((start, stop))
-    return joined
-
-
 def _blocks(length: int, seed: int):
     """Arrow function over id, text and optionally the ranges of window starts to look at."""
 
@@ -155,24 +144,35 @@ class SuffixIndex:
         return seeds.where("blocks > 1 or inner").select("key", settled.alias("settled"))
 
 
+def covered_runs(start: np.ndarray, stop: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """Starts and ends of the maximal runs of positions that non-empty ranges cover."""
+    order = np.argsort(start)
+    start, reach = start[order], np.maximum.accumulate(stop[order])
+    first = np.flatnonzero(np.concatenate(([True], start[1:] > reach[:-1]))[: len(start)])
+    return start[first], reach[np.append(first[1:], len(start))[: len(first)] - 1]
+
+
 def _without_spans(length: int):
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            rows = []
-            for text, spans in zip(batch.column(1), batch.column(2), strict=True):
-                data, kept, at, removed = utf8(text.as_py()), [], 0, 0
-                runs = join_ranges((span["start"], span["stop"] + length - 1) for span in spans.as_py() or ())
-                for start, stop in runs:
-                    kept.append(data[at:start])
-                    removed += stop - start
-                    at = stop
-                kept.append(data[at:])
-                left = b"".join(kept)
-                rows.append((len(data), removed, [{"start": a, "stop": b} for a, b in runs], left, hashlib.sha256(left).hexdigest()))
-            n_bytes, removed, spans, left, digest = zip(*rows, strict=True) if rows else ((),) * 5
-            span_type = pa.list_(pa.struct([("start", pa.int64()), ("stop", pa.int64())]))
+            sizes, lefts, digests, runs = [], [], [], []
+            for text, starts, stops in zip(*batch.columns[1:], strict=True):
+                data = utf8(text.as_py())
+                marks = [np.zeros(0, np.int64) if x.values is None else x.values.to_numpy() for x in (starts, stops)]
+                start, stop = covered_runs(marks[0], marks[1] + length - 1)
+                edges = [0, *np.stack([start, stop], axis=1).ravel().tolist(), len(data)]
+                left = b"".join(data[a:b] for a, b in zip(edges[::2], edges[1::2], strict=True))
+                sizes.append(len(data))
+                lefts.append(left)
+                digests.append(hashlib.sha256(left).hexdigest())
+                runs.append((start, stop))
+            if not sizes:
+                continue
+            offsets = np.concatenate(([0], np.cumsum([len(start) for start, _ in runs]))).astype(np.int32)
+            spans = pa.StructArray.from_arrays([pa.array(np.concatenate(column)) for column in zip(*runs, strict=True)], ["start", "stop"])
+            removed = np.array(sizes) - np.array([len(left) for left in lefts])
             yield pa.RecordBatch.from_arrays(
-                [batch.column(0), pa.array(n_bytes, pa.int64()), pa.array(removed, pa.int64()), pa.array(spans, span_type), pa.array(left, pa.binary()), pa.array(digest, pa.string())],
+                [batch.column(0), pa.array(sizes, pa.int64()), pa.array(removed), pa.ListArray.from_arrays(pa.array(offsets), spans), pa.array(lefts, pa.binary()), pa.array(digests)],
                 ["id", "n_bytes", "n_removed", "spans", "kept", "kept_sha256"],
             )
 
@@ -201,20 +201,30 @@ def remove_repeats(docs: DataFrame, length: int = LENGTH, batches: int = BATCHES
             part = blocks.where(F.pmod(F.xxhash64("id"), F.lit(batches)) == batch) if step == 0 else blocks
             index.add(part)
         seen = space.keep(index.repeated(seed == length), f"repeated-{step}")
-        found = space.keep(blocks.select("id", "start", "stop", "key").join(seen, "key").select("id", "start", "stop", "settled"), f"found-{step}")
+        found = space.keep(blocks.select("id", "start", "stop", "key", "whole").join(seen, "key"), f"found-{step}")
         space.drop(f"blocks-{step}", f"repeated-{step}", *[table for table, _ in index.levels.values()])
         settled = found.where("settled").select("id", "start", "stop")
         marks = settled if marks is None else marks.union(settled)
         if seed < length:
-            open_ranges = _by_text(found.where("not settled"), "open_id")
-            joined = source.select("id", "text").join(open_ranges, F.col("id").eqNullSafe(F.col("open_id"))).select("id", "text", "ranges")
-            source = space.keep(joined, f"open-{step}")
-    removed = _by_text(marks, "marked_id")
-    joined = texts.join(removed, F.col("id").eqNullSafe(F.col("marked_id")), "left").select("id", "text", "ranges")
+            copies, rest = _split_copies(found.where("not settled"), space, f"copies-{step}")
+            marks = marks.union(copies)
+            joined = source.select("id", "text").join(_by_text(rest, "open_id"), F.col("id").eqNullSafe(F.col("open_id")))
+            source = space.keep(joined.select("id", "text", "starts", "stops"), f"open-{step}")
+    joined = texts.join(_by_text(marks, "marked_id"), F.col("id").eqNullSafe(F.col("marked_id")), "left").select("id", "text", "starts", "stops")
     out = joined.mapInArrow(_without_spans(length), "id long, n_bytes long, n_removed long, spans array<struct<start:long,stop:long>>, kept binary, kept_sha256 string")
     return out.withColumnRenamed("id", id_col)
 
 
+def _split_copies(blocks: DataFrame, space: Workspace, name: str) -> tuple[DataFrame, DataFrame]:
+    """Blocks that have a whole copy, and those to cut again: the unique ones and one of each set of copies."""
+    copies = blocks.groupBy("key", "whole").agg(F.min(F.struct("id", "start")).alias("first"), F.count("*").alias("n"))
+    copies = space.keep(copies.where("n > 1").select("key", "whole", "first"), name)
+    joined = space.keep(blocks.join(copies, ["key", "whole"], "left").select("id", "start", "stop", "first"), f"{name}-found")
+    ranges = joined.select("id", "start", "stop")
+    return ranges.where(joined["first"].isNotNull()), ranges.where(joined["first"].isNull() | joined["first"].eqNullSafe(F.struct("id", "start")))
+
+
 def _by_text(ranges: DataFrame, name: str) -> DataFrame:
     """All ranges of a text in one row; there are at most as many as the text has bytes."""
-    return ranges.groupBy(F.col("id").alias(name)).agg(F.collect_list(F.struct("start", "stop")).alias("ranges"))
+    spans = F.collect_list(F.struct("start", "stop"))
+    return ranges.groupBy(F.col("id").alias(name)).agg(spans.alias("spans")).select(name, F.col("spans.start").alias("starts"), F.col("spans.stop").alias("stops"))
