@@ -127,7 +127,7 @@ def decode(encoded: DataFrame, ranks: dict[bytes, int], ids_col: str = "ids") ->
         for batch in batches:
             for at in range(0, batch.num_rows, 1000):
                 part = batch.slice(at, 1000)
-                data = [None if ids.as_py() is None else encoder.decode_bytes(ids.values.to_pylist()) for ids in part.column(ids_col)]
+                data = [None if ids.as_py() is None else encoder.decode_bytes(ids.values.to_numpy().tolist()) for ids in part.column(ids_col)]
                 yield pa.RecordBatch.from_arrays([*part.columns, pa.array(data, pa.binary())], [*part.schema.names, "decoded"])
 
     fields = ", ".join(f"`{f.name}` {f.dataType.simpleString()}" for f in encoded.schema)
