@@ -32,7 +32,7 @@ _SEEDS = np.random.default_rng(20240229)
 _MULTIPLIERS = _SEEDS.integers(1, 1 << 32, size=HASHES, dtype=np.uint64).astype(np.uint32) | np.uint32(1)
 _ORDERS = np.stack([_SEEDS.permutation(HASHES)[:DEPTH] for _ in range(ORDERS)])
 # Rows also carry four bits of this many signature positions, from which neighbours' similarity is estimated.
-_SAMPLED = 64
+_SAMPLED = HASHES
 _KEY_BYTES = 1 + 2 * DEPTH
 
 
