@@ -104,10 +104,17 @@ def kyc_label(c: Column | str, rules=KYC_RULES) -> Column:
 def normalize_fund_code(c: Column | str) -> Column:
     """The integer part of a numeric fund code as digits ('100001.0' -> '100001').
 
-    Null when the code is missing, not a number, or too large for a 64-bit integer.
+    The digits come from the text, so codes of any length stay exact. Null when
+    the code is missing or not a number.
     """
-    value = parse_number(c)
-    return F.when(F.abs(value) < F.lit(9.0e18), value.cast("long").cast("string"))
+    t = strip(c)
+    whole = F.regexp_extract(t, r"^[+-]?(\d*)", 1)
+    exponent = F.coalesce(F.regexp_extract(t, r"[eE]([+-]?\d+)$", 1).try_cast("int"), F.lit(0))
+    length = F.greatest(F.length(whole) + exponent, F.lit(0))
+    shifted = F.left(F.rpad(F.concat(whole, F.regexp_extract(t, r"\.(\d*)", 1)), length, F.lit("0")), length)
+    digits = F.regexp_replace(F.concat(F.lit("0"), shifted), r"^0+(?=\d)", "")
+    signed = F.when(t.startswith("-") & (digits != "0"), F.concat(F.lit("-"), digits)).otherwise(digits)
+    return F.when(t.rlike(r"^[1-9]\d*$"), t).when(parse_number(c).isNotNull(), signed)
 
 
 def round_half_up(c: Column | str, scale: int) -> Column:
@@ -148,5 +155,9 @@ def sql_label(expr: str, rules: Sequence[tuple[str, str]], default: str, null_la
 
 
 def sql_fund_code(expr: str) -> str:
-    v = sql_number(expr)
-    return f"(CASE WHEN abs({v}) < 9.0e18 THEN CAST(CAST(trunc({v}) AS BIGINT) AS VARCHAR) END)"
+    t = sql_strip(expr)
+    whole, part = f"regexp_extract({t}, '^[+-]?(\\d*)', 1)", f"regexp_extract({t}, '\\.(\\d*)', 1)"
+    length = f"CAST(greatest(length({whole}) + coalesce(TRY_CAST(regexp_extract({t}, '[eE]([+-]?\\d+)$', 1) AS INT), 0), 0) AS INT)"
+    digits = f"coalesce(nullif(ltrim(rpad({whole} || {part}, {length}, '0'), '0'), ''), '0')"
+    sign = f"CASE WHEN starts_with({t}, '-') AND {digits} <> '0' THEN '-' ELSE '' END"
+    return f"(CASE WHEN {sql_number(expr)} IS NOT NULL THEN {sign} || {digits} END)"

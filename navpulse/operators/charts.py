@@ -12,7 +12,6 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from navpulse.operators.cleaning import CLEAN_TX_CTE, DEDUPED_NAV_CTE, parse_month
-from navpulse.operators.timeseries import guarded_pivot
 
 # Market phases shaded on the price trend chart (inclusive ranges).
 DEFAULT_REGIMES: tuple[tuple[str, str, str], ...] = (
@@ -73,12 +72,12 @@ def month_category_matrix(inflows: DataFrame) -> DataFrame:
 
     A (month, category) pair occurring twice fails the job.
     """
-    categories = _distinct_values(inflows, "category")
     rows = inflows.filter(F.col("category").isNotNull() & F.col("month").isNotNull())
-    wide = guarded_pivot(rows, "month", "category", "net_inflow", categories)
-    names = [c for c in wide.columns if c != "month"]
-    long = wide.unpivot("month", names, "category", "net_inflow")
-    return long.select("month", "category", F.col("net_inflow").cast("double"))
+    cells = rows.groupBy("month", "category").agg(F.count("*").alias("n"), F.first("net_inflow").alias("value"))
+    repeated = F.raise_error(F.concat(F.lit("more than one row for "), F.col("month").cast("string"), F.lit(" and "), "category"))
+    cells = cells.select("month", "category", F.when(F.col("n") > 1, repeated.cast("double")).otherwise(F.col("value")).alias("net_inflow"))
+    grid = rows.select("month").distinct().crossJoin(rows.select("category").distinct())
+    return grid.join(cells, ["month", "category"], "left").select("month", "category", F.col("net_inflow").cast("double"))
 
 
 def share_by(df: DataFrame, column: str) -> DataFrame:

@@ -19,6 +19,7 @@ from navpulse.functions.parsing import (
     UNKNOWN_LABEL,
     kyc_label,
     parse_iso_date,
+    normalize_fund_code,
     parse_number,
     sql_fund_code,
     sql_iso_date,
@@ -125,18 +126,16 @@ def evaluate_once(df: DataFrame, columns: dict[str, Column]) -> DataFrame:
 
 
 def _ledger_parsed(tx: DataFrame, type_rules, kyc_rules) -> DataFrame:
-    parsed = evaluate_once(
+    return evaluate_once(
         tx,
         {
             "_date": parse_iso_date("transaction_date"),
             "_type": transaction_type_label("transaction_type", type_rules),
             "_kyc": kyc_label("kyc_status", kyc_rules),
             "_amount": parse_number("amount_inr"),
-            "_code_value": parse_number("amfi_code"),
+            "_code": normalize_fund_code("amfi_code"),
         },
     )
-    code = F.when(F.abs(F.col("_code_value")) < F.lit(9.0e18), F.col("_code_value").cast("long").cast("string"))
-    return parsed.withColumn("_code", code).drop("_code_value")
 
 
 def _rejection_reason() -> Column:

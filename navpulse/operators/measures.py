@@ -128,7 +128,10 @@ def measures(
         if df is base_df:
             continue
         if keys:
-            result = result.join(df, keys, "left")
+            # Null is a group like any other.
+            other = df.withColumnsRenamed({k: f"_{k}" for k in keys})
+            same = [F.col(k).eqNullSafe(F.col(f"_{k}")) for k in keys]
+            result = result.join(other, same, "left").drop(*[f"_{k}" for k in keys])
         else:
             result = result.join(F.broadcast(df), how="left")
     return result.select(*by, *names)

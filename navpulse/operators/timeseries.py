@@ -323,6 +323,8 @@ def approx_var_cvar(
 ) -> DataFrame:
     """As :func:`var_cvar`, with VaR from a mergeable quantile sketch.
 
+    VaR is one of the fund's returns, unrounded.
+
     The sketch aggregates map-side per fund, so no fund's returns are buffered in
     one place; the VaR (one row per fund) then joins back for the exact CVaR mean.
     """
@@ -334,7 +336,7 @@ def approx_var_cvar(
     per_fund = rets.join(var, code).groupBy(code).agg(
         F.first("_v").alias("_v"), F.avg(F.when(F.col("r") <= F.col("_v"), F.col("r"))).alias("_cv")
     )
-    return per_fund.select(code, round_half_up("_v", decimals).alias("VaR_95"), round_half_up("_cv", decimals).alias("CVaR_95"))
+    return per_fund.select(code, F.col("_v").alias("VaR_95"), round_half_up("_cv", decimals).alias("CVaR_95"))
 
 
 def guarded_pivot(df: DataFrame, row: str, column: str, value: str, values: Sequence | None = None) -> DataFrame:

@@ -19,6 +19,7 @@ from navpulse.operators import charts, cleaning, measures, quality, reports, sco
 from navpulse.operators import timeseries as ts
 from navpulse.operators.classifier import risk_grade_classifier as _classify
 from navpulse.operators.warehouse import DIM_DATE_SQL, DIM_FUND_SQL, Star
+from navpulse.operators.warehouse import dim_fund as dim_fund_of
 from navpulse.plans import warehouse_load as _load
 from navpulse.sources import files, payloads
 from navpulse.sources.tables import RAW_TABLES, read_table, read_tables, work_dir
@@ -36,12 +37,12 @@ def _deduped(spark: SparkSession, raw_dir: str) -> DataFrame:
 
 
 def _cleaned_tx(spark: SparkSession, raw_dir: str) -> DataFrame:
-    """The cleaned ledger as written by the warehouse load of this input snapshot.
+    """The cleaned ledger, written once per snapshot of the landed ledger.
 
     Reading the written table lets Parquet prune to the columns a job uses instead
     of parsing every landed text column again.
     """
-    return _star(spark, raw_dir).cleaned_transactions
+    return _load.loaded_ledger(spark, raw_dir, work_dir(spark, "ledgers"))
 
 
 def _star(spark: SparkSession, raw_dir: str) -> Star:
@@ -302,7 +303,7 @@ def _risk_inputs(spark: SparkSession, raw_dir: str) -> tuple[DataFrame, DataFram
 
 def _scorecard_parts(spark: SparkSession, raw_dir: str):
     nav, indices, returns, bench = _risk_inputs(spark, raw_dir)
-    metrics = scorecard.fund_risk_metrics(nav, indices, _star(spark, raw_dir).dim_fund, returns=returns, bench=bench)
+    metrics = scorecard.fund_risk_metrics(nav, indices, dim_fund_of(_t(spark, raw_dir, "fund_master")), returns=returns, bench=bench)
     return nav, indices, returns, bench, metrics
 
 

@@ -128,5 +128,18 @@ def loaded_star(spark: SparkSession, raw_dir: str, base_dir: str) -> Star:
     return read_star(spark, out, raw_dir)
 
 
+def loaded_ledger(spark: SparkSession, raw_dir: str, base_dir: str) -> DataFrame:
+    """The cleaned ledger alone, written once per snapshot of the landed ledger.
+
+    Ledger reports read this, so they depend on no other landed table.
+    """
+    out = f"{base_dir.rstrip('/')}/{input_snapshot(spark, raw_dir, ('investor_transactions',))}"
+    with _LOAD_LOCKS.setdefault(out, threading.Lock()):
+        try:
+            return spark.read.parquet(out)
+        except AnalysisException:
+            return write_table(clean_transactions(read_table(spark, raw_dir, "investor_transactions")), out)
+
+
 # Jobs started from several threads of one process load a snapshot's warehouse once.
 _LOAD_LOCKS: dict[str, threading.Lock] = {}

@@ -91,11 +91,10 @@ def dataset_manifest(
 
 
 def write_csv(df: DataFrame, path: str, partition_by: Sequence[str] = ()) -> None:
-    """Write header CSV, replacing earlier output; with ``partition_by`` only the
-    partitions present in ``df`` are replaced."""
+    """Write header CSV, replacing all earlier output, partitions that ``df`` lacks included."""
     writer = df.write.mode("overwrite").option("header", True)
     if partition_by:
-        writer = writer.option("partitionOverwriteMode", "dynamic").partitionBy(*partition_by)
+        writer = writer.option("partitionOverwriteMode", "static").partitionBy(*partition_by)
     writer.csv(path)
 
 

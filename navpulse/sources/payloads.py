@@ -22,9 +22,14 @@ PAYLOAD_DATE_FORMAT = "dd-MM-yyyy"
 LEAD_FUND = "100001"
 
 
+def is_valid_json(body: Column) -> Column:
+    """True when the whole text is one well-formed JSON value, with nothing after it."""
+    return F.coalesce(F.json_array_length(F.concat(F.lit("["), body, F.lit("]"))) == 1, F.lit(False))
+
+
 def is_valid_json_object(body: Column) -> Column:
-    """True when the text is a well-formed JSON object."""
-    return F.json_object_keys(body).isNotNull()
+    """True when the whole text is a well-formed JSON object."""
+    return is_valid_json(body) & F.json_object_keys(body).isNotNull()
 
 
 def data_list_length(body: Column) -> Column:
@@ -55,7 +60,7 @@ def parse_nav_payloads(payloads: DataFrame, date_format: str = PAYLOAD_DATE_FORM
 def payload_status(payloads: DataFrame) -> DataFrame:
     """Status of every body: saved (with its entry count), no_data or error."""
     body = F.col("body")
-    valid = is_valid_json_object(body)
+    valid = is_valid_json(body)
     length = data_list_length(body)
     status = F.when(body.isNull() | ~valid, "error").when(length.isNull(), "no_data").otherwise("saved")
     return payloads.select(
@@ -81,7 +86,7 @@ def pending_schemes(fund_master: DataFrame, payloads: DataFrame, lead: str = LEA
     Codes compare as exact text. The lead fund is always listed, as 'refresh'.
     """
     wanted = fund_master.select("amfi_code").filter(F.col("amfi_code").isNotNull()).distinct()
-    landed = payloads.filter(data_list_length(F.col("body")) > 0).select("amfi_code").distinct()
+    landed = payloads.filter(is_valid_json(F.col("body")) & (data_list_length(F.col("body")) > 0)).select("amfi_code").distinct()
     missing = wanted.join(landed, "amfi_code", "left_anti").filter(F.col("amfi_code") != lead)
     spark = fund_master.sparkSession
     refresh = spark.createDataFrame([(lead, "refresh")], "amfi_code string, reason string")

@@ -40,15 +40,16 @@ def work_dir(spark: SparkSession, *parts: str) -> str:
     """A folder under the session's shared checkpoint location.
 
     Jobs write their tables, stream checkpoints and lineage cuts there, so every
-    executor sees them. In a local session without a checkpoint location one is
+    executor sees them, and a later application finds them again. In a local session without a checkpoint location one is
     created once per session; on a cluster it must be configured.
     """
-    base = spark.sparkContext.getCheckpointDir() or spark.conf.get("spark.checkpoint.dir", None)
+    # The context's own checkpoint folder is a new one in each application, inside the folder that was named.
+    own = spark.sparkContext.getCheckpointDir()
+    base = spark.conf.get("spark.checkpoint.dir", None) or (own and os.path.dirname(own.rstrip("/")))
     if not base:
         if not spark.sparkContext.master.startswith("local"):
             raise RuntimeError("set spark.checkpoint.dir to a shared folder before running jobs")
         base = tempfile.mkdtemp(prefix="navpulse-")
         spark.sparkContext.setCheckpointDir(base)
-        base = spark.sparkContext.getCheckpointDir()
     path = os.path.join(base, *parts) if parts else base
     return path

@@ -52,10 +52,9 @@ def _read_or_empty(spark: SparkSession, path: str, schema: str) -> DataFrame:
 
 
 def _replace_partitions(df: DataFrame, path: str, column: str) -> None:
-    """Replace exactly the partitions of ``column`` present in ``df``."""
+    """Replace exactly the partitions of ``column`` present in ``df``; every task writes its own rows."""
     (
-        df.repartition(column)
-        .write.mode("overwrite")
+        df.write.mode("overwrite")
         .option("partitionOverwriteMode", "dynamic")
         .partitionBy(column)
         .parquet(path)
@@ -104,8 +103,8 @@ def nav_batch_merger(store_dir: str) -> Callable[[DataFrame, int], None]:
         merged = dedupe_nav(stored.unionByName(valid)).checkpoint(eager=True)
         if merged.isEmpty():
             return
-        _replace_partitions(merged, deduped_path, "amfi_code")
-        _replace_partitions(fill_calendar(merged), daily_path, "amfi_code")
+        _replace_partitions(merged.repartition("amfi_code"), deduped_path, "amfi_code")
+        _replace_partitions(fill_calendar(merged).repartition("amfi_code"), daily_path, "amfi_code")
 
     return handle
 
