@@ -151,7 +151,7 @@ def near_duplicates(docs: DataFrame, percent: int = 80, id_col: str = "doc_id",
     forest = keys.repartitionByRange("key", "id").sortWithinPartitions("key", "id")
     pairs = space.keep(forest.mapInArrow(_scan(percent / 100), "a long, b long").distinct(), "pairs")
 
-    wanted = pairs.select(F.explode(F.array("a", "b")).alias("id")).distinct()
+    wanted = pairs.select(F.col("a").alias("id")).distinct().union(pairs.select(F.col("b").alias("id")).distinct())
     shingles = space.keep(texts.join(wanted, "id", "left_semi").mapInArrow(_shingle_lists, "id long, shingles array<long>"), "shingles")
     left = shingles.select(F.col("id").alias("a"), F.col("shingles").alias("of_a"))
     right = shingles.select(F.col("id").alias("b"), F.col("shingles").alias("of_b"))
