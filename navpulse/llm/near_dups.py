@@ -6,6 +6,10 @@ sequence. In an order, the sets that share the longest prefix with a set stand
 next to it, so its neighbours are its candidates: a sparse region offers all
 sets that share a short prefix, a crowded one only those that agree to a greater
 depth. Candidates are confirmed on their full shingle sets.
+
+The forest is read twice. The first time a set meets only its nearest neighbours,
+which is enough to join most of every group. The second time it looks much
+further, past the sets of its own group, for groups that are still apart.
 """
 
 from __future__ import annotations
@@ -26,13 +30,14 @@ HASHES = 128
 ORDERS = 32
 DEPTH = 12
 MIN_PREFIX = 3
-NEIGHBOURS = 12
+NEAR_NEIGHBOURS = 2
+FAR_NEIGHBOURS = 16
 
 _SEEDS = np.random.default_rng(20240229)
 _MULTIPLIERS = _SEEDS.integers(1, 1 << 32, size=HASHES, dtype=np.uint64).astype(np.uint32) | np.uint32(1)
 _ORDERS = np.stack([_SEEDS.permutation(HASHES)[:DEPTH] for _ in range(ORDERS)])
-# Rows also carry four bits of this many signature positions, from which neighbours' similarity is estimated.
-_SAMPLED = HASHES
+# Rows also carry four bits of every signature position, from which neighbours' similarity is estimated.
+_SAMPLE_BYTES = HASHES // 2
 _KEY_BYTES = 1 + 2 * DEPTH
 
 
@@ -65,49 +70,53 @@ def _orders(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         if not batch.num_rows:
             continue
         labels = np.frombuffer(b"".join(batch.column(2).to_pylist()), dtype=">u2").reshape(-1, HASHES)
-        bits = (labels[:, :_SAMPLED] & 15).astype(np.uint8)
+        bits = (labels & 15).astype(np.uint8)
         sample = _binary(bits[:, ::2] << 4 | bits[:, 1::2])
         for order, positions in enumerate(_ORDERS):
             key = np.empty((len(labels), _KEY_BYTES), dtype=np.uint8)
             key[:, 0] = order
             key[:, 1:] = np.ascontiguousarray(labels[:, positions]).view(np.uint8)
-            yield pa.RecordBatch.from_arrays([_binary(key), batch.column(0), batch.column(1), sample], ["key", "id", "n", "sample"])
+            columns = [_binary(key), batch.column(0), batch.column(1), batch.column(3), sample]
+            yield pa.RecordBatch.from_arrays(columns, ["key", "id", "n", "group", "sample"])
 
 
-def neighbour_pairs(key: np.ndarray, size: np.ndarray, sample: np.ndarray, ratio: float) -> tuple[np.ndarray, np.ndarray]:
+def neighbour_pairs(
+    key: np.ndarray, size: np.ndarray, group: np.ndarray, sample: np.ndarray, ratio: float, neighbours: int
+) -> tuple[np.ndarray, np.ndarray]:
     """Positions of candidate pairs in a sorted run of forest rows.
 
-    A row's candidates are the next rows that share its first labels, if sizes
-    allow the ratio and the sampled positions agree as often as they do, but for
-    three standard deviations, in sets just alike enough.
+    A row's candidates are those of the next rows that share its first labels and
+    belong to another group, if sizes allow the ratio and the signatures agree as
+    often as they do, but for three standard deviations, in sets just alike enough.
     """
-    enough = _SAMPLED * ratio - 3 * (_SAMPLED * ratio * (1 - ratio)) ** 0.5
+    enough = HASHES * ratio - 3 * (HASHES * ratio * (1 - ratio)) ** 0.5
     left, right = [], []
     at = np.arange(len(key))
-    for step in range(1, NEIGHBOURS + 1):
+    for step in range(1, neighbours + 1):
         at = at[at + step < len(key)]
         # Sorted rows share ever shorter prefixes with later ones, so a row is done at its first miss.
         at = at[(key[at, : 1 + 2 * MIN_PREFIX] == key[at + step, : 1 + 2 * MIN_PREFIX]).all(axis=1)]
-        differ = sample[at] ^ sample[at + step]
-        agree = ((differ & 15) == 0).sum(axis=1) + ((differ >> 4) == 0).sum(axis=1)
         small, large = np.minimum(size[at], size[at + step]), np.maximum(size[at], size[at + step])
-        found = at[(agree >= enough) & (small >= ratio * large)]
+        found = at[(group[at] != group[at + step]) & (small >= ratio * large)]
+        differ = sample[found] ^ sample[found + step]
+        found = found[((differ & 15) == 0).sum(axis=1) + ((differ >> 4) == 0).sum(axis=1) >= enough]
         left.append(found)
         right.append(found + step)
     return np.concatenate(left), np.concatenate(right)
 
 
-def _scan(ratio: float):
+def _scan(ratio: float, neighbours: int):
     def rows(column: pa.Array, width: int) -> np.ndarray:
         return np.frombuffer(b"".join(column.to_pylist()), dtype=np.uint8).reshape(-1, width)
 
     def scan(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        held = [np.zeros((0, _KEY_BYTES), np.uint8), np.zeros(0, np.int64), np.zeros(0, np.int64), np.zeros((0, _SAMPLED // 2), np.uint8)]
+        numbers = np.zeros(0, np.int64)
+        held = [np.zeros((0, _KEY_BYTES), np.uint8), numbers, numbers, numbers, np.zeros((0, _SAMPLE_BYTES), np.uint8)]
         for batch in batches:
-            more = [rows(batch.column(0), _KEY_BYTES), batch.column(1).to_numpy(), batch.column(2).to_numpy(), rows(batch.column(3), _SAMPLED // 2)]
-            held = [np.concatenate((old[-NEIGHBOURS:], new)) for old, new in zip(held, more, strict=True)]
-            key, ids, size, sample = held
-            left, right = neighbour_pairs(key, size, sample, ratio)
+            more = [rows(batch.column(0), _KEY_BYTES), *(batch.column(i).to_numpy() for i in (1, 2, 3)), rows(batch.column(4), _SAMPLE_BYTES)]
+            held = [np.concatenate((old[-neighbours:], new)) for old, new in zip(held, more, strict=True)]
+            key, ids, size, group, sample = held
+            left, right = neighbour_pairs(key, size, group, sample, ratio, neighbours)
             pairs = np.unique(np.stack([np.minimum(ids[left], ids[right]), np.maximum(ids[left], ids[right])], axis=1), axis=0)
             yield pa.RecordBatch.from_arrays([pa.array(pairs[:, 0]), pa.array(pairs[:, 1])], ["a", "b"])
 
@@ -124,6 +133,28 @@ def _shingle_lists(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch
             yield pa.RecordBatch.from_arrays([ids[at : at + 256], lists], ["id", "shingles"])
 
 
+def _links(texts: DataFrame, sets: DataFrame, percent: int, neighbours: int, space: Workspace, name: str) -> DataFrame:
+    """Links between sets of different groups: candidates from the forest, confirmed on full shingle sets."""
+    keys = sets.select("id", "n", "signature", "group").mapInArrow(_orders, "key binary, id long, n long, group long, sample binary")
+    forest = keys.repartitionByRange("key", "id").sortWithinPartitions("key", "id")
+    pairs = space.keep(forest.mapInArrow(_scan(percent / 100, neighbours), "a long, b long").distinct(), f"{name}-pairs")
+
+    wanted = pairs.select(F.col("a").alias("id")).distinct().union(pairs.select(F.col("b").alias("id")).distinct())
+    shingles = texts.join(wanted, "id", "left_semi").mapInArrow(_shingle_lists, "id long, shingles array<long>")
+    shingles = space.keep(shingles, f"{name}-shingles")
+    left = shingles.select(F.col("id").alias("a"), F.col("shingles").alias("of_a"))
+    right = shingles.select(F.col("id").alias("b"), F.col("shingles").alias("of_b"))
+    shared = F.size(F.array_intersect("of_a", "of_b"))
+    links = (
+        pairs.join(left, "a").join(right, "b")
+        .select("a", "b", shared.alias("shared"), (F.size("of_a") + F.size("of_b")).alias("sizes"))
+        .where(F.col("shared") * 100 >= (F.col("sizes") - F.col("shared")) * percent)
+    )
+    links = space.keep(links.select("a", "b"), f"{name}-links")
+    space.drop(f"{name}-pairs", f"{name}-shingles")
+    return links
+
+
 def near_duplicates(docs: DataFrame, percent: int = 80, id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
     """Group documents whose word-shingle sets overlap by ``percent`` of their union or more.
 
@@ -147,22 +178,11 @@ def near_duplicates(docs: DataFrame, percent: int = 80, id_col: str = "doc_id",
         sketches.where("n > 0 and id is not null").groupBy(*same).agg(F.min("id").alias("id"), F.min_by("signature", "id").alias("signature")),
         "sets",
     )
-    keys = sets.select("id", "n", "signature").mapInArrow(_orders, "key binary, id long, n long, sample binary")
-    forest = keys.repartitionByRange("key", "id").sortWithinPartitions("key", "id")
-    pairs = space.keep(forest.mapInArrow(_scan(percent / 100), "a long, b long").distinct(), "pairs")
-
-    wanted = pairs.select(F.col("a").alias("id")).distinct().union(pairs.select(F.col("b").alias("id")).distinct())
-    shingles = space.keep(texts.join(wanted, "id", "left_semi").mapInArrow(_shingle_lists, "id long, shingles array<long>"), "shingles")
-    left = shingles.select(F.col("id").alias("a"), F.col("shingles").alias("of_a"))
-    right = shingles.select(F.col("id").alias("b"), F.col("shingles").alias("of_b"))
-    shared = F.size(F.array_intersect("of_a", "of_b"))
-    links = (
-        pairs.join(left, "a").join(right, "b")
-        .select("a", "b", shared.alias("shared"), (F.size("of_a") + F.size("of_b")).alias("sizes"))
-        .where(F.col("shared") * 100 >= (F.col("sizes") - F.col("shared")) * percent)
-    )
-    groups = connected_components(links.select("a", "b"), space)
-    space.drop("shingles", "pairs")
+    near = _links(texts, sets.withColumn("group", F.col("id")), percent, NEAR_NEIGHBOURS, space, "near")
+    groups = connected_components(near, space, "near-groups")
+    grouped = sets.join(groups, sets.id == groups.node, "left").withColumn("group", F.coalesce("component", "id"))
+    far = _links(texts, grouped, percent, FAR_NEIGHBOURS, space, "far")
+    groups = connected_components(groups.toDF("a", "b").union(far), space, "groups")
     found = space.keep(
         sets.join(groups, sets.id == groups.node, "left").select(*same, F.coalesce("component", "id").alias("component_id")), "found"
     )
