@@ -88,8 +88,14 @@ def clean_nav(nav_history: DataFrame, max_gap_days: int | None = None) -> DataFr
 
 
 def prepare_nav(nav: DataFrame, code: str = "amfi_code") -> DataFrame:
-    """Parse dates strictly and sort by (fund, date), as a chart input."""
-    return nav.withColumn("date", F.to_date(F.col("date"))).orderBy(code, "date")
+    """Prices in order of fund and date, their yyyy-MM-dd texts turned into dates.
+
+    Fails if any date is missing, written in another way or no real day.
+    """
+    text = F.col("date")
+    day = F.when(text.rlike(r"^\d{4}-\d{2}-\d{2}\z"), F.try_to_date(text, "yyyy-MM-dd"))
+    wrong = F.raise_error(F.concat(F.lit("not a yyyy-MM-dd date: "), F.coalesce(text, F.lit("null")))).cast("date")
+    return nav.withColumn("date", F.coalesce(day, wrong)).orderBy(code, "date")
 
 
 # ---------------------------------------------------------------- ledger

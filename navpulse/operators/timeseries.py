@@ -216,13 +216,11 @@ def alpha_beta(
     returns: DataFrame,
     bench: DataFrame,
     periods: int = TRADING_DAYS,
-    pairwise: bool = False,
     code: str = "amfi_code",
 ) -> DataFrame:
     """Least-squares beta and annualised alpha of each fund's returns on the benchmark's.
 
-    By default a fund missing a return on any benchmark date gets null; with
-    ``pairwise`` the regression uses the dates both have. The benchmark table is
+    A fund missing a return on any benchmark date gets null. The benchmark table is
     one row per date and is broadcast.
     """
     bench_days = bench.agg(F.count("*").alias("_bench_days"))
@@ -235,8 +233,7 @@ def alpha_beta(
         F.regr_sxx(y, x).alias("_sxx"),
     )
     joined = per_fund.join(F.broadcast(bench_days), how="inner")
-    complete = F.lit(True) if pairwise else (F.col("_pairs") == F.col("_bench_days"))
-    ok = complete & (F.col("_pairs") > 0) & (F.col("_sxx") > 0)
+    ok = (F.col("_pairs") == F.col("_bench_days")) & (F.col("_pairs") > 0) & (F.col("_sxx") > 0)
     return joined.select(
         code,
         F.when(ok, F.col("_intercept") * periods).alias("alpha"),
@@ -244,6 +241,40 @@ def alpha_beta(
     )
 
 
+def alpha_beta_pairwise(returns: DataFrame, bench: DataFrame, periods: int = TRADING_DAYS, code: str = "amfi_code") -> DataFrame:
+    """As ``alpha_beta``, over the dates that both a fund and the benchmark have, with their number.
+
+    Funds younger than the benchmark get values too. Both are null where the
+    benchmark's returns on those dates are all the same.
+    """
+    y, x = F.col("daily_return"), F.col("bench_return")
+    paired = F.when(y.isNotNull(), x)
+    per_fund = returns.join(F.broadcast(bench), "date", "left").groupBy(code).agg(
+        F.regr_intercept(y, x).alias("_intercept"),
+        F.regr_slope(y, x).alias("_slope"),
+        F.count(paired).alias("days"),
+        (F.min(paired) < F.max(paired)).alias("_varies"),
+    )
+    return per_fund.select(
+        code,
+        F.when(F.col("_varies"), F.col("_intercept") * periods).alias("alpha"),
+        F.when(F.col("_varies"), F.col("_slope")).alias("beta"),
+        "days",
+    )
+
+
+def cagr_calendar(nav: DataFrame, years: Sequence[int] = (1, 3, 5), code: str = "amfi_code") -> DataFrame:
+    """Compound annual growth per fund up to its last price, from the same day ``years`` earlier.
+
+    The starting price is the fund's latest on or before that day; without one the
+    growth is null.
+    """
+    dated = nav.withColumn("_last", F.max("date").over(Window.partitionBy(code)))
+    starts = {n: F.when(F.col("date") <= F.add_months("_last", -12 * n), F.struct("date", "nav")) for n in years}
+    ends = dated.groupBy(code).agg(F.max_by("nav", "date").alias("_end"), *[F.max(start).alias(f"_{n}") for n, start in starts.items()])
+    return ends.select(code, *[(F.pow(F.col("_end") / F.col(f"_{n}.nav"), F.lit(1 / n)) - 1).alias(f"cagr_{n}y") for n in years])
+
+
 def max_drawdown(nav: DataFrame, code: str = "amfi_code") -> DataFrame:
     """Smallest nav / running peak - 1 per fund, a fraction in (-1, 0]."""
     peak = F.max("nav").over(_w(code).rowsBetween(Window.unboundedPreceding, 0))

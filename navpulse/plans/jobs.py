@@ -10,12 +10,13 @@ stream stores) write under the session's shared checkpoint location
 from __future__ import annotations
 
 import datetime as dt
+import logging
 import uuid
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from navpulse.operators import charts, cleaning, measures, quality, reports, scorecard
+from navpulse.operators import charts, cleaning, holdings, measures, peers, quality, reports, scorecard
 from navpulse.operators import timeseries as ts
 from navpulse.operators.classifier import risk_grade_classifier as _classify
 from navpulse.operators.warehouse import DIM_DATE_SQL, DIM_FUND_SQL, Star
@@ -26,6 +27,7 @@ from navpulse.sources.tables import RAW_TABLES, read_table, read_tables, work_di
 from navpulse.streaming import stores
 
 LEAD_FUND = payloads.LEAD_FUND
+log = logging.getLogger(__name__)
 
 
 def _t(spark: SparkSession, raw_dir: str, name: str) -> DataFrame:
@@ -207,6 +209,41 @@ def risk_profile_summary(spark: SparkSession, raw_dir: str) -> DataFrame:
     return reports.risk_profile_summary(_star(spark, raw_dir))
 
 
+STANDARD_REPORTS = (
+    reports.top_funds_by_aum,
+    reports.monthly_avg_nav,
+    reports.sip_yoy_growth,
+    reports.transactions_by_state,
+    reports.low_expense_funds,
+    reports.top_funds_by_3y_return,
+    reports.transactions_by_gender,
+    reports.expense_by_category,
+    reports.kyc_by_city_tier,
+    reports.top_transaction_dates,
+)
+
+
+def run_reports(star: Star, out_dir: str, standard=STANDARD_REPORTS) -> DataFrame:
+    """Write each report to its own folder and list how it went: report, status, rows.
+
+    A report that fails is logged and listed as an error; the others still run.
+    """
+    outcome = []
+    for report in standard:
+        name = report.__name__
+        try:
+            outcome.append((name, "ok", _load.write_table(report(star), f"{out_dir}/{name}").count()))
+        except Exception:
+            log.exception("report %s failed", name)
+            outcome.append((name, "error", None))
+    return star.fund_master.sparkSession.createDataFrame(outcome, "report string, status string, rows long")
+
+
+def warehouse_report_run(spark: SparkSession, raw_dir: str) -> DataFrame:
+    """Run the ten standard reports over the stored warehouse, replacing those of the run before."""
+    return run_reports(_star(spark, raw_dir), work_dir(spark, "reports"))
+
+
 def house_aum_latest(spark: SparkSession, raw_dir: str) -> DataFrame:
     return reports.house_aum_latest(_t(spark, raw_dir, "aum_by_fund_house"))
 
@@ -301,9 +338,9 @@ def _risk_inputs(spark: SparkSession, raw_dir: str) -> tuple[DataFrame, DataFram
     return nav, indices, returns, bench
 
 
-def _scorecard_parts(spark: SparkSession, raw_dir: str):
+def _scorecard_parts(spark: SparkSession, raw_dir: str, best_first: bool = False):
     nav, indices, returns, bench = _risk_inputs(spark, raw_dir)
-    metrics = scorecard.fund_risk_metrics(nav, indices, dim_fund_of(_t(spark, raw_dir, "fund_master")), returns=returns, bench=bench)
+    metrics = scorecard.fund_risk_metrics(nav, indices, dim_fund_of(_t(spark, raw_dir, "fund_master")), best_first=best_first, returns=returns, bench=bench)
     return nav, indices, returns, bench, metrics
 
 
@@ -315,6 +352,45 @@ def fund_scorecard(spark: SparkSession, raw_dir: str) -> DataFrame:
     return scorecard.fund_scorecard(fund_risk_metrics(spark, raw_dir))
 
 
+def fund_scorecard_best_first(spark: SparkSession, raw_dir: str) -> DataFrame:
+    """Every fund's position on the scorecard, the best first."""
+    return scorecard.scorecard_best_first(_scorecard_parts(spark, raw_dir, best_first=True)[-1])
+
+
+def cagr_calendar(spark: SparkSession, raw_dir: str) -> DataFrame:
+    """Annual growth of each fund over the 1, 3 and 5 calendar years up to its last price."""
+    return ts.cagr_calendar(_deduped(spark, raw_dir))
+
+
+def alpha_beta_pairwise(spark: SparkSession, raw_dir: str) -> DataFrame:
+    """Alpha and beta over the dates each fund shares with the benchmark, young funds included."""
+    _, _, returns, bench = _risk_inputs(spark, raw_dir)
+    return ts.alpha_beta_pairwise(returns, bench)
+
+
+def stored_metric_check(spark: SparkSession, raw_dir: str) -> DataFrame:
+    """How far the stored performance metrics are from those the prices give."""
+    nav, _, returns, bench = _risk_inputs(spark, raw_dir)
+    stored = cleaning.clean_scheme_performance(_t(spark, raw_dir, "scheme_performance"))
+    return quality.stored_metric_check(stored, nav, returns, bench)
+
+
+def category_peer_returns(spark: SparkSession, raw_dir: str) -> DataFrame:
+    """Each fund's calendar-year returns beside those of its sub-category."""
+    return peers.category_peer_returns(_deduped(spark, raw_dir), _t(spark, raw_dir, "fund_master"))
+
+
+def category_rolling_returns(spark: SparkSession, raw_dir: str) -> DataFrame:
+    """AUM-weighted trailing one-year return per sub-category and day."""
+    nav = cleaning.clean_nav(_t(spark, raw_dir, "nav_history"))
+    return peers.category_rolling_returns(nav, _t(spark, raw_dir, "fund_master"), _t(spark, raw_dir, "fund_aum_history"))
+
+
+def investor_portfolio_value(spark: SparkSession, raw_dir: str) -> DataFrame:
+    """Present value and gain of every investor's fund holdings."""
+    return holdings.investor_portfolio_value(_cleaned_tx(spark, raw_dir), _deduped(spark, raw_dir))
+
+
 def top_funds_vs_benchmarks(spark: SparkSession, raw_dir: str) -> DataFrame:
     nav, indices, _, _, metrics = _scorecard_parts(spark, raw_dir)
     return scorecard.top_funds_vs_benchmarks(nav, indices, scorecard.fund_scorecard(metrics))
@@ -522,6 +598,14 @@ def write_cleaned_exports(spark: SparkSession, raw_dir: str) -> DataFrame:
     return files.write_cleaned_exports(spark, tables, work_dir(spark, "exports"), per_fund)
 
 
+def read_dataset(spark: SparkSession, raw_dir: str) -> DataFrame:
+    """Export the cleaned ledger as CSV and read it back as a typed table."""
+    ledger, path = _cleaned_tx(spark, raw_dir), work_dir(spark, "exports", "ledger")
+    files.write_csv(ledger, path)
+    types = {name: "double" if kind == "double" else "string" for name, kind in ledger.dtypes}
+    return cleaning.parse_date_columns(files.read_dataset(spark, path, ", ".join(f"{c} {t}" for c, t in types.items())))
+
+
 # ---------------------------------------------------------------- streams
 
 

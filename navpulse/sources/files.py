@@ -9,7 +9,11 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 # Cell texts that mean "missing" in landed CSV files.
-NULL_TOKENS: tuple[str, ...] = ("", "NA", "null")
+NULL_TOKENS: tuple[str, ...] = tuple(
+    ["", *"#N/A,#N/A N/A,#NA,-1.#IND,-1.#QNAN,-NaN,-nan,1.#IND,1.#QNAN,<NA>,N/A,NA,NULL,NaN,None,n/a,nan,null".split(",")]
+)
+# Quotes are doubled inside cells and white space is kept, so every text survives a round trip.
+CSV_OPTIONS = {"header": True, "escape": '"', "ignoreLeadingWhiteSpace": False, "ignoreTrailingWhiteSpace": False}
 
 
 def read_dataset(
@@ -21,11 +25,12 @@ def read_dataset(
     """Read a header CSV with every column as text, map null tokens to null, then cast.
 
     Columns are cast with ``try_cast`` against ``schema`` (a DDL string or StructType),
-    so a bad value becomes null instead of failing the read.
+    so a bad value becomes null instead of failing the read. Cells may hold line
+    breaks; each file is therefore read by one task.
     """
-    raw = spark.read.option("header", True).option("inferSchema", False).csv(path)
+    raw = spark.read.options(**CSV_OPTIONS, multiLine=True).csv(path)
     cleaned = raw.select(
-        *[F.when(F.trim(F.col(c)).isin(*null_tokens), F.lit(None)).otherwise(F.col(c)).alias(c) for c in raw.columns]
+        *[F.when(F.col(c).isin(*null_tokens), F.lit(None)).otherwise(F.col(c)).alias(c) for c in raw.columns]
     )
     if schema is None:
         return cleaned
@@ -92,7 +97,7 @@ def dataset_manifest(
 
 def write_csv(df: DataFrame, path: str, partition_by: Sequence[str] = ()) -> None:
     """Write header CSV, replacing all earlier output, partitions that ``df`` lacks included."""
-    writer = df.write.mode("overwrite").option("header", True)
+    writer = df.write.mode("overwrite").options(**CSV_OPTIONS)
     if partition_by:
         writer = writer.option("partitionOverwriteMode", "static").partitionBy(*partition_by)
     writer.csv(path)
@@ -116,7 +121,7 @@ def write_cleaned_exports(
         write_csv(per_fund.repartition("amfi_code"), path, ("amfi_code",))
         rows.append(("downloaded_nav", path))
     parts = [
-        spark.read.option("header", True).csv(path).agg(F.count("*").alias("rows")).select(
+        spark.read.options(**CSV_OPTIONS, multiLine=True).csv(path).agg(F.count("*").alias("rows")).select(
             F.lit(name).alias("export"), F.lit(path).alias("path"), "rows"
         )
         for name, path in rows

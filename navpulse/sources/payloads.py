@@ -7,7 +7,7 @@ truncated or null bodies never fail a job; they only change a fund's status.
 
 from __future__ import annotations
 
-import os
+import datetime as dt
 import uuid
 
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -93,14 +93,20 @@ def pending_schemes(fund_master: DataFrame, payloads: DataFrame, lead: str = LEA
     return missing.select("amfi_code", F.lit("missing").alias("reason")).unionByName(refresh)
 
 
-def landed_codes(spark: SparkSession, out_dir: str) -> DataFrame:
-    """Fund codes that already have a price folder under ``out_dir`` (empty if none)."""
+def _read_landed(spark: SparkSession, out_dir: str) -> DataFrame:
+    """One row per fund and run that saved it; ``run`` sorts by time."""
+    schema = "amfi_code string, rows int, run string"
     try:
-        files = spark.read.format("binaryFile").option("recursiveFileLookup", "true").load(out_dir).select("path")
+        return spark.read.schema(schema).parquet(f"{out_dir}/landed")
     except AnalysisException:
-        return spark.createDataFrame([], "amfi_code string")
-    code = F.regexp_extract("path", r"amfi_code=([^/]+)/", 1)
-    return files.select(code.alias("amfi_code")).filter(F.col("amfi_code") != "").distinct()
+        return spark.createDataFrame([], schema)
+
+
+def landed_prices(spark: SparkSession, out_dir: str) -> DataFrame:
+    """Prices as landed by each fund's latest run: amfi_code, date, nav."""
+    latest = _read_landed(spark, out_dir).groupBy("amfi_code").agg(F.max("run").alias("run"))
+    prices = spark.read.schema("date date, nav double, run string, amfi_code string").parquet(f"{out_dir}/prices")
+    return prices.join(latest, ["amfi_code", "run"], "left_semi").select("amfi_code", "date", "nav")
 
 
 def nav_payload_ingest(
@@ -110,35 +116,33 @@ def nav_payload_ingest(
     lead: str = LEAD_FUND,
     date_format: str = PAYLOAD_DATE_FORMAT,
 ) -> DataFrame:
-    """Land each fund's latest download under ``out_dir/amfi_code=<code>`` and report a status.
+    """Land each fund's latest download under ``out_dir`` and report a status per fund.
 
     saved (rows = list length), no_data or error come from the latest body; a fund
-    already landed by an earlier run is reported 'exists' and skipped, except the
-    lead fund, which is always re-landed. Per-fund folders are replaced with
-    dynamic partition overwrite, so one fund's rerun never touches the others, and
-    a bad body only affects its own fund. The status table is saved before the
-    write, so it describes this run.
+    saved by an earlier run, an empty list included, is reported 'exists' and
+    skipped, except the lead fund, which is always landed again. A bad body only
+    affects its own fund.
+
+    Each run writes ``prices/run=<run>/amfi_code=<code>`` and then lists what it saved
+    in ``landed``. Nothing is overwritten: ``landed_prices`` reads each fund's latest
+    listed run, so a run that stops half-way changes nothing, and a lead fund whose
+    refresh fails keeps its prices.
     """
+    run = f"{dt.datetime.now(dt.timezone.utc):%Y%m%dT%H%M%S%f}-{uuid.uuid4().hex[:8]}"
     latest = latest_fetches(payloads)
     status = payload_status(latest).select("amfi_code", "status", "rows")
-    already = landed_codes(spark, out_dir).filter(F.col("amfi_code") != lead).withColumn("_landed", F.lit(True))
+    already = _read_landed(spark, out_dir).filter(F.col("amfi_code") != lead).select("amfi_code", F.lit(True).alias("_landed")).distinct()
     report = status.join(already, "amfi_code", "left").select(
         "amfi_code",
         F.when(F.col("_landed"), F.lit("exists")).otherwise(F.col("status")).alias("status"),
         F.when(F.col("_landed"), F.lit(None)).otherwise(F.col("rows")).cast("int").alias("rows"),
     )
-    status_path = os.path.join(out_dir + "_status", uuid.uuid4().hex)
-    report.write.mode("overwrite").parquet(status_path)
-    report = spark.read.parquet(status_path)
-
-    to_land = report.filter(F.col("status") == "saved").select("amfi_code")
-    entries = parse_nav_payloads(latest.join(to_land, "amfi_code", "left_semi"), date_format)
-    (
-        entries.select("amfi_code", F.col("nav_date").alias("date"), "nav")
-        .repartition("amfi_code")
-        .write.mode("overwrite")
-        .option("partitionOverwriteMode", "dynamic")
-        .partitionBy("amfi_code")
-        .parquet(out_dir)
-    )
+    report.write.parquet(f"{out_dir}/reports/{run}")
+    report = spark.read.schema(report.schema).parquet(f"{out_dir}/reports/{run}")
+
+    saved = report.filter(F.col("status") == "saved")
+    entries = parse_nav_payloads(latest.join(saved, "amfi_code", "left_semi"), date_format)
+    prices = entries.select("amfi_code", F.col("nav_date").alias("date"), "nav").repartition("amfi_code")
+    prices.write.partitionBy("amfi_code").parquet(f"{out_dir}/prices/run={run}")
+    saved.select("amfi_code", "rows", F.lit(run).alias("run")).write.mode("append").parquet(f"{out_dir}/landed")
     return report

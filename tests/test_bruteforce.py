@@ -1,5 +1,6 @@
 """Queries without reference SQL, checked against plain-Python computations on the same rows."""
 
+import datetime as dt
 import json
 import math
 import os
@@ -182,11 +183,35 @@ def test_payload_jobs_against_python_json(spark, raw, tmp_path):
     assert set(first.values()) <= {"saved", "no_data", "error"}
     second = {r.amfi_code: (r.status, r.rows) for r in payloads.nav_payload_ingest(spark, payload_df, out_dir).collect()}
     for code, status in first.items():
-        written = status == "saved" and os.path.isdir(os.path.join(out_dir, f"amfi_code={code}"))
-        if code == "100001":
-            assert second[code][0] == status
-        elif written:
+        if status == "saved" and code != "100001":
             assert second[code] == ("exists", None)
+        else:
+            assert second[code][0] == status
+
+
+def test_download_resumes_and_refreshes_the_lead_fund(spark, tmp_path):
+    # Made-up download bodies.
+    def batch(*fetches):
+        rows = [(i, code, dt.datetime(2024, 1, day), body) for i, (code, day, body) in enumerate(fetches)]
+        return spark.createDataFrame(rows, "fetch_id long, amfi_code string, fetched_at timestamp, body string")
+
+    def landed():
+        return sorted((r.amfi_code, r.nav) for r in payloads.landed_prices(spark, out_dir).collect())
+
+    def run(*fetches):
+        return {r.amfi_code: (r.status, r.rows) for r in payloads.nav_payload_ingest(spark, batch(*fetches), out_dir).collect()}
+
+    out_dir = str(tmp_path / "resumed")
+    price = '{"data": [{"date": "02-01-2024", "nav": "%s"}]}'
+    assert run(("100001", 1, price % 10), ("2", 1, '{"data": []}'), ("3", 1, "{"), ("4", 1, price % 40)) == {
+        "100001": ("saved", 1), "2": ("saved", 0), "3": ("error", None), "4": ("saved", 1)
+    }
+    assert run(("100001", 2, "{"), ("2", 2, price % 20), ("3", 2, price % 30), ("4", 2, price % 41)) == {
+        "100001": ("error", None), "2": ("exists", None), "3": ("saved", 1), "4": ("exists", None)
+    }
+    assert landed() == [("100001", 10.0), ("3", 30.0), ("4", 40.0)]
+    assert run(("100001", 3, '{"data": []}')) == {"100001": ("saved", 0)}
+    assert landed() == [("3", 30.0), ("4", 40.0)]
 
 
 def test_profiles_against_python(spark, raw):
