@@ -1,9 +1,10 @@
 """Incrementally maintained stores fed by Structured Streaming.
 
 Each stream reads landed files with ``readStream``, keeps its progress in a
-checkpoint folder and writes with ``foreachBatch``. Writes are idempotent for a
-given batch (a per-fund or per-batch partition is replaced, never appended), so
-a batch replayed after a failure or restart neither loses nor doubles rows.
+checkpoint folder and writes with ``foreachBatch``. A batch writes only its own
+``batch_id`` partition, and a merge reads only those of earlier batches, so a
+batch replayed after a failure or restart neither loses nor doubles rows, and a
+crash while writing leaves all earlier data in place.
 """
 
 from __future__ import annotations
@@ -51,16 +52,30 @@ def _read_or_empty(spark: SparkSession, path: str, schema: str) -> DataFrame:
         return spark.createDataFrame([], schema)
 
 
-def _replace_partitions(df: DataFrame, path: str, column: str) -> None:
-    """Replace exactly the partitions of ``column`` present in ``df``; every task writes its own rows."""
+def _write_batch(df: DataFrame, path: str, batch_id: int) -> None:
+    """Write a batch's partition of a store, replacing it if the batch is replayed."""
     (
-        df.write.mode("overwrite")
+        df.withColumn("batch_id", F.lit(batch_id).cast("long"))
+        .write.mode("overwrite")
         .option("partitionOverwriteMode", "dynamic")
-        .partitionBy(column)
+        .partitionBy("batch_id")
         .parquet(path)
     )
 
 
+def _merged_store(spark: SparkSession, path: str, schema: str, before: int | None = None) -> DataFrame:
+    """A merged store's current rows, or those it had ``before`` a batch.
+
+    Each batch writes the funds it touched in full, so a fund's rows are those of
+    the latest batch that has it.
+    """
+    rows = _read_or_empty(spark, path, f"{schema}, batch_id bigint")
+    if before is not None:
+        rows = rows.where(F.col("batch_id") < before)
+    latest = rows.groupBy("amfi_code").agg(F.max("batch_id").alias("batch_id"))
+    return rows.join(latest, ["amfi_code", "batch_id"], "left_semi").drop("batch_id")
+
+
 def run_stream(
     stream: DataFrame,
     handler: Callable[[DataFrame, int], None],
@@ -88,9 +103,8 @@ def nav_batch_merger(store_dir: str) -> Callable[[DataFrame, int], None]:
     """foreachBatch handler keeping ``store_dir/deduped`` and ``store_dir/daily`` current.
 
     Valid rows of the batch are merged with the stored de-duplicated rows of the
-    funds they touch (smallest line wins), the merge is checkpointed to cut its
-    lineage from the store it replaces, and those funds' partitions of both the
-    de-duplicated and the calendar-filled store are rewritten.
+    funds they touch (smallest line wins), and those funds are written to the
+    batch's partition of both the de-duplicated and the calendar-filled store.
     """
     deduped_path = f"{store_dir}/deduped"
     daily_path = f"{store_dir}/daily"
@@ -99,12 +113,12 @@ def nav_batch_merger(store_dir: str) -> Callable[[DataFrame, int], None]:
         spark = batch.sparkSession
         valid = validate_nav(batch)
         funds = valid.select("amfi_code").distinct()
-        stored = _read_or_empty(spark, deduped_path, DEDUPED_SCHEMA).join(funds, "amfi_code", "left_semi")
+        stored = _merged_store(spark, deduped_path, DEDUPED_SCHEMA, batch_id).join(funds, "amfi_code", "left_semi")
         merged = dedupe_nav(stored.unionByName(valid)).checkpoint(eager=True)
         if merged.isEmpty():
             return
-        _replace_partitions(merged.repartition("amfi_code"), deduped_path, "amfi_code")
-        _replace_partitions(fill_calendar(merged).repartition("amfi_code"), daily_path, "amfi_code")
+        _write_batch(merged, deduped_path, batch_id)
+        _write_batch(fill_calendar(merged), daily_path, batch_id)
 
     return handle
 
@@ -124,7 +138,7 @@ def nav_stream_clean(
     """
     stream = read_stream(spark, source_dir, pattern, max_files_per_trigger)
     run_stream(stream, nav_batch_merger(store_dir), checkpoint)
-    return _read_or_empty(spark, f"{store_dir}/daily", DAILY_SCHEMA).select("amfi_code", "date", "nav")
+    return _merged_store(spark, f"{store_dir}/daily", DAILY_SCHEMA).select("amfi_code", "date", "nav")
 
 
 # ---------------------------------------------------------------- ledger store
@@ -139,10 +153,9 @@ def ledger_batch_writer(store_dir: str, quarantine_dir: str) -> Callable[[DataFr
 
     def handle(batch: DataFrame, batch_id: int) -> None:
         classified = classify_transactions(batch).checkpoint(eager=True)
-        tag = F.lit(batch_id).cast("long").alias("batch_id")
-        _replace_partitions(cleaned_from_classified(classified).select("*", tag), store_dir, "batch_id")
+        _write_batch(cleaned_from_classified(classified), store_dir, batch_id)
         raw_cols = [c for c in batch.columns]
-        _replace_partitions(quarantine_from_classified(classified, raw_cols).select("*", tag), quarantine_dir, "batch_id")
+        _write_batch(quarantine_from_classified(classified, raw_cols), quarantine_dir, batch_id)
 
     return handle
 
@@ -214,11 +227,11 @@ def payload_batch_merger(store_dir: str) -> Callable[[DataFrame, int], None]:
         spark = batch.sparkSession
         fresh = latest_payload_prices(parse_nav_payloads(batch))
         funds = fresh.select("amfi_code").distinct()
-        stored = _read_or_empty(spark, store_dir, PAYLOAD_STORE_SCHEMA).join(funds, "amfi_code", "left_semi")
+        stored = _merged_store(spark, store_dir, PAYLOAD_STORE_SCHEMA, batch_id).join(funds, "amfi_code", "left_semi")
         merged = latest_payload_prices(stored.unionByName(fresh, allowMissingColumns=False)).checkpoint(eager=True)
         if merged.isEmpty():
             return
-        _replace_partitions(merged, store_dir, "amfi_code")
+        _write_batch(merged, store_dir, batch_id)
 
     return handle
 
@@ -234,4 +247,4 @@ def nav_payload_stream_upsert(
     """Upsert downloaded price entries into a store keyed by (fund, date); latest fetch wins."""
     stream = read_stream(spark, source_dir, pattern, max_files_per_trigger)
     run_stream(stream, payload_batch_merger(store_dir), checkpoint)
-    return _read_or_empty(spark, store_dir, PAYLOAD_STORE_SCHEMA).select("amfi_code", "nav_date", "nav", "fetch_id")
+    return _merged_store(spark, store_dir, PAYLOAD_STORE_SCHEMA).select("amfi_code", "nav_date", "nav", "fetch_id")

@@ -45,6 +45,25 @@ def test_nav_stream_matches_batch_after_restart(spark, data_root, tmp_path, scal
     assert _sorted(again, "amfi_code", "date", "nav") == _sorted(batch, "amfi_code", "date", "nav")
 
 
+def test_nav_stream_resumes_with_new_files_and_replays_batches(spark, tmp_path):
+    def land(*rows):
+        spark.createDataFrame(rows, "amfi_code string, date string, nav string, line_no long").coalesce(1).write.mode("append").parquet(landing)
+
+    def prices(df):
+        return sorted((r.amfi_code, r.date.day, r.nav) for r in df.collect())
+
+    landing, store, cp = (str(tmp_path / name) for name in ("landing", "store", "cp"))
+    land(("1", "2024-01-01", "10", 5), ("2", "2024-01-01", "7", 6))
+    assert prices(stores.nav_stream_clean(spark, landing, "*.parquet", store, cp)) == [("1", 1, 10.0), ("2", 1, 7.0)]
+    late = [("1", "2024-01-03", "12", 7), ("1", "2024-01-01", "9", 2)]
+    land(*late)
+    want = [("1", 1, 9.0), ("1", 2, 9.0), ("1", 3, 12.0), ("2", 1, 7.0)]
+    assert prices(stores.nav_stream_clean(spark, landing, "*.parquet", store, cp)) == want
+    replayed = spark.createDataFrame(late, "amfi_code string, date string, nav string, line_no long")
+    stores.nav_batch_merger(store)(replayed, 1)
+    assert prices(stores.nav_stream_clean(spark, landing, "*.parquet", store, cp)) == want
+
+
 @pytest.mark.parametrize("scale", ["sf0.001", "odd"])
 def test_transaction_stream_is_exactly_once(spark, data_root, tmp_path, scale):
     raw = _raw(data_root, scale)
