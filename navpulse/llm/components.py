@@ -8,9 +8,14 @@ from pyspark.sql import functions as F
 from navpulse.llm.storage import Workspace
 
 
-def _nearest(links: DataFrame) -> DataFrame:
-    """Each node ``u`` with the smallest of itself and its neighbours, as ``least``."""
-    return links.groupBy("u").agg(F.least("u", F.min("v")).alias("least"))
+def _turned(links: DataFrame, *ends: tuple[str, str]) -> DataFrame:
+    """For each row, one link ``u``, ``v`` per pair of columns."""
+    return links.select(F.inline(F.array(*[F.struct(F.col(u).alias("u"), F.col(v).alias("v")) for u, v in ends])))
+
+
+def _hang(links: DataFrame) -> DataFrame:
+    """Each link with the smallest of ``u`` and all its neighbours, as ``least``."""
+    return links.join(links.groupBy("u").agg(F.least("u", F.min("v")).alias("least")), "u")
 
 
 def connected_components(links: DataFrame, space: Workspace, name: str = "components") -> DataFrame:
@@ -34,13 +39,8 @@ def connected_components(links: DataFrame, space: Workspace, name: str = "compon
                 edges.select(F.col("v").alias("node"), F.col("v").alias("component")).distinct()
             )
         before = (n, total)
-        both = edges.union(edges.select(F.col("v").alias("u"), F.col("u").alias("v")))
-        least = space.keep(_nearest(both), f"{name}-{step}-up")
-        hung = both.join(least, "u").where("v > u").select(F.col("v").alias("u"), F.col("least").alias("v"))
-        hung = space.keep(hung.distinct(), f"{name}-{step}-large")
-        least = space.keep(_nearest(hung), f"{name}-{step}-down")
-        joined = hung.join(least, "u")
-        small = joined.select(F.col("v").alias("u"), F.col("least").alias("v")).union(joined.select("u", F.col("least").alias("v")))
-        after = space.keep(small.where("u <> v").distinct(), f"{name}-{step + 1}")
-        space.drop(f"{name}-{step}", f"{name}-{step}-up", f"{name}-{step}-large", f"{name}-{step}-down")
+        hung = _hang(_turned(edges, ("u", "v"), ("v", "u"))).where("v > u").select(F.col("v").alias("u"), F.col("least").alias("v")).distinct()
+        small = _turned(_hang(hung), ("v", "least"), ("u", "least")).where("u <> v").distinct()
+        after = space.keep(small, f"{name}-{step + 1}")
+        space.drop(f"{name}-{step}")
         edges, step = after, step + 1

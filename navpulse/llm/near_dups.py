@@ -145,14 +145,12 @@ def _links(texts: DataFrame, sets: DataFrame, percent: int, neighbours: int, spa
     left = shingles.select(F.col("id").alias("a"), F.col("shingles").alias("of_a"))
     right = shingles.select(F.col("id").alias("b"), F.col("shingles").alias("of_b"))
     shared = F.size(F.array_intersect("of_a", "of_b"))
-    links = (
+    return (
         pairs.join(left, "a").join(right, "b")
         .select("a", "b", shared.alias("shared"), (F.size("of_a") + F.size("of_b")).alias("sizes"))
         .where(F.col("shared") * 100 >= (F.col("sizes") - F.col("shared")) * percent)
+        .select("a", "b")
     )
-    links = space.keep(links.select("a", "b"), f"{name}-links")
-    space.drop(f"{name}-pairs", f"{name}-shingles")
-    return links
 
 
 def near_duplicates(docs: DataFrame, percent: int = 80, id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
@@ -180,12 +178,12 @@ def near_duplicates(docs: DataFrame, percent: int = 80, id_col: str = "doc_id",
     )
     near = _links(texts, sets.withColumn("group", F.col("id")), percent, NEAR_NEIGHBOURS, space, "near")
     groups = connected_components(near, space, "near-groups")
+    space.drop("near-pairs", "near-shingles")
     grouped = sets.join(groups, sets.id == groups.node, "left").withColumn("group", F.coalesce("component", "id"))
     far = _links(texts, grouped, percent, FAR_NEIGHBOURS, space, "far")
     groups = connected_components(groups.toDF("a", "b").union(far), space, "groups")
-    found = space.keep(
-        sets.join(groups, sets.id == groups.node, "left").select(*same, F.coalesce("component", "id").alias("component_id")), "found"
-    )
+    space.drop("far-pairs", "far-shingles")
+    found = sets.join(groups, sets.id == groups.node, "left").select(*same, F.coalesce("component", "id").alias("component_id"))
     return (
         sketches.select("id", *same).join(found, same, "left")
         .select(
