@@ -1,20 +1,21 @@
-"""Near-duplicate documents by an LSH forest over MinHash signatures.
-
-Every distinct shingle set gets a signature. The forest holds the signatures in
-several sorted orders, each reading the signature's positions in another
-sequence. In an order, the sets that share the longest prefix with a set stand
-next to it, so its neighbours are its candidates: a sparse region offers all
-sets that share a short prefix, a crowded one only those that agree to a greater
-depth. Candidates are confirmed on their full shingle sets.
-
-The forest is read twice. The first time a set meets only its nearest neighbours,
-which is enough to join most of every group. The second time it looks much
-further, past the sets of its own group, for groups that are still apart.
+"""Near-duplicate documents by MinHash signatures, confirmed on full shingle sets.
+
+Every distinct shingle set gets a signature, of which several short selections
+of positions are read. Sets that are equal in a selection form a run, and sets
+alike enough to be linked share at least one run but for a chance of less than
+one in a million. All sets of a run are compared, however many there are; a long run
+is dealt out in blocks, so that no task has to hold it.
+
+The runs are read twice. The first time a set is tied only to its most similar
+set and to the most central one of its run, which joins most of every group,
+also where an original is all that its copies have in common. The second time
+all pairs that still lie in different groups are candidates.
 """
 
 from __future__ import annotations
 
 from collections.abc import Iterator
+from itertools import chain
 
 import numpy as np
 import pyarrow as pa
@@ -27,18 +28,20 @@ from navpulse.llm.storage import Workspace
 
 SHINGLE_WORDS = 5
 HASHES = 128
-ORDERS = 32
-DEPTH = 12
-MIN_PREFIX = 3
-NEAR_NEIGHBOURS = 2
-FAR_NEIGHBOURS = 16
+SELECTIONS = 32
+MAX_WIDTH = 3
+BLOCK_SETS = 256
 
 _SEEDS = np.random.default_rng(20240229)
 _MULTIPLIERS = _SEEDS.integers(1, 1 << 32, size=HASHES, dtype=np.uint64).astype(np.uint32) | np.uint32(1)
-_ORDERS = np.stack([_SEEDS.permutation(HASHES)[:DEPTH] for _ in range(ORDERS)])
-# Rows also carry four bits of every signature position, from which neighbours' similarity is estimated.
+_SELECTIONS = np.stack([_SEEDS.permutation(HASHES)[:MAX_WIDTH] for _ in range(SELECTIONS)])
+# Four bits of every signature position, from which the similarity of two sets is estimated.
 _SAMPLE_BYTES = HASHES // 2
-_KEY_BYTES = 1 + 2 * DEPTH
+
+
+def selection_width(ratio: float) -> int:
+    """Positions per selection, as many as still bring sets of similarity ``ratio`` together."""
+    return max((width for width in range(1, MAX_WIDTH + 1) if (1 - ratio**width) ** SELECTIONS < 1e-6), default=1)
 
 
 def _binary(rows: np.ndarray) -> pa.Array:
@@ -48,79 +51,105 @@ def _binary(rows: np.ndarray) -> pa.Array:
     return pa.Array.from_buffers(pa.binary(), len(rows), [None, pa.py_buffer(offsets), pa.py_buffer(rows)])
 
 
-def _sketch(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    for batch in batches:
-        sizes, prints, labels = [], [], []
-        for values in shingle_sets(batch.column(1).to_pylist(), SHINGLE_WORDS):
-            sizes.append(len(values))
-            prints.append((values.sum(dtype=np.uint64), mix64(values).sum(dtype=np.uint64)))
-            labels.append(signature(values, _MULTIPLIERS))
-        if sizes:
-            short = ((np.stack(labels) * np.uint32(0x85EBCA6B)) >> np.uint32(16)).astype(">u2")
-            prints = np.array(prints, dtype=np.uint64).astype(np.int64)
-            yield pa.RecordBatch.from_arrays(
-                [batch.column(0), pa.array(sizes, pa.int64()), pa.array(prints[:, 0]), pa.array(prints[:, 1]), _binary(short.view(np.uint8))],
-                ["id", "n", "print_1", "print_2", "signature"],
-            )
-
-
-def _orders(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """One row per set and order; the key sorts by order, then by the reordered signature's first labels."""
-    for batch in batches:
-        if not batch.num_rows:
-            continue
-        labels = np.frombuffer(b"".join(batch.column(2).to_pylist()), dtype=">u2").reshape(-1, HASHES)
-        bits = (labels & 15).astype(np.uint8)
-        sample = _binary(bits[:, ::2] << 4 | bits[:, 1::2])
-        for order, positions in enumerate(_ORDERS):
-            key = np.empty((len(labels), _KEY_BYTES), dtype=np.uint8)
-            key[:, 0] = order
-            key[:, 1:] = np.ascontiguousarray(labels[:, positions]).view(np.uint8)
-            columns = [_binary(key), batch.column(0), batch.column(1), batch.column(3), sample]
-            yield pa.RecordBatch.from_arrays(columns, ["key", "id", "n", "group", "sample"])
-
-
-def neighbour_pairs(
-    key: np.ndarray, size: np.ndarray, group: np.ndarray, sample: np.ndarray, ratio: float, neighbours: int
-) -> tuple[np.ndarray, np.ndarray]:
-    """Positions of candidate pairs in a sorted run of forest rows.
+def _runs(labels: np.ndarray, width: int) -> pa.Array:
+    """For each signature, the codes of the runs it belongs to, one per selection."""
+    codes = np.empty((len(labels), SELECTIONS), dtype=np.uint64)
+    for i, positions in enumerate(_SELECTIONS):
+        code = np.full(len(labels), i + 1, dtype=np.uint64)
+        for position in positions[:width]:
+            code = mix64((code << np.uint64(16)) + labels[:, position])
+        codes[:, i] = code
+    offsets = np.arange(len(labels) + 1, dtype=np.int32) * SELECTIONS
+    return pa.ListArray.from_arrays(pa.array(offsets), pa.array(codes.view(np.int64).ravel()))
+
 
-    A row's candidates are those of the next rows that share its first labels and
-    belong to another group, if sizes allow the ratio and the signatures agree as
-    often as they do, but for three standard deviations, in sets just alike enough.
+def _sketch(width: int):
+    def sketch(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            sizes, prints, labels = [], [], []
+            for values in shingle_sets(batch.column(1).to_pylist(), SHINGLE_WORDS):
+                sizes.append(len(values))
+                prints.append((values.sum(dtype=np.uint64), mix64(values).sum(dtype=np.uint64)))
+                labels.append(signature(values, _MULTIPLIERS))
+            if sizes:
+                short = (np.stack(labels) * np.uint32(0x85EBCA6B)) >> np.uint32(16)
+                bits = (short & 15).astype(np.uint8)
+                prints = np.array(prints, dtype=np.uint64).astype(np.int64)
+                yield pa.RecordBatch.from_arrays(
+                    [batch.column(0), pa.array(sizes, pa.int64()), pa.array(prints[:, 0]), pa.array(prints[:, 1]),
+                     _runs(short.astype(np.uint64), width), _binary(bits[:, ::2] << 4 | bits[:, 1::2])],
+                    ["id", "n", "print_1", "print_2", "runs", "sample"],
+                )
+
+    return sketch
+
+
+def alike_pairs(
+    cell: np.ndarray, side: np.ndarray, size: np.ndarray, group: np.ndarray, sample: np.ndarray, percent: int, every: bool
+) -> tuple[np.ndarray, np.ndarray]:
+    """Positions of candidate pairs among rows sorted by ``cell``.
+
+    All rows of a cell that belong to different groups are compared, or only those
+    of different sides if the cell has two (0 and 1; -1 is a cell without sides).
+    A pair is a candidate if sizes allow the similarity and the signatures agree
+    as often as they do, but for three standard deviations, in sets just alike
+    enough. Without ``every``, a row keeps two of its candidates: the most similar
+    one, and the one that agrees most with the whole cell.
     """
+    ratio = percent / 100
     enough = HASHES * ratio - 3 * (HASHES * ratio * (1 - ratio)) ** 0.5
-    left, right = [], []
-    at = np.arange(len(key))
-    for step in range(1, neighbours + 1):
-        at = at[at + step < len(key)]
-        # Sorted rows share ever shorter prefixes with later ones, so a row is done at its first miss.
-        at = at[(key[at, : 1 + 2 * MIN_PREFIX] == key[at + step, : 1 + 2 * MIN_PREFIX]).all(axis=1)]
+    left, right, alike = [], [], []
+    central = np.zeros(len(cell), dtype=np.int64)
+    at, step = np.arange(len(cell)), 1
+    while len(at := at[: np.searchsorted(at, len(cell) - step)]) and len(at := at[cell[at] == cell[at + step]]):
         small, large = np.minimum(size[at], size[at + step]), np.maximum(size[at], size[at + step])
-        found = at[(group[at] != group[at + step]) & (small >= ratio * large)]
+        meet = (side[at] < 0) | (side[at] != side[at + step])
+        found = at[meet & (group[at] != group[at + step]) & (small * 100 >= large * percent)]
         differ = sample[found] ^ sample[found + step]
-        found = found[((differ & 15) == 0).sum(axis=1) + ((differ >> 4) == 0).sum(axis=1) >= enough]
-        left.append(found)
-        right.append(found + step)
-    return np.concatenate(left), np.concatenate(right)
-
-
-def _scan(ratio: float, neighbours: int):
-    def rows(column: pa.Array, width: int) -> np.ndarray:
-        return np.frombuffer(b"".join(column.to_pylist()), dtype=np.uint8).reshape(-1, width)
-
-    def scan(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        numbers = np.zeros(0, np.int64)
-        held = [np.zeros((0, _KEY_BYTES), np.uint8), numbers, numbers, numbers, np.zeros((0, _SAMPLE_BYTES), np.uint8)]
-        for batch in batches:
-            more = [rows(batch.column(0), _KEY_BYTES), *(batch.column(i).to_numpy() for i in (1, 2, 3)), rows(batch.column(4), _SAMPLE_BYTES)]
-            held = [np.concatenate((old[-neighbours:], new)) for old, new in zip(held, more, strict=True)]
-            key, ids, size, group, sample = held
-            left, right = neighbour_pairs(key, size, group, sample, ratio, neighbours)
+        agree = np.count_nonzero((differ & 15) == 0, axis=1) + np.count_nonzero(differ < 16, axis=1)
+        central[found] += agree
+        central[found + step] += agree
+        close = agree >= enough
+        left.append(found[close])
+        right.append(found[close] + step)
+        alike.append(agree[close])
+        step += 1
+    if not left:
+        return at[:0], at[:0]
+    left, right, alike = np.concatenate(left), np.concatenate(right), np.concatenate(alike)
+    if every:
+        return left, right
+    row, other = np.concatenate((left, right)), np.concatenate((right, left))
+    chosen = []
+    for rank in (np.concatenate((alike, alike)), central[other]):
+        order = np.lexsort((other, -rank, row))
+        chosen.append(order[np.flatnonzero(np.diff(row[order], prepend=-1))])
+    chosen = np.concatenate(chosen)
+    return row[chosen], other[chosen]
+
+
+def _compare(percent: int, every: bool):
+    def compare(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        held = None
+        for batch in chain(batches, [None]):
+            if batch is not None:
+                sample = np.frombuffer(b"".join(batch.column(6).to_pylist()), dtype=np.uint8).reshape(-1, _SAMPLE_BYTES)
+                rows = [*(batch.column(i).to_numpy() for i in range(6)), sample]
+                held = rows if held is None else [np.concatenate(both) for both in zip(held, rows, strict=True)]
+            if held is None or not len(held[0]):
+                continue
+            # A cell is named by its run and blocks; the last one may go on in the next batch.
+            edges = np.flatnonzero((held[0][1:] != held[0][:-1]) | (held[1][1:] != held[1][:-1])) + 1
+            whole = len(held[0]) if batch is None else edges[-1] if len(edges) else 0
+            cell = np.zeros(whole, dtype=np.int64)
+            cell[edges[edges < whole]] = 1
+            _, _, side, ids, size, group, sample = (column[:whole] for column in held)
+            held = [column[whole:] for column in held]
+            left, right = alike_pairs(np.cumsum(cell), side, size, group, sample, percent, every)
             pairs = np.unique(np.stack([np.minimum(ids[left], ids[right]), np.maximum(ids[left], ids[right])], axis=1), axis=0)
             yield pa.RecordBatch.from_arrays([pa.array(pairs[:, 0]), pa.array(pairs[:, 1])], ["a", "b"])
 
-    return scan
+    return compare
 
 
 def _shingle_lists(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -133,11 +162,22 @@ def _shingle_lists(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch
             yield pa.RecordBatch.from_arrays([ids[at : at + 256], lists], ["id", "shingles"])
 
 
-def _links(texts: DataFrame, sets: DataFrame, percent: int, neighbours: int, space: Workspace, name: str) -> DataFrame:
-    """Links between sets of different groups: candidates from the forest, confirmed on full shingle sets."""
-    keys = sets.select("id", "n", "signature", "group").mapInArrow(_orders, "key binary, id long, n long, group long, sample binary")
-    forest = keys.repartitionByRange("key", "id").sortWithinPartitions("key", "id")
-    pairs = space.keep(forest.mapInArrow(_scan(percent / 100, neighbours), "a long, b long").distinct(), f"{name}-pairs")
+def _cells(sets: DataFrame, space: Workspace, name: str) -> DataFrame:
+    """The sets of every run that holds several groups, with long runs dealt out as pairs of blocks."""
+    sizes = sets.select("group", F.explode("runs").alias("run")).groupBy("run").agg(F.count("*").alias("n"), F.min("group").alias("low"), F.max("group").alias("high"))
+    mixed = space.keep(sizes.where("low < high").select("run", F.ceil(F.col("n") / BLOCK_SETS).alias("blocks")), f"{name}-runs")
+    rows = sets.select("id", "n", "group", "sample", F.explode("runs").alias("run")).join(mixed, "run")
+    rows = rows.withColumn("block", F.pmod(F.xxhash64("id"), "blocks"))
+    rows = rows.withColumn("other", F.explode(F.sequence(F.lit(0).cast("long"), F.col("blocks") - 1)))
+    cell = F.least("block", "other") * F.col("blocks") + F.greatest("block", "other")
+    side = F.when(F.col("block") == F.col("other"), -1).otherwise((F.col("block") > F.col("other")).cast("int"))
+    return rows.select("run", cell.alias("cell"), side.cast("long").alias("side"), "id", "n", "group", "sample")
+
+
+def _links(texts: DataFrame, sets: DataFrame, percent: int, every: bool, space: Workspace, name: str) -> DataFrame:
+    """Links between sets of different groups: candidates from the runs, confirmed on full shingle sets."""
+    cells = _cells(sets, space, name).repartition("run", "cell").sortWithinPartitions("run", "cell")
+    pairs = space.keep(cells.mapInArrow(_compare(percent, every), "a long, b long").distinct(), f"{name}-pairs")
 
     wanted = pairs.select(F.col("a").alias("id")).distinct().union(pairs.select(F.col("b").alias("id")).distinct())
     shingles = texts.join(wanted, "id", "left_semi").mapInArrow(_shingle_lists, "id long, shingles array<long>")
@@ -168,21 +208,19 @@ def near_duplicates(docs: DataFrame, percent: int = 80, id_col: str = "doc_id",
     space = Workspace(spark, "near-duplicates")
     texts = docs.select(F.col(id_col).cast("long").alias("id"), F.col(text_col).cast("string").alias("text"))
     sketches = space.keep(
-        texts.mapInArrow(_sketch, "id long, n long, print_1 long, print_2 long, signature binary"), "sketches"
+        texts.mapInArrow(_sketch(selection_width(percent / 100)), "id long, n long, print_1 long, print_2 long, runs array<long>, sample binary"), "sketches"
     )
     # Copies have equal sets: only the smallest id of each set takes part from here on.
     same = ["n", "print_1", "print_2"]
-    sets = space.keep(
-        sketches.where("n > 0 and id is not null").groupBy(*same).agg(F.min("id").alias("id"), F.min_by("signature", "id").alias("signature")),
-        "sets",
-    )
-    near = _links(texts, sets.withColumn("group", F.col("id")), percent, NEAR_NEIGHBOURS, space, "near")
+    first = F.min_by(F.struct("id", "runs", "sample"), "id").alias("first")
+    sets = space.keep(sketches.where("n > 0 and id is not null").groupBy(*same).agg(first).select(*same, "first.*"), "sets")
+    near = _links(texts, sets.withColumn("group", F.col("id")), percent, False, space, "near")
     groups = connected_components(near, space, "near-groups")
-    space.drop("near-pairs", "near-shingles")
+    space.drop("near-runs", "near-pairs", "near-shingles")
     grouped = sets.join(groups, sets.id == groups.node, "left").withColumn("group", F.coalesce("component", "id"))
-    far = _links(texts, grouped, percent, FAR_NEIGHBOURS, space, "far")
+    far = _links(texts, grouped, percent, True, space, "far")
     groups = connected_components(groups.toDF("a", "b").union(far), space, "groups")
-    space.drop("far-pairs", "far-shingles")
+    space.drop("far-runs", "far-pairs", "far-shingles")
     found = sets.join(groups, sets.id == groups.node, "left").select(*same, F.coalesce("component", "id").alias("component_id"))
     return (
         sketches.select("id", *same).join(found, same, "left")

@@ -59,6 +59,22 @@ def test_near_duplicates(spark, texts):
     assert len(got) == len(texts)
 
 
+def test_copies_that_only_share_their_original(spark):
+    """One made-up original and 1000 copies, edited in places so different that no two copies need be linked."""
+    rng = random.Random(11)
+    original = [f"w{i}" for i in range(250)]
+    copies = [list(original) for _ in range(1000)]
+    for i, copy in enumerate(copies):
+        for k, at in enumerate(rng.sample(range(5, 245), 3)):
+            copy[at] = f"new{i}x{k}"
+    texts = [" ".join(words) for words in [*copies[:500], original, *copies[500:]]]
+    sets = [{tuple(words[i : i + 5]) for i in range(246)} for words in map(str.split, texts)]
+    linked = {i for i, words in enumerate(sets) if 100 * len(words & sets[500]) >= 85 * len(words | sets[500])}
+    assert len(linked) == len(texts)
+    got = near_dups.near_duplicates(frame(spark, texts), 85).collect()
+    assert {r.component_id for r in got} == {0} and sum(r.kept for r in got) == 1
+
+
 def test_remove_repeats(spark, texts):
     length = 40
     data = [(text or "").encode() for text in texts]
