@@ -9,7 +9,7 @@ consistently.
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from navpulse.llm.columns import BLANK_RUN, with_values
@@ -60,7 +60,8 @@ def find_leaks(docs: DataFrame, benchmark: DataFrame, min_percent: int = 50, id_
     document and its placeholders are filled consistently: equal values in the
     item have equal values in the document. Returns the id columns,
     ``matched_percent`` and ``altered`` (true if any value differs from the
-    item's). Items shorter than a run are looked up as a whole. Null and
+    item's). One consistent occurrence is enough, wherever else parts of the item
+    stand in the document. Items shorter than a run are looked up as a whole. Null and
     empty texts match nothing; rows that share an id count as one document,
     rows without an id are not reported, and repeated items are reported once. Other columns are ignored.
     """
@@ -75,24 +76,37 @@ def find_leaks(docs: DataFrame, benchmark: DataFrame, min_percent: int = 50, id_
     for size in sizes:
         part = _windows(items.where(F.col("size") == size).select("id", "text"), [size])
         runs = part if runs is None else runs.union(part)
-    runs = space.keep(runs.select(F.col("id").alias("item"), F.col("at").alias("item_at"), "code"), "item-runs")
-    totals = runs.groupBy("item").agg(F.count_distinct("item_at").alias("runs"))
+    runs = space.keep(runs.select(F.col("id").alias("item"), F.col("at").alias("item_at"), "code").distinct(), "item-runs")
+    totals = runs.groupBy("item").agg(F.count_distinct("item_at").alias("runs"), (F.max("item_at") + WINDOW_WORDS).alias("reach"))
 
-    # A document that repeats a run counts once, at its first place.
-    hits = _windows(texts, sizes).join(runs, "code").groupBy("id", "item", "item_at").agg(F.min("at").alias("at"))
+    hits = space.keep(_windows(texts, sizes).join(runs, "code").select("id", "item", "item_at", "at").distinct(), "hits")
     enough = F.col("found") * 100 >= F.col("runs") * min_percent
+    likely = hits.groupBy("id", "item").agg(F.count_distinct("item_at").alias("found")).join(totals, "item").where(enough).drop("found")
+    # An item may stand in a document several times, and its runs may recur within it. Places are therefore read together
+    # in several ways: those of one exact alignment, those of neighbouring alignments (for copies with words put in or left
+    # out; the two grids overlap by half), and the first place of each run.
+    shift = F.col("at") - F.col("item_at")
+    placed = hits.join(likely, ["id", "item"]).withColumn("shift", shift)
+    placed = placed.withColumn("weight", F.count("*").over(Window.partitionBy("id", "item", "shift")))
+    whole = lambda value: F.floor(value).cast("long")
+    ways = [(0, F.col("shift").cast("long"), "weight"), (1, whole(F.col("shift") / F.col("reach")), "weight"),
+            (2, whole(F.col("shift") / F.col("reach") + 0.5), "weight"), (3, F.lit(0).cast("long"), F.lit(0).cast("long"))]
+    ways = F.inline(F.array(*[F.struct(F.lit(way).alias("way"), part.alias("part"), (F.col(rank) if isinstance(rank, str) else rank).alias("rank")) for way, part, rank in ways]))
+    best = placed.select("id", "item", "runs", "item_at", "at", ways).groupBy("id", "item", "runs", "way", "part", "item_at").agg(F.max_by("at", F.struct("rank", -F.col("at"))).alias("at"))
     places = F.sort_array(F.collect_list(F.struct("item_at", "at"))).alias("places")
-    pairs = hits.groupBy("id", "item").agg(F.count("*").alias("found"), places).join(totals, "item").where(enough)
+    readings = best.groupBy("id", "item", "runs", "way", "part").agg(F.count("*").alias("found"), places).where(enough)
+    pairs = readings.groupBy("id", "item", "runs").agg(F.collect_set(F.struct("found", "places")).alias("readings"))
     pairs = space.keep(pairs, "pairs")
 
     in_doc = texts.join(pairs.select("id").distinct(), "id", "left_semi").select(F.col("id"), _tokens(_values(F.col("text"))).alias("doc_words"))
     in_item = items.select(F.col("id").alias("item"), _tokens(_values(F.col("text"))).alias("item_words"), _tokens(_template(_values(F.col("text")))).alias("kinds"), "size")
     both = with_values(pairs.join(in_item, "item").join(in_doc, "id"), words=F.struct("doc_words", "item_words", "kinds"))
-    slots = F.expr(
-        "array_distinct(flatten(transform(places, p -> transform(filter(sequence(0, size - 1), k -> get(words.kinds, p.item_at + k) IN ('#', '@', '%')),"
-        " k -> struct(get(words.item_words, p.item_at + k) AS own, get(words.doc_words, p.at + k) AS other)))))"
+    tried = F.expr(
+        "transform(readings, r -> struct(r.found AS found, array_distinct(flatten(transform(r.places, p -> transform(filter(sequence(0, size - 1),"
+        " k -> get(words.kinds, p.item_at + k) IN ('#', '@', '%')),"
+        " k -> struct(ltrim('@', get(words.item_words, p.item_at + k)) AS own, ltrim('@', get(words.doc_words, p.at + k)) AS other))))) AS slots))"
     )
-    judged = with_values(both, slots=slots)
+    judged = both.select("id", "item", "runs", F.inline(tried))
     consistent = F.size("slots") == F.size(F.array_distinct(F.col("slots.own")))
     altered = F.exists("slots", lambda slot: ~slot["own"].eqNullSafe(slot["other"]))
     found = judged.where(consistent).groupBy("id", "item").agg(F.max(F.floor(F.col("found") * 100 / F.col("runs"))).alias("matched_percent"), F.min(altered).alias("altered"))

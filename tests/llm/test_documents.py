@@ -171,6 +171,19 @@ def test_leaks(spark):
     assert got == {(0, 1): False, (1, 1): True, (6, 2): False}
 
 
+def test_leaks_among_similar_sentences(spark):
+    """Made-up items that repeat their own template, hold a series, or follow a sentence like them."""
+    repeating = "Anna has 3 red apples and 4 green pears. Ben has 5 red apples and 6 green pears. How many apples do they have together?"
+    series = "Find the next number in the series 2 3 5 7 11 13 17 19 23 29 31 and explain the rule."
+    train = "A train leaves at 9 and travels 60 miles in 2 hours. How far does it travel in 5 hours at that speed?"
+    before = "Another train leaves at 7 and travels 45 miles in 3 hours. "
+    longer = train.replace("How far does", "How far then does")
+    docs = frame(spark, [repeating, series, before + train, before + longer, repeating.replace("3 red", "8 red") + " " + repeating])
+    bench = spark.createDataFrame([(1, repeating), (2, series), (3, train)], "item_id long, text string")
+    got = {(r.doc_id, r.item_id): r.altered for r in templates.find_leaks(docs, bench).collect()}
+    assert got == {(0, 1): False, (1, 2): False, (2, 3): False, (3, 3): False, (4, 1): False}
+
+
 def test_language_on_held_out_text(spark):
     rng = random.Random(3)
     parts = {"one": ["the", "ing", "wh", "er"], "two": ["sch", "ung", "ein", "ü"], "three": ["eau", "é", "qu", "ou"]}
