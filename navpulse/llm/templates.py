@@ -72,9 +72,11 @@ def find_leaks(docs: DataFrame, benchmark: DataFrame, min_percent: int = 50, id_
     length = F.least(F.size(_tokens(_template(_values(F.col("text"))))), F.lit(WINDOW_WORDS))
     items = space.keep(items.select("id", "text", length.alias("size")).where("size > 0"), "items")
     sizes = sorted(row.size_ for row in items.select(F.col("size").alias("size_")).distinct().collect()) or [WINDOW_WORDS]
+    # After a colon an item's first word is read as a name; both readings are looked up, whatever stands before the item in a document.
+    readings = F.explode(F.array("text", F.concat(F.lit(": "), F.regexp_replace("text", f"^{BLANK_RUN}", "")))).alias("text")
     runs = None
     for size in sizes:
-        part = _windows(items.where(F.col("size") == size).select("id", "text"), [size])
+        part = _windows(items.where(F.col("size") == size).select("id", readings), [size])
         runs = part if runs is None else runs.union(part)
     runs = space.keep(runs.select(F.col("id").alias("item"), F.col("at").alias("item_at"), "code").distinct(), "item-runs")
     totals = runs.groupBy("item").agg(F.count_distinct("item_at").alias("runs"), (F.max("item_at") + WINDOW_WORDS).alias("reach"))
@@ -101,9 +103,10 @@ def find_leaks(docs: DataFrame, benchmark: DataFrame, min_percent: int = 50, id_
     in_doc = texts.join(pairs.select("id").distinct(), "id", "left_semi").select(F.col("id"), _tokens(_values(F.col("text"))).alias("doc_words"))
     in_item = items.select(F.col("id").alias("item"), _tokens(_values(F.col("text"))).alias("item_words"), _tokens(_template(_values(F.col("text")))).alias("kinds"), "size")
     both = with_values(pairs.join(in_item, "item").join(in_doc, "id"), words=F.struct("doc_words", "item_words", "kinds"))
+    # The first word is compared where the document has it as a name.
     tried = F.expr(
         "transform(readings, r -> struct(r.found AS found, array_distinct(flatten(transform(r.places, p -> transform(filter(sequence(0, size - 1),"
-        " k -> get(words.kinds, p.item_at + k) IN ('#', '@', '%')),"
+        " k -> get(words.kinds, p.item_at + k) IN ('#', '@', '%') OR (p.item_at + k = 0 AND startswith(get(words.doc_words, p.at), '@'))),"
         " k -> struct(ltrim('@', get(words.item_words, p.item_at + k)) AS own, ltrim('@', get(words.doc_words, p.at + k)) AS other))))) AS slots))"
     )
     judged = both.select("id", "item", "runs", F.inline(tried))

@@ -184,6 +184,14 @@ def test_leaks_among_similar_sentences(spark):
     assert got == {(0, 1): False, (1, 2): False, (2, 3): False, (3, 3): False, (4, 1): False}
 
 
+def test_short_leaks_after_any_text(spark):
+    item = "What is the capital of France?"
+    docs = frame(spark, [f"Question: {item}", f"Quiz. {item}", item, f"Then 5 {item}", "Question: What is the capital of Spain?", "Question: What is the colour of France?"])
+    bench = spark.createDataFrame([(1, item)], "item_id long, text string")
+    got = {r.doc_id: r.altered for r in templates.find_leaks(docs, bench).collect()}
+    assert got == {0: False, 1: False, 2: False, 3: False, 4: True}
+
+
 def test_language_on_held_out_text(spark):
     rng = random.Random(3)
     parts = {"one": ["the", "ing", "wh", "er"], "two": ["sch", "ung", "ein", "ü"], "three": ["eau", "é", "qu", "ou"]}
