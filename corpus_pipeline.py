@@ -16,35 +16,44 @@ from navpulse.llm.storage import Workspace
 from navpulse.sources.tables import read_table
 
 
-def _without(docs: DataFrame, ids: DataFrame) -> DataFrame:
-    """Documents whose id is not among ``ids``."""
-    return docs.join(ids.select(F.col("doc_id").alias("__gone")).distinct(), F.col("doc_id") == F.col("__gone"), "left_anti")
+def _numbered(spark: SparkSession, docs: DataFrame) -> DataFrame:
+    """Documents with a number of their own in ``__row``, in order of their ids, which may be missing or repeated."""
+    order = [F.col("doc_id").asc_nulls_last(), F.xxhash64("text").asc()]
+    rows = docs.repartitionByRange(*order).sortWithinPartitions(*order).withColumn("__row", F.monotonically_increasing_id())
+    return Workspace(spark, "numbered").keep(rows, "documents")
+
+
+def _without(docs: DataFrame, rows: DataFrame) -> DataFrame:
+    """Numbered documents that are not among ``rows``, without their numbers."""
+    return docs.join(rows.select("__row").distinct(), "__row", "left_anti").drop("__row")
 
 
 def identify_language(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
     """Fill in each document's language from its text; documents without readable text go."""
     network = language.learn_languages(docs.where(~held_out()))
-    found = language.detect_language(docs, network).where(F.col("lang_pred") != language.UNKNOWN)
-    named = docs.join(found.select(F.col("doc_id").alias("__id"), "lang_pred").distinct(), F.col("doc_id") == F.col("__id"))
-    return named.withColumn("lang", F.col("lang_pred")).select(*docs.columns)
+    whole = docs.select(F.struct(*docs.columns).alias("doc"), "text")
+    found = language.detect_language(whole, network, "doc").where(F.col("lang_pred") != language.UNKNOWN)
+    return found.select("doc.*", "lang_pred").withColumn("lang", F.col("lang_pred")).select(*docs.columns)
 
 
 def remove_repeated_lines(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
     """Take out passages that stand in an earlier document; documents with nothing left go."""
-    found = line_dups.drop_repeated_lines(docs).where((F.col("n_removed") < F.col("n_lines")) | (F.col("n_lines") == 0))
-    found = found.select(F.col("doc_id").alias("__id"), F.col("text").alias("__text"))
-    cleaned = docs.join(found, F.col("doc_id") == F.col("__id"))
+    rows = _numbered(spark, docs)
+    found = line_dups.drop_repeated_lines(rows, "__row").where((F.col("n_removed") < F.col("n_lines")) | (F.col("n_lines") == 0))
+    cleaned = rows.join(found.select("__row", F.col("text").alias("__text")), "__row")
     return cleaned.withColumns({"text": F.col("__text"), "n_chars": F.length("__text").cast(docs.schema["n_chars"].dataType)}).select(*docs.columns)
 
 
 def remove_near_duplicates(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
     """Keep one document of each group of near duplicates."""
-    return _without(docs, near_dups.near_duplicates(docs).where("NOT kept"))
+    rows = _numbered(spark, docs)
+    return _without(rows, near_dups.near_duplicates(rows, id_col="__row").where("NOT kept"))
 
 
 def remove_benchmark_leaks(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
     """Remove documents that hold a benchmark item."""
-    return _without(docs, templates.find_leaks(docs, read_table(spark, folder, "benchmark")))
+    rows = _numbered(spark, docs)
+    return _without(rows, templates.find_leaks(rows, read_table(spark, folder, "benchmark"), id_col="__row"))
 
 
 def encode_tokens(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
