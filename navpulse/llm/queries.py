@@ -8,7 +8,8 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from navpulse.llm import archives, bpe, chat, language, line_dups, near_dups, quality_rules, repeats, templates, url_rules
+from navpulse.functions.numbering import number_rows
+from navpulse.llm import archives, bpe, chat, language, line_dups, mixing, near_dups, quality_rules, repeats, templates, url_rules
 from navpulse.llm.storage import Workspace
 from navpulse.sources.tables import read_table
 
@@ -85,3 +86,11 @@ def document_tokens(spark: SparkSession, folder: str) -> DataFrame:
     decoded = bpe.decode(bpe.encode(read_table(spark, folder, "documents"), ranks), ranks)
     listed = F.array_join(F.col("ids").cast("array<string>"), ",")
     return decoded.select("doc_id", F.size("ids").cast("long").alias("n_tokens"), F.sha2(listed, 256).alias("ids_sha256"), F.sha2("decoded", 256).alias("decoded_sha256"))
+
+
+def source_mix(spark: SparkSession, folder: str) -> DataFrame:
+    """Words that a mix takes of every document; sources in order of their names weigh 1, 2, 3 and again 1, 2, 3."""
+    docs, space = read_table(spark, folder, "documents"), Workspace(spark, "mix")
+    names = number_rows(docs.select("source").distinct(), [F.col("source").asc_nulls_last()], "place", keep=lambda df: space.keep(df, "names"))
+    weights = names.select("source", ((F.col("place") - 1) % 3 + 1).alias("weight"))
+    return mixing.mix_sources(docs, weights, space)
