@@ -22,9 +22,11 @@ from navpulse.operators.classifier import risk_grade_classifier as _classify
 from navpulse.operators.warehouse import DIM_DATE_SQL, DIM_FUND_SQL, Star
 from navpulse.operators.warehouse import dim_fund as dim_fund_of
 from navpulse.plans import warehouse_load as _load
+from navpulse.plans.resume import stream_home
 from navpulse.sources import files, payloads
 from navpulse.sources.tables import RAW_TABLES, read_table, read_tables, work_dir
 from navpulse.streaming import stores
+from navpulse.streaming.price_log import nav_store_append
 
 LEAD_FUND = payloads.LEAD_FUND
 log = logging.getLogger(__name__)
@@ -609,28 +611,38 @@ def read_dataset(spark: SparkSession, raw_dir: str) -> DataFrame:
 # ---------------------------------------------------------------- streams
 
 
+# Each stream goes on where its last run over the same landed table stopped.
+
+
 def nav_stream_clean(spark: SparkSession, raw_dir: str) -> DataFrame:
-    run = _run_dir(spark, "streams", "nav_stream_clean")
-    return stores.nav_stream_clean(spark, raw_dir, "nav_history.parquet", f"{run}/store", f"{run}/checkpoint")
+    """The cleaned daily price store, kept current by merging whole funds."""
+    home = stream_home(spark, raw_dir, "nav_history", "nav_stream_clean")
+    return stores.nav_stream_clean(spark, raw_dir, "nav_history.parquet", f"{home}/store", f"{home}/checkpoint")
+
+
+def nav_store_incremental_append(spark: SparkSession, raw_dir: str) -> DataFrame:
+    """The cleaned daily price store, kept current by adding new days and correcting late ones."""
+    return nav_store_append(spark, raw_dir, "nav_history.parquet", stream_home(spark, raw_dir, "nav_history", "nav_store"))
 
 
 def transaction_stream_load(spark: SparkSession, raw_dir: str) -> DataFrame:
-    run = _run_dir(spark, "streams", "transaction_stream_load")
+    """The store of clean ledger rows, fed as rows land."""
+    home = stream_home(spark, raw_dir, "investor_transactions", "transaction_stream_load")
     return stores.transaction_stream_load(
-        spark, raw_dir, "investor_transactions.parquet", f"{run}/store", f"{run}/quarantine", f"{run}/checkpoint"
+        spark, raw_dir, "investor_transactions.parquet", f"{home}/store", f"{home}/quarantine", f"{home}/checkpoint"
     )
 
 
 def transaction_daily_totals_stream(spark: SparkSession, raw_dir: str) -> DataFrame:
-    run = _run_dir(spark, "streams", "transaction_daily_totals")
-    return stores.transaction_daily_totals_stream(
-        spark, raw_dir, "investor_transactions.parquet", f"{run}/store", f"{run}/checkpoint"
-    )
+    """Running totals per transaction date and type."""
+    home = stream_home(spark, raw_dir, "investor_transactions", "transaction_daily_totals")
+    return stores.transaction_daily_totals_stream(spark, raw_dir, "investor_transactions.parquet", f"{home}/store", f"{home}/checkpoint")
 
 
 def nav_payload_stream_upsert(spark: SparkSession, raw_dir: str) -> DataFrame:
-    run = _run_dir(spark, "streams", "nav_payload_upsert")
-    return stores.nav_payload_stream_upsert(spark, raw_dir, "nav_payloads.parquet", f"{run}/store", f"{run}/checkpoint")
+    """Downloaded prices by fund and date, the latest fetch first in line."""
+    home = stream_home(spark, raw_dir, "nav_payloads", "nav_payload_upsert")
+    return stores.nav_payload_stream_upsert(spark, raw_dir, "nav_payloads.parquet", f"{home}/store", f"{home}/checkpoint")
 
 
 # ---------------------------------------------------------------- reference SQL per job

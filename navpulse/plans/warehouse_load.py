@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 
 from navpulse.operators.cleaning import clean_nav, clean_scheme_performance, clean_transactions
 from navpulse.operators.warehouse import STAR_TABLES, Star, conflicting_codes
-from navpulse.sources.tables import read_table
+from navpulse.sources.tables import read_table, table_path
 
 
 def write_table(df: DataFrame, path: str) -> DataFrame:
@@ -93,23 +93,21 @@ def read_star(spark: SparkSession, out_dir: str, raw_dir: str) -> Star:
 WAREHOUSE_INPUTS: tuple[str, ...] = ("fund_master", "nav_history", "investor_transactions", "scheme_performance", "aum_by_fund_house")
 
 
-def input_snapshot(spark: SparkSession, raw_dir: str, names=WAREHOUSE_INPUTS) -> str:
-    """A short fingerprint of the landed input files (paths, sizes, modification times).
+def input_files(spark: SparkSession, paths: list[str]) -> DataFrame:
+    """The files under ``paths`` with their length and modification time.
 
-    Only the file listing is read (the content column of the binary-file source is
-    pruned), so this is cheap at any data size.
+    Only the file listing is read (the content column of the binary-file source is pruned).
     """
-    paths = [f"{raw_dir.rstrip('/')}/{n}.parquet" for n in names]
-    listing = (
-        spark.read.format("binaryFile")
-        .option("recursiveFileLookup", "true")
-        .load(paths)
-        .select("path", "length", F.col("modificationTime").cast("string").alias("mtime"))
-        .orderBy("path")
-        .collect()
-    )
-    text = "|".join(f"{r.path}:{r.length}:{r.mtime}" for r in listing)
-    return hashlib.sha256(text.encode()).hexdigest()[:20]
+    files = spark.read.format("binaryFile").option("recursiveFileLookup", "true").load(paths)
+    return files.select("path", "length", F.col("modificationTime").cast("string").alias("modified"))
+
+
+def input_snapshot(spark: SparkSession, raw_dir: str, names=WAREHOUSE_INPUTS) -> str:
+    """A short fingerprint of the landed input files (paths, sizes, modification times)."""
+    files = input_files(spark, [table_path(raw_dir, n) for n in names])
+    # Sums of two independent hashes: the same whatever the order, and one row for any number of files.
+    sums = [F.sum(F.xxhash64(F.lit(seed), "path", "length", "modified").cast("decimal(38,0)")) for seed in (0, 1)]
+    return hashlib.sha256(str(tuple(files.agg(F.count("*"), *sums).first())).encode()).hexdigest()[:20]
 
 
 def loaded_star(spark: SparkSession, raw_dir: str, base_dir: str) -> Star:
