@@ -16,7 +16,7 @@ import uuid
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from navpulse.operators import charts, cleaning, holdings, measures, peers, quality, reports, scorecard
+from navpulse.operators import charts, cleaning, holdings, measures, overlap, peers, quality, reports, scorecard
 from navpulse.operators import timeseries as ts
 from navpulse.operators.classifier import risk_grade_classifier as _classify
 from navpulse.operators.warehouse import DIM_DATE_SQL, DIM_FUND_SQL, Star
@@ -608,6 +608,17 @@ def read_dataset(spark: SparkSession, raw_dir: str) -> DataFrame:
     return cleaning.parse_date_columns(files.read_dataset(spark, path, ", ".join(f"{c} {t}" for c, t in types.items())))
 
 
+# ---------------------------------------------------------------- portfolios
+
+
+def portfolio_overlap(spark: SparkSession, raw_dir: str) -> DataFrame:
+    return overlap.portfolio_overlap(_t(spark, raw_dir, "portfolio_holdings"))
+
+
+def sip_money_weighted_returns(spark: SparkSession, raw_dir: str) -> DataFrame:
+    return holdings.sip_money_weighted_returns(_cleaned_tx(spark, raw_dir), _deduped(spark, raw_dir))
+
+
 # ---------------------------------------------------------------- streams
 
 
@@ -648,6 +659,7 @@ def nav_payload_stream_upsert(spark: SparkSession, raw_dir: str) -> DataFrame:
 # ---------------------------------------------------------------- reference SQL per job
 
 REFERENCE_SQL: dict[str, str] = {
+    "portfolio_overlap": overlap.PORTFOLIO_OVERLAP_SQL,
     "validate_nav": cleaning.VALIDATE_NAV_SQL,
     "dedupe_nav": cleaning.DEDUPE_NAV_SQL,
     "clean_nav": cleaning.CLEAN_NAV_SQL,
