@@ -1,10 +1,9 @@
 """The fund star schema: two dimensions and four facts.
 
-Dimensions are one row per fund or per date, so their global numbering runs on
-a small input and Spark broadcasts them (by its own size estimate, or at run
-time through adaptive execution) into the fact lookups. Facts never join each
-other. Surrogate keys are deterministic, so a rerun on the same input rebuilds
-the same tables.
+Dimensions are one row per fund or per date, and Spark broadcasts them (by its own
+size estimate, or at run time through adaptive execution) into the fact lookups.
+Facts never join each other. Surrogate keys follow from the rows' content, so a
+rerun on the same input rebuilds the same tables.
 """
 
 from __future__ import annotations
@@ -16,6 +15,7 @@ from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from navpulse.functions.joins import sized_broadcast
+from navpulse.functions.numbering import number_rows
 from navpulse.operators.cleaning import clean_nav, clean_scheme_performance, clean_transactions
 from navpulse.sources.tables import read_table
 
@@ -76,7 +76,7 @@ def dim_fund(fund_master: DataFrame) -> DataFrame:
     guarded = distinct.withColumn("_copies", per_code).filter(
         fail_when(F.col("_copies") > 1, F.concat(F.lit("two different fund_master rows for code "), F.col("amfi_code")))
     )
-    numbered = guarded.withColumn("fund_id", F.row_number().over(Window.orderBy("amfi_code")).cast("long"))
+    numbered = number_rows(guarded, [F.col("amfi_code")], "fund_id")
     return numbered.select(
         "fund_id", *[F.col(c).alias("risk_grade") if c == "risk_category" else F.col(c) for c in DIM_FUND_COLUMNS]
     )
@@ -109,6 +109,11 @@ def _date_key(dim: DataFrame) -> DataFrame:
     return F.broadcast(dim.select("date_id", "date"))
 
 
+def _numbered(df: DataFrame, name: str, *order: str) -> DataFrame:
+    """Rows numbered by their content alone; only rows equal in all columns may swap numbers."""
+    return number_rows(df, [*[F.col(c).asc_nulls_first() for c in order], F.xxhash64(*df.columns)], name)
+
+
 def fact_nav(cleaned_nav: DataFrame, dim_fund_df: DataFrame, dim_date_df: DataFrame) -> DataFrame:
     """Cleaned daily prices keyed by fund and date ids; unknown funds are dropped."""
     joined = cleaned_nav.join(_fund_key(dim_fund_df), "amfi_code", "inner").join(_date_key(dim_date_df), "date", "inner")
@@ -120,10 +125,10 @@ def fact_nav(cleaned_nav: DataFrame, dim_fund_df: DataFrame, dim_date_df: DataFr
 def fact_transactions(cleaned_tx: DataFrame, dim_fund_df: DataFrame, dim_date_df: DataFrame) -> DataFrame:
     """Cleaned ledger rows keyed by fund and date ids; unknown funds are dropped.
 
-    tx_id is taken at the scan of the cleaned ledger, before any shuffle, so it is
-    distinct and repeats on a rerun over the same files.
+    tx_id numbers the ledger in order of date, fund and investor, so it repeats on a
+    rerun however the files are split, and the written fact can be read by date.
     """
-    with_id = cleaned_tx.withColumn("tx_id", F.monotonically_increasing_id())
+    with_id = _numbered(cleaned_tx, "tx_id", "transaction_date", "amfi_code", "investor_id")
     dates = _date_key(dim_date_df).withColumnRenamed("date", "transaction_date")
     joined = with_id.join(_fund_key(dim_fund_df), "amfi_code", "inner").join(dates, "transaction_date", "inner")
     return joined.select(
@@ -146,7 +151,7 @@ def fact_transactions(cleaned_tx: DataFrame, dim_fund_df: DataFrame, dim_date_df
 
 def fact_performance(cleaned_perf: DataFrame, dim_fund_df: DataFrame) -> DataFrame:
     """Typed metrics and flags per performance row of a known fund."""
-    with_id = cleaned_perf.withColumn("perf_id", F.monotonically_increasing_id())
+    with_id = _numbered(cleaned_perf, "perf_id", "amfi_code")
     joined = with_id.join(_fund_key(dim_fund_df), "amfi_code", "inner")
     metrics = [
         F.col(m).cast("int" if m == "morningstar_rating" else "double").alias(m)
@@ -163,7 +168,7 @@ def fact_performance(cleaned_perf: DataFrame, dim_fund_df: DataFrame) -> DataFra
 
 def fact_aum(aum_by_fund_house: DataFrame, dim_date_df: DataFrame) -> DataFrame:
     """Fund-house snapshots keyed by date id; a null date or scheme count fails the job."""
-    guarded = aum_by_fund_house.withColumn("aum_id", F.monotonically_increasing_id()).filter(
+    guarded = _numbered(aum_by_fund_house, "aum_id", "date", "fund_house").filter(
         fail_when(F.col("date").isNull() | F.col("num_schemes").isNull(), "aum snapshot without date or num_schemes")
     )
     joined = guarded.join(_date_key(dim_date_df), "date", "inner")

@@ -23,7 +23,7 @@ from navpulse.operators.warehouse import DIM_DATE_SQL, DIM_FUND_SQL, Star
 from navpulse.operators.warehouse import dim_fund as dim_fund_of
 from navpulse.plans import warehouse_load as _load
 from navpulse.plans.resume import stream_home
-from navpulse.sources import files, payloads
+from navpulse.sources import files, payloads, versions
 from navpulse.sources.tables import RAW_TABLES, read_table, read_tables, work_dir
 from navpulse.streaming import stores
 from navpulse.streaming.price_log import nav_store_append
@@ -51,7 +51,7 @@ def _cleaned_tx(spark: SparkSession, raw_dir: str) -> DataFrame:
 
 def _star(spark: SparkSession, raw_dir: str) -> Star:
     """The warehouse of ``raw_dir``: loaded once per input snapshot, then read."""
-    return _load.loaded_star(spark, raw_dir, work_dir(spark, "warehouses"))
+    return _load.loaded_star(spark, raw_dir, work_dir(spark, "warehouses"), _cleaned_tx(spark, raw_dir))
 
 
 def _run_dir(spark: SparkSession, *parts: str) -> str:
@@ -73,7 +73,7 @@ def dedupe_nav(spark: SparkSession, raw_dir: str) -> DataFrame:
 def clean_nav(spark: SparkSession, raw_dir: str) -> DataFrame:
     """Clean the price history and replace the cleaned NAV table with it."""
     out = cleaning.clean_nav(_t(spark, raw_dir, "nav_history"))
-    return _load.write_table(out, work_dir(spark, "cleaned", "clean_nav"))
+    return versions.write_version(out, work_dir(spark, "cleaned", "clean_nav"))
 
 
 def label_mapping_audit(spark: SparkSession, raw_dir: str) -> DataFrame:
@@ -83,19 +83,19 @@ def label_mapping_audit(spark: SparkSession, raw_dir: str) -> DataFrame:
 def clean_transactions(spark: SparkSession, raw_dir: str) -> DataFrame:
     """Clean the ledger and replace the cleaned transactions table with it."""
     out = cleaning.clean_transactions(_t(spark, raw_dir, "investor_transactions"))
-    return _load.write_table(out, work_dir(spark, "cleaned", "clean_transactions"))
+    return versions.write_version(out, work_dir(spark, "cleaned", "clean_transactions"))
 
 
 def transaction_quarantine(spark: SparkSession, raw_dir: str) -> DataFrame:
     """Write the rejected ledger rows, with their reason, to the quarantine table."""
     out = cleaning.transaction_quarantine(_t(spark, raw_dir, "investor_transactions"))
-    return _load.write_table(out, work_dir(spark, "cleaned", "transaction_quarantine"))
+    return versions.write_version(out, work_dir(spark, "cleaned", "transaction_quarantine"))
 
 
 def clean_scheme_performance(spark: SparkSession, raw_dir: str) -> DataFrame:
     """Type the stored metrics and replace the cleaned performance table with them."""
     out = cleaning.clean_scheme_performance(_t(spark, raw_dir, "scheme_performance"))
-    return _load.write_table(out, work_dir(spark, "cleaned", "clean_scheme_performance"))
+    return versions.write_version(out, work_dir(spark, "cleaned", "clean_scheme_performance"))
 
 
 def parse_month(spark: SparkSession, raw_dir: str) -> DataFrame:
@@ -117,7 +117,7 @@ def parse_nav_payloads(spark: SparkSession, raw_dir: str) -> DataFrame:
 def warehouse_load(spark: SparkSession, raw_dir: str) -> DataFrame:
     """Load the warehouse of this input snapshot (the one later reports read)."""
     out = f"{work_dir(spark, 'warehouses')}/{_load.input_snapshot(spark, raw_dir)}"
-    return _load.warehouse_load(spark, raw_dir, out)
+    return _load.warehouse_load(spark, raw_dir, out, _cleaned_tx(spark, raw_dir))
 
 
 def dim_fund(spark: SparkSession, raw_dir: str) -> DataFrame:
@@ -234,7 +234,7 @@ def run_reports(star: Star, out_dir: str, standard=STANDARD_REPORTS) -> DataFram
     for report in standard:
         name = report.__name__
         try:
-            outcome.append((name, "ok", _load.write_table(report(star), f"{out_dir}/{name}").count()))
+            outcome.append((name, "ok", versions.write_version(report(star), f"{out_dir}/{name}").count()))
         except Exception:
             log.exception("report %s failed", name)
             outcome.append((name, "error", None))

@@ -5,24 +5,15 @@ from __future__ import annotations
 import hashlib
 import threading
 
-from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from navpulse.operators.cleaning import clean_nav, clean_scheme_performance, clean_transactions
 from navpulse.operators.warehouse import STAR_TABLES, Star, conflicting_codes
+from navpulse.sources import versions
 from navpulse.sources.tables import read_table, table_path
 
 
-def write_table(df: DataFrame, path: str) -> DataFrame:
-    """Replace the Parquet table at ``path`` with ``df`` and return it read back.
-
-    Reading back cuts the lineage, so later steps start from the written files.
-    """
-    df.write.mode("overwrite").parquet(path)
-    return df.sparkSession.read.parquet(path)
-
-
 def check_loadable(fund_master: DataFrame, aum: DataFrame) -> None:
     """Fail before anything is written if the fund dimension or the AUM fact cannot load."""
     conflicts = conflicting_codes(fund_master).select("amfi_code").limit(5).collect()
@@ -33,60 +24,67 @@ def check_loadable(fund_master: DataFrame, aum: DataFrame) -> None:
         raise ValueError("aum_by_fund_house has a row without date or num_schemes")
 
 
-def warehouse_load(spark: SparkSession, raw_dir: str, out_dir: str) -> DataFrame:
+def _star_of(spark: SparkSession, raw_dir: str, ledger: DataFrame, folder: str) -> Star:
+    """A :class:`Star` whose cleaned prices and metrics stand in a version's folder."""
+    return Star(
+        fund_master=read_table(spark, raw_dir, "fund_master"),
+        cleaned_nav=spark.read.parquet(f"{folder}/cleaned/clean_nav"),
+        cleaned_transactions=ledger,
+        cleaned_performance=spark.read.parquet(f"{folder}/cleaned/clean_scheme_performance"),
+        aum_by_fund_house=read_table(spark, raw_dir, "aum_by_fund_house"),
+    )
+
+
+def warehouse_load(spark: SparkSession, raw_dir: str, out_dir: str, ledger: DataFrame | None = None) -> DataFrame:
     """Clean prices, ledger and performance, build and write the star schema, and
     reconcile input against loaded row counts.
 
-    Cleaned tables go to ``out_dir/cleaned/<name>`` and the star to
-    ``out_dir/star/<table>``, each replacing earlier contents, and the six star
-    tables are registered as temporary views by name. A rerun on the same input
-    rebuilds the same tables. Returns one row per fact: table_name, input_rows,
+    Everything goes into a new version's folder under ``out_dir`` (``cleaned/<name>``
+    and ``star/<table>``). Only when all tables are complete does the version
+    replace the one before, and the six star tables are registered as temporary views by name; a
+    load that stops half-way leaves readers with the old version. The dimensions
+    are written first, and facts look their keys up in the written copies.
+    ``ledger`` is the cleaned ledger if it is stored already. A rerun on the same input
+    gives the same tables, ids included. Returns one row per fact: table_name, input_rows,
     loaded_rows (the difference is rows of codes unknown to the master).
     """
-    fund_master = read_table(spark, raw_dir, "fund_master")
-    aum = read_table(spark, raw_dir, "aum_by_fund_house")
-    check_loadable(fund_master, aum)
-
-    cleaned = {
-        "clean_nav": clean_nav(read_table(spark, raw_dir, "nav_history")),
-        "clean_transactions": clean_transactions(read_table(spark, raw_dir, "investor_transactions")),
-        "clean_scheme_performance": clean_scheme_performance(read_table(spark, raw_dir, "scheme_performance")),
-    }
-    written = {name: write_table(df, f"{out_dir}/cleaned/{name}") for name, df in cleaned.items()}
-
-    star = Star(
-        fund_master=fund_master,
-        cleaned_nav=written["clean_nav"],
-        cleaned_transactions=written["clean_transactions"],
-        cleaned_performance=written["clean_scheme_performance"],
-        aum_by_fund_house=aum,
-    )
-    loaded = {}
+    check_loadable(read_table(spark, raw_dir, "fund_master"), read_table(spark, raw_dir, "aum_by_fund_house"))
+    folder = versions.new_folder(out_dir)
+    clean_nav(read_table(spark, raw_dir, "nav_history")).write.parquet(f"{folder}/cleaned/clean_nav")
+    clean_scheme_performance(read_table(spark, raw_dir, "scheme_performance")).write.parquet(f"{folder}/cleaned/clean_scheme_performance")
+    if ledger is None:
+        clean_transactions(read_table(spark, raw_dir, "investor_transactions")).write.parquet(f"{folder}/cleaned/clean_transactions")
+        ledger = spark.read.parquet(f"{folder}/cleaned/clean_transactions")
+
+    star = _star_of(spark, raw_dir, ledger, folder)
     for name in STAR_TABLES:
-        loaded[name] = write_table(getattr(star, name), f"{out_dir}/star/{name}")
-        loaded[name].createOrReplaceTempView(name)
-
+        getattr(star, name).write.parquet(f"{folder}/star/{name}")
+        # Later tables of this load read the written one.
+        star.__dict__[name] = spark.read.parquet(f"{folder}/star/{name}")
     pairs = [
-        ("fact_nav", written["clean_nav"], loaded["fact_nav"]),
-        ("fact_transactions", written["clean_transactions"], loaded["fact_transactions"]),
-        ("fact_performance", written["clean_scheme_performance"], loaded["fact_performance"]),
-        ("fact_aum", aum, loaded["fact_aum"]),
+        ("fact_nav", star.cleaned_nav, star.fact_nav),
+        ("fact_transactions", star.cleaned_transactions, star.fact_transactions),
+        ("fact_performance", star.cleaned_performance, star.fact_performance),
+        ("fact_aum", star.aum_by_fund_house, star.fact_aum),
     ]
     rows = [(name, inp.count(), out.count()) for name, inp, out in pairs]
+    versions.publish(spark, out_dir, versions.next_number(spark, out_dir), folder)
+    for name, table in star.tables().items():
+        table.createOrReplaceTempView(name)
     return spark.createDataFrame(rows, "table_name string, input_rows bigint, loaded_rows bigint")
 
 
-def read_star(spark: SparkSession, out_dir: str, raw_dir: str) -> Star:
-    """A :class:`Star` over a written warehouse (dimensions and facts read from disk)."""
-    star = Star(
-        fund_master=read_table(spark, raw_dir, "fund_master"),
-        cleaned_nav=spark.read.parquet(f"{out_dir}/cleaned/clean_nav"),
-        cleaned_transactions=spark.read.parquet(f"{out_dir}/cleaned/clean_transactions"),
-        cleaned_performance=spark.read.parquet(f"{out_dir}/cleaned/clean_scheme_performance"),
-        aum_by_fund_house=read_table(spark, raw_dir, "aum_by_fund_house"),
-    )
+def read_star(spark: SparkSession, out_dir: str, raw_dir: str, ledger: DataFrame | None = None) -> Star | None:
+    """A :class:`Star` over the latest complete version of a warehouse, or None if there is none yet."""
+    version = versions.current(spark, out_dir)
+    if not version:
+        return None
+    folder = version[0].folder
+    if ledger is None:
+        ledger = spark.read.parquet(f"{folder}/cleaned/clean_transactions")
+    star = _star_of(spark, raw_dir, ledger, folder)
     for name in STAR_TABLES:
-        star.__dict__[name] = spark.read.parquet(f"{out_dir}/star/{name}")
+        star.__dict__[name] = spark.read.parquet(f"{folder}/star/{name}")
     return star
 
 
@@ -110,7 +108,7 @@ def input_snapshot(spark: SparkSession, raw_dir: str, names=WAREHOUSE_INPUTS) ->
     return hashlib.sha256(str(tuple(files.agg(F.count("*"), *sums).first())).encode()).hexdigest()[:20]
 
 
-def loaded_star(spark: SparkSession, raw_dir: str, base_dir: str) -> Star:
+def loaded_star(spark: SparkSession, raw_dir: str, base_dir: str, ledger: DataFrame | None = None) -> Star:
     """The star schema of ``raw_dir`` as written by :func:`warehouse_load`.
 
     The warehouse is loaded once per input snapshot under ``base_dir/<fingerprint>``
@@ -119,24 +117,24 @@ def loaded_star(spark: SparkSession, raw_dir: str, base_dir: str) -> Star:
     """
     out = f"{base_dir.rstrip('/')}/{input_snapshot(spark, raw_dir)}"
     with _LOAD_LOCKS.setdefault(out, threading.Lock()):
-        try:
-            spark.read.parquet(f"{out}/star/fact_aum").schema
-        except AnalysisException:
-            warehouse_load(spark, raw_dir, out)
-    return read_star(spark, out, raw_dir)
+        star = read_star(spark, out, raw_dir, ledger)
+        if star is None:
+            warehouse_load(spark, raw_dir, out, ledger)
+            star = read_star(spark, out, raw_dir, ledger)
+    return star
 
 
 def loaded_ledger(spark: SparkSession, raw_dir: str, base_dir: str) -> DataFrame:
     """The cleaned ledger alone, written once per snapshot of the landed ledger.
 
-    Ledger reports read this, so they depend on no other landed table.
+    Ledger reports read this, so they depend on no other landed table, and the warehouse is loaded from it.
     """
     out = f"{base_dir.rstrip('/')}/{input_snapshot(spark, raw_dir, ('investor_transactions',))}"
     with _LOAD_LOCKS.setdefault(out, threading.Lock()):
-        try:
-            return spark.read.parquet(out)
-        except AnalysisException:
-            return write_table(clean_transactions(read_table(spark, raw_dir, "investor_transactions")), out)
+        version = versions.current(spark, out)
+        if version:
+            return spark.read.parquet(version[0].folder)
+        return versions.write_version(clean_transactions(read_table(spark, raw_dir, "investor_transactions")), out)
 
 
 # Jobs started from several threads of one process load a snapshot's warehouse once.

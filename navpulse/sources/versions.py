@@ -12,6 +12,7 @@ import uuid
 
 from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, Row, SparkSession
+from pyspark.sql import functions as F
 
 _LINE = "number long, folder string, whole boolean"
 
@@ -34,6 +35,24 @@ def publish(spark: SparkSession, root: str, number: int, folder: str, whole: boo
     line.coalesce(1).write.mode("append").parquet(f"{root}/published")
 
 
+def write_version(df: DataFrame, root: str) -> DataFrame:
+    """Replace the table ``root`` with ``df`` and return it read back; readers keep the old version until the new one is complete."""
+    spark, folder = df.sparkSession, new_folder(root)
+    df.write.parquet(folder)
+    publish(spark, root, next_number(spark, root), folder)
+    return spark.read.schema(df.schema).parquet(folder)
+
+
+def next_number(spark: SparkSession, root: str) -> int:
+    return (published(spark, root).agg(F.max("number")).first()[0] or 0) + 1
+
+
+def drop_folder(spark: SparkSession, folder: str) -> None:
+    """Remove a folder that the same run has written and no longer needs."""
+    path = spark._jvm.org.apache.hadoop.fs.Path(folder)
+    path.getFileSystem(spark._jsc.hadoopConfiguration()).delete(path, True)
+
+
 def current(spark: SparkSession, root: str) -> list[Row]:
     """The lines that make up the present state, oldest first: the last whole folder and what was added since."""
     lines = published(spark, root)

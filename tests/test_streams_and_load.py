@@ -112,20 +112,39 @@ def test_payload_upsert_keeps_latest_fetch(spark, data_root, tmp_path):
     assert _sorted(out, "amfi_code", "nav_date", "nav", "fetch_id") == want
 
 
+def _rows(star):
+    return {name: sorted(map(str, table.collect())) for name, table in star.tables().items()}
+
+
 def test_warehouse_load_reconciles_and_repeats(spark, data_root, tmp_path):
-    raw = _raw(data_root)
-    out = str(tmp_path / "wh")
+    raw, landing, out = _raw(data_root), tmp_path / "landing", str(tmp_path / "wh")
     first = {r.table_name: (r.input_rows, r.loaded_rows) for r in load.warehouse_load(spark, raw, out).collect()}
-    snapshot = {t: _sorted(spark.read.parquet(f"{out}/star/{t}"), *spark.read.parquet(f"{out}/star/{t}").columns)
-                for t in ("dim_fund", "dim_date", "fact_nav", "fact_aum")}
-    second = {r.table_name: (r.input_rows, r.loaded_rows) for r in load.warehouse_load(spark, raw, out).collect()}
-    assert first == second
-    for t, rows_ in snapshot.items():
-        df = spark.read.parquet(f"{out}/star/{t}")
-        assert _sorted(df, *df.columns) == rows_
+    tables = _rows(load.read_star(spark, out, raw))
     assert set(first) == {"fact_nav", "fact_transactions", "fact_performance", "fact_aum"}
     assert all(loaded <= inp for inp, loaded in first.values())
     assert spark.table("fact_nav").count() == first["fact_nav"][1]
+    # The same rows in other files and another order get the same ids.
+    for name in load.WAREHOUSE_INPUTS:
+        spark.read.parquet(f"{raw}/{name}.parquet").repartition(3).write.parquet(str(landing / f"{name}.parquet"))
+    second = {r.table_name: (r.input_rows, r.loaded_rows) for r in load.warehouse_load(spark, str(landing), out).collect()}
+    assert first == second
+    assert _rows(load.read_star(spark, out, raw)) == tables
+
+
+def test_stopped_reload_keeps_the_old_warehouse(spark, data_root, tmp_path, monkeypatch):
+    raw, out = _raw(data_root), str(tmp_path / "wh")
+    assert load.read_star(spark, out, raw) is None
+    load.warehouse_load(spark, raw, out)
+    tables = _rows(load.read_star(spark, out, raw))
+
+    def stopped(*_):
+        raise RuntimeError("stopped")
+
+    monkeypatch.setattr("navpulse.operators.warehouse.fact_performance", stopped)
+    with pytest.raises(RuntimeError):
+        load.warehouse_load(spark, raw, out)
+    assert _rows(load.read_star(spark, out, raw)) == tables
+    assert spark.table("fact_transactions").count() == len(tables["fact_transactions"])
 
 
 def test_warehouse_load_refuses_conflicting_master_rows(spark, data_root, tmp_path):
