@@ -13,7 +13,7 @@ from __future__ import annotations
 from collections.abc import Callable, Mapping, Sequence
 from dataclasses import dataclass
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from navpulse.operators.reports import money_sum
@@ -45,6 +45,10 @@ def _distinct_codes() -> Column:
     return _null_if_zero(F.count_distinct("amfi_code") + F.coalesce(F.max(F.col("amfi_code").isNull().cast("int")), F.lit(0)))
 
 
+def _amount_of(transaction_type: str) -> Column:
+    return money_sum(F.when(F.col("transaction_type") == transaction_type, F.col("amount_inr")))
+
+
 MEASURES: dict[str, Measure] = {
     m.name: m
     for m in (
@@ -52,9 +56,9 @@ MEASURES: dict[str, Measure] = {
         Measure("total_schemes", "dim_fund", _distinct_codes),
         Measure("total_transactions", "fact_transactions", lambda: _null_if_zero(F.count("*"))),
         Measure("total_investment", "fact_transactions", lambda: money_sum("amount_inr")),
-        Measure("sip_amount", "fact_transactions", lambda: money_sum("amount_inr"), "SIP"),
-        Measure("lumpsum_amount", "fact_transactions", lambda: money_sum("amount_inr"), "Lumpsum"),
-        Measure("redemption_amount", "fact_transactions", lambda: money_sum("amount_inr"), "Redemption"),
+        Measure("sip_amount", "fact_transactions", lambda: _amount_of("SIP"), "SIP"),
+        Measure("lumpsum_amount", "fact_transactions", lambda: _amount_of("Lumpsum"), "Lumpsum"),
+        Measure("redemption_amount", "fact_transactions", lambda: _amount_of("Redemption"), "Redemption"),
         Measure("average_return", "fact_performance", lambda: F.avg("return_3yr_pct")),
         Measure("average_risk", "fact_performance", lambda: F.avg("std_dev_ann_pct")),
         Measure("average_sharpe", "fact_performance", lambda: F.avg("sharpe_ratio")),
@@ -99,27 +103,29 @@ def measures(
     ``filters`` maps a fund attribute or ``transaction_type`` to a value or list of
     values; filters flow from the fund dimension to each fact through fund_id. A
     type-specific measure replaces any outer filter or grouping on the type.
-    Measures of one fact (and one type override) share a single aggregate. With no
+    Measures of one fact share a single scan and aggregate. With no
     grouping every aggregate is one row; otherwise each is one row per group, and
     groups are taken from the first fact that has them.
     """
     by = list(by)
     filters = dict(filters or {})
-    groups: dict[tuple[str, str | None], list[Measure]] = {}
+    # Measures that replace an outer filter on the type need rows of their own; all others of a fact share one scan.
+    groups: dict[tuple[str, bool], list[Measure]] = {}
     for n in names:
         m = MEASURES[n]
-        groups.setdefault((m.fact, m.transaction_type), []).append(m)
+        groups.setdefault((m.fact, m.transaction_type is not None and "transaction_type" in filters), []).append(m)
 
     parts: list[tuple[DataFrame, list[str]]] = []
-    for (fact, ttype), ms in groups.items():
+    for (fact, own_rows), ms in groups.items():
         df = _fact_rows(star, fact, [*by, *filters])
-        keys = [k for k in by if k in df.columns]
-        if ttype is not None:
-            df = _apply_filters(df, filters, skip=("transaction_type",)).filter(F.col("transaction_type") == ttype)
-            keys = [k for k in keys if k != "transaction_type"]
-        else:
-            df = _apply_filters(df, filters)
+        df = _apply_filters(df, filters, skip=("transaction_type",) if own_rows else ())
+        keys = [k for k in by if k in df.columns and not (own_rows and k == "transaction_type")]
         agg = df.groupBy(*keys).agg(*[m.build().alias(m.name) for m in ms])
+        typed = [m.name for m in ms if m.transaction_type]
+        if typed and "transaction_type" in keys:
+            # Each total stands in the row of its own type; show it in every row of the same group.
+            groups_of_types = Window.partitionBy(*[k for k in keys if k != "transaction_type"])
+            agg = agg.withColumns({name: F.max(name).over(groups_of_types) for name in typed})
         parts.append((agg, keys))
 
     base_df, base_keys = max(parts, key=lambda p: len(p[1]))

@@ -137,15 +137,41 @@ def test_fund_risk_metrics_ranks_and_score(spark, raw):
 
 
 def test_tracking_error_and_comparison_series(spark, raw):
-    te = jobs.tracking_error(spark, raw).collect()
-    top = [r.amfi_code for r in jobs.fund_scorecard(spark, raw).collect()]
-    assert sorted(r.amfi_code for r in te) == sorted(top)
-    series = jobs.top_funds_vs_benchmarks(spark, raw)
-    names = {r.series for r in series.select("series").distinct().collect()}
-    assert names <= set(top) | {"NIFTY50", "NIFTY100"}
-    last = jobs._deduped(spark, raw).agg(F.max("date")).first()[0]
-    first = series.agg(F.min("date")).first()[0]
-    assert first >= last.replace(year=last.year - 3) - __import__("datetime").timedelta(days=1)
+    top = {r.amfi_code for r in jobs.fund_scorecard(spark, raw).collect()}
+    prices, calendar = defaultdict(dict), set()
+    for r in jobs._deduped(spark, raw).collect():
+        prices[r.amfi_code][r.date] = r.nav
+        calendar.add(r.date)
+    days = sorted(calendar)
+    closes = defaultdict(dict)
+    for r in spark.read.parquet(f"{raw}/benchmark_indices.parquet").collect():
+        if r.date in calendar:
+            closes[r["index"]][r.date] = r.close
+
+    def carried(known):
+        """The latest known level on each calendar day, from the first known one on."""
+        levels, last = {}, None
+        for day in days:
+            last = known.get(day, last)
+            if last is not None:
+                levels[day] = last
+        return levels
+
+    def returns(levels):
+        return {b: levels[b] / levels[a] - 1 for a, b in zip(days, days[1:]) if a in levels and b in levels}
+
+    bench = returns(carried(closes["NIFTY100"]))
+    errors = {r.amfi_code: r.tracking_error for r in jobs.tracking_error(spark, raw).collect()}
+    assert set(errors) == top
+    for code in top:
+        own = returns(carried(prices[code]))
+        assert errors[code] == pytest.approx(statistics.stdev(own[d] - bench[d] for d in own if d in bench) * math.sqrt(252))
+
+    start = days[-1].replace(year=days[-1].year - 3)
+    want = {(code, day): nav for code in top for day, nav in prices[code].items() if day >= start}
+    for name in ("NIFTY50", "NIFTY100"):
+        want |= {(name, day): level for day, level in carried(closes[name]).items() if day >= start}
+    assert {(r.series, r.date): r.level for r in jobs.top_funds_vs_benchmarks(spark, raw).collect()} == want
 
 
 def test_risk_grade_classifier_accuracy(spark, data_root):

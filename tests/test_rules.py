@@ -233,14 +233,15 @@ def test_scorecard_ranks_and_default_order(spark):
         [("A", 0.15, 1.2, 0.03, 0.5, -0.1), ("B", 0.10, 0.8, 0.01, 1.0, -0.2), ("C", 0.05, 0.8, -0.01, 1.5, -0.3)],
         "amfi_code string, cagr_3y double, sharpe double, alpha double, expense_ratio_pct double, max_drawdown double",
     )
-    ranked = metrics.withColumns(
+    ranked = scorecard.mean_ranks(
+        metrics,
         {
-            "rank_3y": scorecard.mean_rank("cagr_3y", True),
-            "rank_sharpe": scorecard.mean_rank("sharpe", True),
-            "rank_alpha": scorecard.mean_rank("alpha", True),
-            "rank_expense": scorecard.mean_rank("expense_ratio_pct", False),
-            "rank_drawdown": scorecard.mean_rank("max_drawdown", False),
-        }
+            "rank_3y": ("cagr_3y", True),
+            "rank_sharpe": ("sharpe", True),
+            "rank_alpha": ("alpha", True),
+            "rank_expense": ("expense_ratio_pct", False),
+            "rank_drawdown": ("max_drawdown", False),
+        },
     )
     score = sum(F.col(r) * w for r, w in scorecard.SCORE_WEIGHTS.items())
     out = {r.amfi_code: r for r in ranked.withColumn("score", score).collect()}
@@ -253,8 +254,8 @@ def test_scorecard_ranks_and_default_order(spark):
 
 
 def test_mean_rank_leaves_nulls_unranked(spark):
-    df = spark.createDataFrame([("a", 1.0), ("b", None), ("c", 3.0)], "k string, v double")
-    out = dict((r.k, r.r) for r in df.select("k", scorecard.mean_rank("v", True).alias("r")).collect())
+    df = spark.createDataFrame([("a", 1.0), ("b", None), ("c", 3.0)], "amfi_code string, v double")
+    out = dict((r.amfi_code, r.r) for r in scorecard.mean_ranks(df, {"r": ("v", True)}).collect())
     assert out == {"a": 2.0, "b": None, "c": 1.0}
 
 
