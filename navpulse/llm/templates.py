@@ -16,6 +16,7 @@ from navpulse.llm.columns import BLANK_RUN, with_values
 from navpulse.llm.storage import Workspace
 
 WINDOW_WORDS = 8
+ORDINARY_WORDS = 3
 # Units that become a placeholder when they follow a number.
 UNITS = (
     "mm", "cm", "m", "km", "inches", "feet", "miles", "meters", "metres", "kilometers", "kilometres", "g", "kg", "grams", "kilograms", "pounds", "ounces",
@@ -25,9 +26,13 @@ UNITS = (
 
 
 def _values(text: Column) -> Column:
-    """The text with names marked by ``@`` and without punctuation; blanks stay where they were."""
-    named = F.regexp_replace(text, r"(?<=[\p{L}\p{N},;:)] )(?=\p{Lu})", "@")
-    return F.regexp_replace(named, r"[^\p{L}\p{N}@\x20\x09-\x0D]+", "")
+    """The text's words, names marked by ``@``, without punctuation and with one space between them.
+
+    A capitalised word is a name unless a sentence starts with it; quotation marks, brackets and line breaks before it make no difference.
+    """
+    spaced = F.regexp_replace(text, r"[^\p{L}\p{N},;:).?!]+", " ")
+    named = F.regexp_replace(spaced, r"(?<=[\p{L}\p{N},;:)] )(?=\p{Lu})", "@")
+    return F.regexp_replace(named, r"[,;:).?!]+", "")
 
 
 def _template(values: Column) -> Column:
@@ -42,14 +47,27 @@ def _tokens(text: Column) -> Column:
 
 
 def _windows(texts: DataFrame, sizes: list[int]) -> DataFrame:
-    """Each run of ``sizes`` template words of ``id``, as a hash with its position."""
-    codes = with_values(texts, codes=F.transform(_tokens(_template(_values(F.col("text")))), lambda word: F.xxhash64(word)))
+    """Each run of ``sizes`` template words of ``id``, as a hash with its position.
+
+    A run with few ordinary words, such as a series of numbers, says nothing as a
+    template, so its own values are hashed instead.
+    """
+    values = with_values(texts.select("id", "text"), values=_values(F.col("text")))
+    hashed = lambda words: F.transform(words, lambda word: F.xxhash64(word))
+    template = with_values(values, words=_tokens(_template(F.col("values"))))
+    coded = with_values(
+        template,
+        codes=hashed(F.col("words")),
+        exact=hashed(_tokens(F.lower(F.translate("values", "@", "")))),
+        plain=F.transform("words", lambda word: (~word.isin("#", "%", "@")).cast("int")),
+    )
     runs = []
     for size in sizes:
-        words = ", ".join(f"get(codes, i + {k})" for k in range(size))
-        runs.append(f"CASE WHEN size(codes) >= {size} THEN transform(sequence(0, size(codes) - {size}), i -> struct(i AS at, xxhash64({size}, {words}) AS code)) ELSE array() END")
+        of = lambda name: [f"get({name}, i + {k})" for k in range(size)]
+        code = f"CASE WHEN {' + '.join(of('plain'))} >= {min(ORDINARY_WORDS, (size + 1) // 2)} THEN xxhash64({size}, {', '.join(of('codes'))}) ELSE xxhash64(-{size}, {', '.join(of('exact'))}) END"
+        runs.append(f"CASE WHEN size(codes) >= {size} THEN transform(sequence(0, size(codes) - {size}), i -> struct(i AS at, {code} AS code)) ELSE array() END")
     every = F.expr(runs[0] if len(runs) == 1 else f"concat({', '.join(runs)})")
-    return codes.select("id", F.explode(every).alias("run")).select("id", "run.at", "run.code")
+    return coded.select("id", F.explode(every).alias("run")).select("id", "run.at", "run.code")
 
 
 def find_leaks(docs: DataFrame, benchmark: DataFrame, min_percent: int = 50, id_col: str = "doc_id", text_col: str = "text",

@@ -184,6 +184,21 @@ def test_leaks_among_similar_sentences(spark):
     assert got == {(0, 1): False, (1, 2): False, (2, 3): False, (3, 3): False, (4, 1): False}
 
 
+def test_leaks_whatever_stands_between_words(spark):
+    capital = "What is the capital of France?"
+    long = "A boat from Lyon carries 40 crates of salt to Paris in 3 days, and Marie unloads half of them before noon. How many crates are left?"
+    series = "Continue the series 0 1 4 9 16 25 36 49 64 81"
+    numbers = " ".join(map(str, range(20000)))
+    docs = [
+        capital.replace("of France", "of\nFrance"), capital.replace("of France", 'of  "France"'), long.replace(" crates", "\ncrates").replace(", and", ",\n\nand"),
+        f"Quiz: {long.replace('40', '70')}", series, numbers, "0 1 4 9 16 25 36 49 64 81 100", " ".join(["Marie Paris 3 Lyon 40"] * 50),
+    ]
+    bench = spark.createDataFrame([(1, capital), (2, long), (3, series)], "item_id long, text string")
+    got = {(r.doc_id, r.item_id): r.altered for r in templates.find_leaks(frame(spark, docs), bench).collect()}
+    assert {pair for pair in got if pair != (6, 3)} == {(0, 1), (1, 1), (2, 2), (3, 2), (4, 3)}
+    assert [got[0, 1], got[1, 1], got[2, 2], got[3, 2]] == [False, False, False, True]
+
+
 def test_short_leaks_after_any_text(spark):
     item = "What is the capital of France?"
     docs = frame(spark, [f"Question: {item}", f"Quiz. {item}", item, f"Then 5 {item}", "Question: What is the capital of Spain?", "Question: What is the colour of France?"])
