@@ -179,13 +179,22 @@ def fact_aum(aum_by_fund_house: DataFrame, dim_date_df: DataFrame) -> DataFrame:
 
 @dataclass
 class Star:
-    """The star schema over cleaned inputs; each table is built lazily on first use."""
+    """The star schema over cleaned inputs; each table is built lazily on first use.
 
-    fund_master: DataFrame
-    cleaned_nav: DataFrame
-    cleaned_transactions: DataFrame
-    cleaned_performance: DataFrame
-    aum_by_fund_house: DataFrame
+    A stored star has its tables ready and no inputs.
+    """
+
+    fund_master: DataFrame | None = None
+    cleaned_nav: DataFrame | None = None
+    cleaned_transactions: DataFrame | None = None
+    cleaned_performance: DataFrame | None = None
+    aum_by_fund_house: DataFrame | None = None
+
+    @classmethod
+    def stored(cls, tables: dict[str, DataFrame]) -> Star:
+        star = cls()
+        star.__dict__.update(tables)
+        return star
 
     @cached_property
     def dim_fund(self) -> DataFrame:

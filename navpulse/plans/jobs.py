@@ -51,7 +51,7 @@ def _cleaned_tx(spark: SparkSession, raw_dir: str) -> DataFrame:
 
 def _star(spark: SparkSession, raw_dir: str) -> Star:
     """The warehouse of ``raw_dir``: loaded once per input snapshot, then read."""
-    return _load.loaded_star(spark, raw_dir, work_dir(spark, "warehouses"), _cleaned_tx(spark, raw_dir))
+    return _load.loaded_star(spark, raw_dir, work_dir(spark, "warehouses"), work_dir(spark, "ledgers"))
 
 
 def _run_dir(spark: SparkSession, *parts: str) -> str:
@@ -238,7 +238,7 @@ def run_reports(star: Star, out_dir: str, standard=STANDARD_REPORTS) -> DataFram
         except Exception:
             log.exception("report %s failed", name)
             outcome.append((name, "error", None))
-    return star.fund_master.sparkSession.createDataFrame(outcome, "report string, status string, rows long")
+    return SparkSession.active().createDataFrame(outcome, "report string, status string, rows long")
 
 
 def warehouse_report_run(spark: SparkSession, raw_dir: str) -> DataFrame:

@@ -24,17 +24,6 @@ def check_loadable(fund_master: DataFrame, aum: DataFrame) -> None:
         raise ValueError("aum_by_fund_house has a row without date or num_schemes")
 
 
-def _star_of(spark: SparkSession, raw_dir: str, ledger: DataFrame, folder: str) -> Star:
-    """A :class:`Star` whose cleaned prices and metrics stand in a version's folder."""
-    return Star(
-        fund_master=read_table(spark, raw_dir, "fund_master"),
-        cleaned_nav=spark.read.parquet(f"{folder}/cleaned/clean_nav"),
-        cleaned_transactions=ledger,
-        cleaned_performance=spark.read.parquet(f"{folder}/cleaned/clean_scheme_performance"),
-        aum_by_fund_house=read_table(spark, raw_dir, "aum_by_fund_house"),
-    )
-
-
 def warehouse_load(spark: SparkSession, raw_dir: str, out_dir: str, ledger: DataFrame | None = None) -> DataFrame:
     """Clean prices, ledger and performance, build and write the star schema, and
     reconcile input against loaded row counts.
@@ -56,7 +45,13 @@ def warehouse_load(spark: SparkSession, raw_dir: str, out_dir: str, ledger: Data
         clean_transactions(read_table(spark, raw_dir, "investor_transactions")).write.parquet(f"{folder}/cleaned/clean_transactions")
         ledger = spark.read.parquet(f"{folder}/cleaned/clean_transactions")
 
-    star = _star_of(spark, raw_dir, ledger, folder)
+    star = Star(
+        fund_master=read_table(spark, raw_dir, "fund_master"),
+        cleaned_nav=spark.read.parquet(f"{folder}/cleaned/clean_nav"),
+        cleaned_transactions=ledger,
+        cleaned_performance=spark.read.parquet(f"{folder}/cleaned/clean_scheme_performance"),
+        aum_by_fund_house=read_table(spark, raw_dir, "aum_by_fund_house"),
+    )
     for name in STAR_TABLES:
         getattr(star, name).write.parquet(f"{folder}/star/{name}")
         # Later tables of this load read the written one.
@@ -74,18 +69,12 @@ def warehouse_load(spark: SparkSession, raw_dir: str, out_dir: str, ledger: Data
     return spark.createDataFrame(rows, "table_name string, input_rows bigint, loaded_rows bigint")
 
 
-def read_star(spark: SparkSession, out_dir: str, raw_dir: str, ledger: DataFrame | None = None) -> Star | None:
+def read_star(spark: SparkSession, out_dir: str) -> Star | None:
     """A :class:`Star` over the latest complete version of a warehouse, or None if there is none yet."""
     version = versions.current(spark, out_dir)
     if not version:
         return None
-    folder = version[0].folder
-    if ledger is None:
-        ledger = spark.read.parquet(f"{folder}/cleaned/clean_transactions")
-    star = _star_of(spark, raw_dir, ledger, folder)
-    for name in STAR_TABLES:
-        star.__dict__[name] = spark.read.parquet(f"{folder}/star/{name}")
-    return star
+    return Star.stored({name: spark.read.parquet(f"{version[0].folder}/star/{name}") for name in STAR_TABLES})
 
 
 WAREHOUSE_INPUTS: tuple[str, ...] = ("fund_master", "nav_history", "investor_transactions", "scheme_performance", "aum_by_fund_house")
@@ -108,19 +97,19 @@ def input_snapshot(spark: SparkSession, raw_dir: str, names=WAREHOUSE_INPUTS) ->
     return hashlib.sha256(str(tuple(files.agg(F.count("*"), *sums).first())).encode()).hexdigest()[:20]
 
 
-def loaded_star(spark: SparkSession, raw_dir: str, base_dir: str, ledger: DataFrame | None = None) -> Star:
+def loaded_star(spark: SparkSession, raw_dir: str, base_dir: str, ledger_dir: str) -> Star:
     """The star schema of ``raw_dir`` as written by :func:`warehouse_load`.
 
     The warehouse is loaded once per input snapshot under ``base_dir/<fingerprint>``
     and then read back, so reports run on the written tables instead of repeating
-    the cleaning.
+    the cleaning. ``ledger_dir`` is where :func:`loaded_ledger` keeps the cleaned ledger.
     """
     out = f"{base_dir.rstrip('/')}/{input_snapshot(spark, raw_dir)}"
     with _LOAD_LOCKS.setdefault(out, threading.Lock()):
-        star = read_star(spark, out, raw_dir, ledger)
+        star = read_star(spark, out)
         if star is None:
-            warehouse_load(spark, raw_dir, out, ledger)
-            star = read_star(spark, out, raw_dir, ledger)
+            warehouse_load(spark, raw_dir, out, loaded_ledger(spark, raw_dir, ledger_dir))
+            star = read_star(spark, out)
     return star
 
 

@@ -17,7 +17,7 @@ from pyspark.errors import AnalysisException
 from navpulse.functions.joins import sized_broadcast
 from navpulse.functions.parsing import parse_date, parse_number
 
-ENTRY_SCHEMA = "data array<struct<date: string, nav: string>>"
+ENTRY_SCHEMA = "date string, nav string"
 PAYLOAD_DATE_FORMAT = "dd-MM-yyyy"
 LEAD_FUND = "100001"
 
@@ -32,22 +32,26 @@ def is_valid_json_object(body: Column) -> Column:
     return is_valid_json(body) & F.json_object_keys(body).isNotNull()
 
 
+def data_list(body: Column) -> Column:
+    """The entries of the top-level ``data`` list as JSON texts; null when ``data`` is missing or no list."""
+    return F.from_json(body, "data array<string>").data
+
+
 def data_list_length(body: Column) -> Column:
     """Length of the top-level ``data`` list, null when there is none (or the body is invalid)."""
-    return F.json_array_length(F.get_json_object(body, "$.data"))
+    entries = data_list(body)
+    return F.when(entries.isNotNull(), F.size(entries))
 
 
 def parse_nav_payloads(payloads: DataFrame, date_format: str = PAYLOAD_DATE_FORMAT) -> DataFrame:
     """One row per entry of each valid body's ``data`` list.
 
     Dates are read as ``date_format`` and prices as numbers; an entry that does not
-    parse keeps its row with nulls. Entries are not de-duplicated.
+    parse, or is no object at all, keeps its row with nulls. Entries are not de-duplicated.
     """
-    body = F.col("body")
-    parsed = payloads.filter(is_valid_json_object(body)).withColumn(
-        "_doc", F.from_json(body, ENTRY_SCHEMA, {"mode": "PERMISSIVE"})
-    )
-    entries = parsed.select("fetch_id", "amfi_code", "fetched_at", F.explode("_doc.data").alias("_e"))
+    landed = payloads.filter(is_valid_json_object(F.col("body")))
+    texts = landed.select("fetch_id", "amfi_code", "fetched_at", F.explode(data_list(F.col("body"))).alias("_text"))
+    entries = texts.withColumn("_e", F.from_json("_text", ENTRY_SCHEMA))
     return entries.select(
         "fetch_id",
         "amfi_code",

@@ -31,8 +31,8 @@ def published(spark: SparkSession, root: str) -> DataFrame:
 
 def publish(spark: SparkSession, root: str, number: int, folder: str, whole: bool = True) -> None:
     """Make a finished folder visible. A ``whole`` one replaces all up to its number, any other adds to them."""
-    line = spark.createDataFrame([(number, folder, whole)], _LINE)
-    line.coalesce(1).write.mode("append").parquet(f"{root}/published")
+    line = spark.range(0, 1, 1, 1).select(F.lit(number).cast("long").alias("number"), F.lit(folder).alias("folder"), F.lit(whole).alias("whole"))
+    line.write.mode("append").parquet(f"{root}/published")
 
 
 def write_version(df: DataFrame, root: str) -> DataFrame:
@@ -56,8 +56,6 @@ def drop_folder(spark: SparkSession, folder: str) -> None:
 def current(spark: SparkSession, root: str) -> list[Row]:
     """The lines that make up the present state, oldest first: the last whole folder and what was added since."""
     lines = published(spark, root)
-    last = lines.where("whole").orderBy("number", "folder", ascending=False).limit(1).collect()
-    later = lines.where("NOT whole")
-    if last:
-        later = later.where(later["number"] > last[0].number)
-    return last + later.orderBy("number").collect()
+    last = lines.where("whole").agg(F.max(F.struct("number", "folder", "whole"))).first()[0]
+    later = lines.where(~F.col("whole") & (F.col("number") > (last.number if last else -1))).collect()
+    return [last] * bool(last) + sorted(later, key=lambda line: line.number)

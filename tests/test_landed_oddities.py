@@ -5,6 +5,7 @@ from pyspark.sql import functions as F
 
 from navpulse.functions.parsing import normalize_fund_code
 from navpulse.operators import charts, scorecard
+from navpulse.sources import payloads
 from navpulse.plans import jobs
 from navpulse.sources import files, payloads
 
@@ -65,3 +66,19 @@ def test_equal_scores_are_ordered_by_code(spark):
     rows = [(code, *map(float, values), scores[code]) for code, values in ranks.items()]
     order = [r.amfi_code for r in scorecard.fund_scorecard(spark.createDataFrame(rows, names)).collect()]
     assert order == sorted(ranks, key=lambda code: (-scores[code], code))
+
+
+def test_download_lists_with_odd_entries(spark):
+    # Download bodies made up for the test.
+    rows = [
+        (1, "A", '{"data": [{"date": "02-01-2024", "nav": "10.5"}, 5, null, {"nav": 7}, [1]]}'),
+        (2, "B", '{"data": "[1,2]"}'),
+        (3, "C", '{"data": {"date": "02-01-2024"}}'),
+        (4, "D", '{"data": []}'),
+    ]
+    bodies = spark.createDataFrame(rows, "fetch_id long, amfi_code string, body string").withColumn("fetched_at", F.lit("2024-01-03").cast("timestamp"))
+    entries = [(r.fetch_id, str(r.nav_date), r.nav) for r in payloads.parse_nav_payloads(bodies).collect()]
+    assert entries == [(1, "2024-01-02", 10.5), (1, "None", None), (1, "None", None), (1, "None", 7.0), (1, "None", None)]
+    assert {r.amfi_code: (r.status, r.rows) for r in payloads.payload_status(bodies).collect()} == {"A": ("saved", 5), "B": ("no_data", None), "C": ("no_data", None), "D": ("saved", 0)}
+    master = bodies.select("amfi_code")
+    assert {r.amfi_code for r in payloads.pending_schemes(master, bodies).where("reason = 'missing'").collect()} == {"B", "C", "D"}

@@ -8,6 +8,7 @@ from navpulse.operators import cleaning, holdings, peers, quality, scorecard
 from navpulse.operators import timeseries as ts
 from navpulse.operators.warehouse import Star
 from navpulse.plans import jobs
+from navpulse.sources import versions
 from navpulse.sources import files
 
 D = dt.date
@@ -123,4 +124,4 @@ def test_failing_report_does_not_stop_the_others(spark, tmp_path):
     star = Star(master, master, master, master, master)
     got = [tuple(r) for r in jobs.run_reports(star, str(tmp_path), (broken, empty, full)).collect()]
     assert got == [("broken", "error", None), ("empty", "ok", 0), ("full", "ok", 2)]
-    assert spark.read.parquet(str(tmp_path / "full")).count() == 2
+    assert spark.read.parquet(versions.current(spark, str(tmp_path / "full"))[0].folder).count() == 2

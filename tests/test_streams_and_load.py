@@ -119,7 +119,7 @@ def _rows(star):
 def test_warehouse_load_reconciles_and_repeats(spark, data_root, tmp_path):
     raw, landing, out = _raw(data_root), tmp_path / "landing", str(tmp_path / "wh")
     first = {r.table_name: (r.input_rows, r.loaded_rows) for r in load.warehouse_load(spark, raw, out).collect()}
-    tables = _rows(load.read_star(spark, out, raw))
+    tables = _rows(load.read_star(spark, out))
     assert set(first) == {"fact_nav", "fact_transactions", "fact_performance", "fact_aum"}
     assert all(loaded <= inp for inp, loaded in first.values())
     assert spark.table("fact_nav").count() == first["fact_nav"][1]
@@ -128,14 +128,14 @@ def test_warehouse_load_reconciles_and_repeats(spark, data_root, tmp_path):
         spark.read.parquet(f"{raw}/{name}.parquet").repartition(3).write.parquet(str(landing / f"{name}.parquet"))
     second = {r.table_name: (r.input_rows, r.loaded_rows) for r in load.warehouse_load(spark, str(landing), out).collect()}
     assert first == second
-    assert _rows(load.read_star(spark, out, raw)) == tables
+    assert _rows(load.read_star(spark, out)) == tables
 
 
 def test_stopped_reload_keeps_the_old_warehouse(spark, data_root, tmp_path, monkeypatch):
     raw, out = _raw(data_root), str(tmp_path / "wh")
-    assert load.read_star(spark, out, raw) is None
+    assert load.read_star(spark, out) is None
     load.warehouse_load(spark, raw, out)
-    tables = _rows(load.read_star(spark, out, raw))
+    tables = _rows(load.read_star(spark, out))
 
     def stopped(*_):
         raise RuntimeError("stopped")
@@ -143,7 +143,7 @@ def test_stopped_reload_keeps_the_old_warehouse(spark, data_root, tmp_path, monk
     monkeypatch.setattr("navpulse.operators.warehouse.fact_performance", stopped)
     with pytest.raises(RuntimeError):
         load.warehouse_load(spark, raw, out)
-    assert _rows(load.read_star(spark, out, raw)) == tables
+    assert _rows(load.read_star(spark, out)) == tables
     assert spark.table("fact_transactions").count() == len(tables["fact_transactions"])
 
 
