@@ -52,7 +52,8 @@ def remove_near_duplicates(spark: SparkSession, docs: DataFrame, folder: str) ->
 
 def remove_benchmark_leaks(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
     """Remove documents that hold a benchmark item."""
-    rows = _numbered(spark, docs)
+    # Rows of the same id and text share their fate, so a hash names them without storing the documents again.
+    rows = docs.withColumn("__row", F.xxhash64("doc_id", "text"))
     return _without(rows, templates.find_leaks(rows, read_table(spark, folder, "benchmark"), id_col="__row"))
 
 
