@@ -16,6 +16,8 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from navpulse.functions.numbering import number_rows
+
 TRADING_DAYS = 252
 RISK_FREE_RATE = 0.065
 
@@ -282,46 +284,6 @@ def max_drawdown(nav: DataFrame, code: str = "amfi_code") -> DataFrame:
     return dd.groupBy(code).agg(F.min("_dd").alias("max_drawdown"))
 
 
-def return_correlation(returns: DataFrame, funds: DataFrame, code: str = "amfi_code") -> DataFrame:
-    """Pearson correlation of daily returns for every ordered pair of the chosen funds.
-
-    ``funds`` is a one-column table of chosen codes (the selection bounds the k^2
-    output). Only the upper triangle is computed from a self-join on date; the
-    lower one is its mirror. Each pair uses the dates where both have a return.
-    """
-    chosen = returns.join(funds.select(F.col(funds.columns[0]).alias(code)).distinct(), code, "left_semi").filter(
-        F.col("daily_return").isNotNull()
-    )
-    a = chosen.select(F.col(code).alias("fund_a"), "date", F.col("daily_return").alias("_ra"))
-    b = chosen.select(F.col(code).alias("fund_b"), "date", F.col("daily_return").alias("_rb"))
-    pairs = a.join(b, "date").filter(F.col("fund_a") <= F.col("fund_b"))
-    ra, rb = F.col("_ra"), F.col("_rb")
-    tri = pairs.groupBy("fund_a", "fund_b").agg(
-        F.regr_count(ra, rb).alias("common_days"),
-        F.regr_sxy(ra, rb).alias("_sxy"),
-        F.regr_sxx(ra, rb).alias("_sxx"),
-        F.regr_syy(ra, rb).alias("_syy"),
-    )
-    corr = F.when(
-        (F.col("common_days") >= 2) & (F.col("_sxx") > 0) & (F.col("_syy") > 0),
-        F.col("_sxy") / F.sqrt(F.col("_sxx") * F.col("_syy")),
-    )
-    tri = tri.select("fund_a", "fund_b", corr.alias("correlation"), "common_days")
-    mirror = tri.filter(F.col("fund_a") != F.col("fund_b")).select(
-        F.col("fund_b").alias("fund_a"), F.col("fund_a").alias("fund_b"), "correlation", "common_days"
-    )
-    stats = tri.unionByName(mirror)
-    # Every ordered pair of chosen funds with returns, also those without common dates.
-    codes = chosen.agg(F.collect_set(code).alias("_codes"))
-    pairs_all = codes.select(F.explode("_codes").alias("fund_a"), "_codes").select(
-        "fund_a", F.explode("_codes").alias("fund_b")
-    )
-    joined = pairs_all.join(stats, ["fund_a", "fund_b"], "left")
-    return joined.select(
-        "fund_a", "fund_b", "correlation", F.coalesce(F.col("common_days"), F.lit(0)).cast("long").alias("common_days")
-    )
-
-
 def var_cvar(
     nav_daily: DataFrame,
     level: float = 0.05,
@@ -390,6 +352,17 @@ def nav_wide(nav: DataFrame, codes: Sequence[str] | None = None, code: str = "am
     return guarded_pivot(nav, "date", code, "nav", codes).orderBy("date")
 
 
+def nav_blocks(nav: DataFrame, code: str = "amfi_code", block_funds: int = 256) -> DataFrame:
+    """Prices side by side for any number of funds: one row per date and block of funds.
+
+    Funds are numbered in order of their codes and dealt out to blocks of
+    ``block_funds``; ``prices`` maps the codes of a block to their prices of the day. A
+    (date, fund) pair occurring twice fails the job.
+    """
+    funds = number_rows(nav.select(code).distinct(), [F.col(code)], "_number").select(code, F.floor((F.col("_number") - 1) / block_funds).alias("block"))
+    return nav.join(funds, code).groupBy("date", "block").agg(F.map_from_entries(F.collect_list(F.struct(code, "nav"))).alias("prices"))
+
+
 # ---------------------------------------------------------------- reference SQL (DuckDB)
 
 

@@ -19,6 +19,7 @@ from pyspark.sql import functions as F
 from navpulse.operators import charts, cleaning, holdings, measures, overlap, peers, quality, reports, scorecard
 from navpulse.operators import timeseries as ts
 from navpulse.operators.classifier import risk_grade_classifier as _classify
+from navpulse.operators.correlation import return_correlation as return_correlation_of
 from navpulse.operators.warehouse import DIM_DATE_SQL, DIM_FUND_SQL, Star
 from navpulse.operators.warehouse import dim_fund as dim_fund_of
 from navpulse.plans import warehouse_load as _load
@@ -277,6 +278,11 @@ def nav_wide(spark: SparkSession, raw_dir: str) -> DataFrame:
     return ts.nav_wide(cleaning.clean_nav(_t(spark, raw_dir, "nav_history")))
 
 
+def nav_blocks(spark: SparkSession, raw_dir: str) -> DataFrame:
+    """Cleaned prices side by side, in blocks of funds, for any number of funds."""
+    return ts.nav_blocks(cleaning.clean_nav(_t(spark, raw_dir, "nav_history")))
+
+
 def daily_returns(spark: SparkSession, raw_dir: str) -> DataFrame:
     return ts.daily_returns(_deduped(spark, raw_dir))
 
@@ -314,7 +320,7 @@ def max_drawdown(spark: SparkSession, raw_dir: str) -> DataFrame:
 def return_correlation(spark: SparkSession, raw_dir: str) -> DataFrame:
     """Correlation matrix of the index funds (master sub-category 'Index')."""
     chosen = _t(spark, raw_dir, "fund_master").filter(F.col("sub_category") == "Index").select("amfi_code")
-    return ts.return_correlation(ts.daily_returns(_deduped(spark, raw_dir)), chosen)
+    return return_correlation_of(ts.daily_returns(_deduped(spark, raw_dir)), chosen)
 
 
 def var_cvar(spark: SparkSession, raw_dir: str) -> DataFrame:

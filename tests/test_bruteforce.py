@@ -11,6 +11,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from navpulse.operators import cleaning
+from navpulse.operators.correlation import return_correlation
 from navpulse.plans import jobs
 from navpulse.sources import payloads
 
@@ -83,7 +84,7 @@ def test_correlation_is_symmetric_and_matches_pairwise_pearson(spark, raw):
 
     returns = ts.daily_returns(jobs._deduped(spark, raw))
     chosen = spark.createDataFrame([(c,) for c in codes], "amfi_code string")
-    out = {(r.fund_a, r.fund_b): (r.correlation, r.common_days) for r in ts.return_correlation(returns, chosen).collect()}
+    out = {(r.fund_a, r.fund_b): (r.correlation, r.common_days) for r in return_correlation(returns, chosen).collect()}
     by = defaultdict(dict)
     for r in returns.filter(F.col("amfi_code").isin(codes)).collect():
         if r.daily_return is not None:

@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 
 from navpulse.operators import charts, cleaning, reports, scorecard
 from navpulse.operators import timeseries as ts
+from navpulse.operators.correlation import return_correlation
 from navpulse.operators.warehouse import Star
 from navpulse.sources import payloads
 
@@ -342,7 +343,7 @@ def test_correlation_reports_pairs_without_common_dates(spark):
         "amfi_code string, date date, daily_return double",
     )
     chosen = spark.createDataFrame([("A",), ("B",), ("C",)], "amfi_code string")
-    out = {(r.fund_a, r.fund_b): (r.correlation, r.common_days) for r in ts.return_correlation(rets, chosen).collect()}
+    out = {(r.fund_a, r.fund_b): (r.correlation, r.common_days) for r in return_correlation(rets, chosen).collect()}
     assert set(out) == {("A", "A"), ("A", "B"), ("B", "A"), ("B", "B")}
     assert out[("A", "B")] == (None, 0)
     assert out[("A", "A")][0] == pytest.approx(1.0) and out[("A", "A")][1] == 3
