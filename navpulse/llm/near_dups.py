@@ -182,7 +182,7 @@ def _undecided(sets: DataFrame) -> DataFrame:
     return sets.select("id", "n", "group").join(runs.join(mixed, "run").select("id").distinct(), "id", "left_semi")
 
 
-def _prefix_pairs(shingles: DataFrame, undecided: DataFrame, percent: int) -> DataFrame:
+def _prefix_pairs(shingles: DataFrame, undecided: DataFrame, percent: int, space: Workspace) -> DataFrame:
     """All pairs of different groups that may be linked, by the rarest shingles of each set.
 
     Let two sets of n and m shingles be linked if they share s or more. In one common
@@ -202,7 +202,7 @@ def _prefix_pairs(shingles: DataFrame, undecided: DataFrame, percent: int) -> Da
     entries = placed.withColumn("most", most).where(F.col("most") >= least)
     smaller = F.when(F.col("most") >= F.col("n"), F.array(F.struct(F.lit(True).alias("smaller"), size_class(F.col("n")).alias("class")))).otherwise(F.array())
     larger = F.transform(F.sequence(size_class(F.greatest(least, F.lit(1.0))), size_class(F.greatest(F.least("n", "most"), F.lit(1.0)))), lambda c: F.struct(F.lit(False).alias("smaller"), c.alias("class")))
-    entries = entries.select("id", "n", "group", "token", "most", F.inline(F.concat(smaller, larger)))
+    entries = space.keep(entries.select("id", "n", "group", "token", "most", F.inline(F.concat(smaller, larger))), "entries")
     # Most sets of a frequent shingle may be of one group already, and need not be compared with each other.
     key = ["token", "class"]
     counts = entries.groupBy(*key, "group").agg(F.count("*").alias("rows")).groupBy(*key)
@@ -262,9 +262,9 @@ def near_duplicates(docs: DataFrame, percent: int = 80, id_col: str = "doc_id",
     grouped = sets.join(groups, sets.id == groups.node, "left").withColumn("group", F.coalesce("component", "id"))
     undecided = space.keep(_undecided(grouped), "undecided")
     shingles = space.keep(_shingles(texts, undecided), "far-shingles")
-    far = _confirmed(space.keep(_prefix_pairs(shingles, undecided, percent), "far-pairs"), shingles, percent)
+    far = _confirmed(space.keep(_prefix_pairs(shingles, undecided, percent, space), "far-pairs"), shingles, percent)
     groups = connected_components(groups.toDF("a", "b").union(far), space, "groups")
-    space.drop("undecided", "far-pairs", "far-shingles")
+    space.drop("undecided", "entries", "far-pairs", "far-shingles")
     found = sets.join(groups, sets.id == groups.node, "left").select(*same, F.coalesce("component", "id").alias("component_id"))
     return (
         sketches.select("id", *same).join(found, same, "left")
