@@ -53,18 +53,16 @@ def _windows(texts: DataFrame, sizes: list[int]) -> DataFrame:
     template, so its own values are hashed instead.
     """
     values = with_values(texts.select("id", "text"), values=_values(F.col("text")))
-    hashed = lambda words: F.transform(words, lambda word: F.xxhash64(word))
-    template = with_values(values, words=_tokens(_template(F.col("values"))))
+    hashed = with_values(values, codes=F.transform(_tokens(_template(F.col("values"))), lambda word: F.xxhash64(word)))
     coded = with_values(
-        template,
-        codes=hashed(F.col("words")),
-        exact=hashed(_tokens(F.lower(F.translate("values", "@", "")))),
-        plain=F.transform("words", lambda word: (~word.isin("#", "%", "@")).cast("int")),
+        hashed,
+        own=F.split(F.btrim(F.lower(F.translate("values", "@", ""))), " +"),
+        plain=F.transform("codes", lambda code: (~code.isin(*[F.xxhash64(F.lit(mark)) for mark in "#%@"])).cast("int")),
     )
     runs = []
     for size in sizes:
         of = lambda name: [f"get({name}, i + {k})" for k in range(size)]
-        code = f"CASE WHEN {' + '.join(of('plain'))} >= {min(ORDINARY_WORDS, (size + 1) // 2)} THEN xxhash64({size}, {', '.join(of('codes'))}) ELSE xxhash64(-{size}, {', '.join(of('exact'))}) END"
+        code = f"CASE WHEN {' + '.join(of('plain'))} >= {min(ORDINARY_WORDS, (size + 1) // 2)} THEN xxhash64({size}, {', '.join(of('codes'))}) ELSE xxhash64(-{size}, {', '.join(of('own'))}) END"
         runs.append(f"CASE WHEN size(codes) >= {size} THEN transform(sequence(0, size(codes) - {size}), i -> struct(i AS at, {code} AS code)) ELSE array() END")
     every = F.expr(runs[0] if len(runs) == 1 else f"concat({', '.join(runs)})")
     return coded.select("id", F.explode(every).alias("run")).select("id", "run.at", "run.code")
