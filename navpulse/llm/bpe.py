@@ -28,6 +28,7 @@ from navpulse.llm.storage import Workspace
 PATTERN = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
 CHUNK = 1 << 16
 OVERLAP = 1 << 10
+_SPLIT = regex.compile(PATTERN)
 
 
 def load_ranks(name: str = "byte_bpe_multi_50k.tiktoken", folder: str | None = None) -> dict[bytes, int]:
@@ -44,18 +45,26 @@ def _encoder(shared: Broadcast) -> tiktoken.Encoding:
 
 def boundaries(text: str, low: int, high: int) -> list[int]:
     """Starts of the text's pre-tokens in ``low`` .. ``high``, scanning from its beginning."""
-    return [match.start() for match in regex.finditer(PATTERN, text) if low <= match.start() < high]
+    return [match.start() for match in _SPLIT.finditer(text) if low <= match.start() < high]
 
 
-def cut_points(heads: list[list[int]], tails: list[list[int]]) -> list[int]:
-    """First boundary that each chunk shares with the one before; stops at a chunk that shares none."""
-    cuts = []
-    for tail, head in zip(tails, heads[1:], strict=False):
-        shared = set(tail).intersection(head)
-        if not shared:
+def cut_points(text: str, heads: list[list[int]], tails: list[list[int]]) -> list[int]:
+    """First boundary that each chunk shares with the one before.
+
+    Where two chunks share none, as within a long word, the text is scanned on from
+    the last cut until a boundary agrees with a later chunk's.
+    """
+    owner = {place: k for k, head in enumerate(heads) for place in head}
+    cuts, chunk = [0], 0
+    while chunk + 1 < len(heads):
+        cut = min(set(tails[chunk]).intersection(heads[chunk + 1]), default=None)
+        if cut is None:
+            cut = next((m.start() for m in _SPLIT.finditer(text, cuts[-1]) if owner.get(m.start(), 0) > chunk), None)
+        if cut is None:
             break
-        cuts.append(min(shared))
-    return cuts
+        cuts.append(cut)
+        chunk = owner[cut]
+    return cuts[1:]
 
 
 def encode(docs: DataFrame, ranks: dict[bytes, int], chunk: int = CHUNK, overlap: int = OVERLAP, id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
@@ -63,8 +72,7 @@ def encode(docs: DataFrame, ranks: dict[bytes, int], chunk: int = CHUNK, overlap
 
     The ids are those of encoding the text in one go without special tokens. Null
     and empty texts have none. One row per input row; other columns are ignored.
-    If a text has no common boundary in an overlap (a word longer than that), its
-    rest is encoded as one piece.
+    A word longer than an overlap may join the chunks that it touches into one piece.
     """
     spark = docs.sparkSession
     shared = spark.sparkContext.broadcast(ranks)
@@ -101,7 +109,7 @@ def encode(docs: DataFrame, ranks: dict[bytes, int], chunk: int = CHUNK, overlap
     def pieces(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             for row, text, found in zip(*[column.to_pylist() for column in batch.columns], strict=True):
-                cuts = [0, *cut_points([x["head"] for x in found], [x["tail"] for x in found]), len(text)]
+                cuts = [0, *cut_points(text, [x["head"] for x in found], [x["tail"] for x in found]), len(text)]
                 for k, (start, stop) in enumerate(zip(cuts, cuts[1:], strict=False)):
                     yield pa.RecordBatch.from_arrays([pa.array([row]), pa.array([k]), pa.array([text[start:stop]])], ["row", "part", "text"])
 
