@@ -12,25 +12,32 @@ SYMBOLS = "#*$%&|<>"
 # Phrases of page furniture, matched in lower-cased lines.
 BOILERPLATE = (
     "all rights reserved", "cookie policy", "privacy policy", "terms of use", "terms of service", "click here", "sign up",
-    "subscribe to", "enable javascript", "skip to content", "read more", "share this", "lorem ipsum",
+    "subscribe to", "our newsletter", "enable javascript", "skip to content", "read more", "share this", "lorem ipsum",
 )
+# Marks that end a sentence, a heading or a quotation, in several scripts.
+CLOSING = r"""[.!?:;…"'”’)\]。！？：；」』）।॥؟۔։።]\s*\z"""
+# Scripts that write no spaces between words; eight of their letters are more than a stub.
+UNSPACED = r"[\p{IsHan}\p{IsHiragana}\p{IsKatakana}\p{IsThai}\p{IsLao}\p{IsKhmer}\p{IsMyanmar}]"
+STUB_LETTERS = 8
 
 
 def line_failures(line: Column) -> Column:
     """The first rule a line breaks, or null.
 
     ``navigation``: a menu, with a separator for every four words or fewer.
-    ``boilerplate``: a phrase of page furniture. ``punctuation``: symbols make up
-    a twentieth of the line, or it has no letter, or it is a stub of at most three
-    words without closing punctuation.
+    ``boilerplate``: phrases of page furniture make up a third of the line.
+    ``punctuation``: symbols make up a twentieth of the line, or it has no letter, or
+    it is a stub of at most three words without closing punctuation.
     """
     n_words = F.size(F.split(F.btrim(line, F.lit(BLANKS)), " "))
     separators = F.regexp_count(line, F.lit(r"(?<!\S)[|›»•·](?!\S)"))
     symbols = F.length(line) - F.length(F.regexp_replace(line, f"[{SYMBOLS}]+", ""))
-    stub = (n_words <= 3) & ~line.rlike(r"[.!?:;…\"'”’)\]]\s*\z")
+    stub = (n_words <= 3) & ~line.rlike(CLOSING) & (F.regexp_count(line, F.lit(UNSPACED)) < STUB_LETTERS)
+    phrases = "|".join(BOILERPLATE)
+    furniture = F.lower(line).rlike(phrases) & (F.length(F.regexp_replace(F.lower(line), phrases, "")) * 3 <= F.length(line) * 2)
     return (
         F.when((separators >= 2) & (separators * 5 >= n_words), "navigation")
-        .when(F.lower(line).rlike("|".join(BOILERPLATE)), "boilerplate")
+        .when(furniture, "boilerplate")
         .when((symbols * 20 >= F.length(line)) | ~line.rlike(r"\p{L}") | stub, "punctuation")
     )
 

@@ -140,6 +140,15 @@ def test_quality_removes_lines_then_judges(spark):
     assert not second.kept
 
 
+def test_quality_keeps_sentences_of_any_script_and_topic(spark):
+    court = "The court ruled on Tuesday that the cookie policy of the company had broken the law."
+    japanese = "吾輩は猫である。\n名前はまだ無い\nどこで生れたかとんと見当がつかぬ"
+    hindi = "यह अच्छा है।"
+    rows = [court, japanese, hindi, "Sign up for our newsletter\nHome\nメニュー"]
+    got = [r.clean_text for r in quality_rules.judge_quality(frame(spark, rows)).orderBy("doc_id").collect()]
+    assert got == [court, "吾輩は猫である。\nどこで生れたかとんと見当がつかぬ", hindi, ""]
+
+
 def test_tokens_match_one_go_encoding(spark, texts):
     ranks = bpe.load_ranks()
     whole = tiktoken.Encoding("whole", pat_str=bpe.PATTERN, mergeable_ranks=ranks, special_tokens={})
@@ -156,10 +165,20 @@ def test_chunks_are_cut_where_scans_agree():
     text = "it's   a test, don't cut 1234567 here   now  " * 4
     heads = [[at + x for x in boundaries(text[at : at + 30], 0, 10)] for at in range(0, 120, 20)]
     tails = [[at + x for x in boundaries(text[at : at + 30], 20, 30)] for at in range(0, 120, 20)]
-    cuts = cut_points(heads, tails)
+    cuts = cut_points(text, heads, tails)
     assert cuts and set(cuts) <= set(boundaries(text, 0, len(text)))
 
 
+def test_a_long_word_joins_only_the_chunks_it_touches():
+    chunk, overlap = 1000, 100
+    text = ("some words, 12 of them. " * 200)[:3950] + "w" * 500 + (" and it goes on  as before" * 500)
+    starts = range(0, len(text), chunk)
+    found = [(at, boundaries(text[at : at + chunk + overlap], 0, chunk + overlap)) for at in starts]
+    cuts = cut_points(text, [[at + x for x in places if x < overlap] for at, places in found], [[at + x for x in places if x >= chunk] for at, places in found])
+    assert set(cuts) <= set(boundaries(text, 0, len(text)))
+    assert len(cuts) == len(starts) - 2
+
+
 def test_leaks(spark):
     item = "A farmer named Anna sells 12 baskets of apples for 3 dollars each and then buys 12 more trees. How much money does Anna have left?"
     altered = item.replace("Anna", "Peter").replace("12", "45").replace("3 dollars", "7 euros")
