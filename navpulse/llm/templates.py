@@ -53,19 +53,23 @@ def _windows(texts: DataFrame, sizes: list[int]) -> DataFrame:
     template, so its own values are hashed instead.
     """
     values = with_values(texts.select("id", "text"), values=_values(F.col("text")))
-    hashed = with_values(values, codes=F.transform(_tokens(_template(F.col("values"))), lambda word: F.xxhash64(word)))
     coded = with_values(
-        hashed,
+        values,
+        codes=F.transform(_tokens(_template(F.col("values"))), lambda word: F.xxhash64(word)),
         own=F.split(F.btrim(F.lower(F.translate("values", "@", ""))), " +"),
-        plain=F.transform("codes", lambda code: (~code.isin(*[F.xxhash64(F.lit(mark)) for mark in "#%@"])).cast("int")),
     )
+    marks = "xxhash64('#'), xxhash64('%'), xxhash64('@')"
     runs = []
     for size in sizes:
-        of = lambda name: [f"get({name}, i + {k})" for k in range(size)]
-        code = f"CASE WHEN {' + '.join(of('plain'))} >= {min(ORDINARY_WORDS, (size + 1) // 2)} THEN xxhash64({size}, {', '.join(of('codes'))}) ELSE xxhash64(-{size}, {', '.join(of('own'))}) END"
-        runs.append(f"CASE WHEN size(codes) >= {size} THEN transform(sequence(0, size(codes) - {size}), i -> struct(i AS at, {code} AS code)) ELSE array() END")
-    every = F.expr(runs[0] if len(runs) == 1 else f"concat({', '.join(runs)})")
-    return coded.select("id", F.explode(every).alias("run")).select("id", "run.at", "run.code")
+        of = lambda name: [f"get({name}, at + {k})" for k in range(size)]
+        ordinary = " + ".join(f"int({code} NOT IN ({marks}))" for code in of("codes"))
+        runs.append(
+            f"CASE WHEN at + {size} > size(codes) THEN NULL WHEN {ordinary} >= {min(ORDINARY_WORDS, (size + 1) // 2)}"
+            f" THEN xxhash64({size}, {', '.join(of('codes'))}) ELSE xxhash64(-{size}, {', '.join(of('own'))}) END"
+        )
+    # Runs are hashed after the positions are exploded: compiled code does that, while functions over array elements are interpreted.
+    places = coded.where(F.size("codes") > 0).select("id", "codes", "own", F.explode(F.expr("sequence(0, size(codes) - 1)")).alias("at"))
+    return places.select("id", "at", F.explode(F.expr(f"array({', '.join(runs)})")).alias("code")).where("code IS NOT NULL")
 
 
 def find_leaks(docs: DataFrame, benchmark: DataFrame, min_percent: int = 50, id_col: str = "doc_id", text_col: str = "text",
