@@ -3,9 +3,9 @@
 Texts arrive in batches. Each batch is cut into content-defined blocks (see
 ``blocks``), and its sampled suffixes, sorted by the hash of their seed, form a
 sparse suffix array. The index is a logarithmic family of such arrays: a new
-array is level 0, and two arrays of one level merge into one of the next, so an
-entry is rewritten only logarithmically often. Scanning a batch against the
-levels shows which blocks repeat as a whole, which are unique, and which share a
+array is scanned against all levels and becomes level 0, and two arrays of one
+level merge into one of the next, so an entry is rewritten only logarithmically
+often. The scans show which blocks repeat as a whole, which are unique, and which share a
 seed with other text; only the last are cut again, with a longer seed, until a
 seed is as long as the strings looked for.
 """
@@ -26,7 +26,7 @@ from navpulse.llm.shingles import utf8
 from navpulse.llm.storage import Workspace
 
 LENGTH = 200
-BATCHES = 2
+BATCHES = 3
 _FIELDS = "id long, start long, stop long, key long, whole long, inner boolean"
 
 
@@ -114,34 +114,57 @@ def merge_arrays(arrays: DataFrame) -> DataFrame:
     ).sortWithinPartitions("key")
 
 
+def scan_level(array: DataFrame, level: DataFrame) -> DataFrame:
+    """Seeds that a new array shares with a level, with what both know of them."""
+    new, old = array.alias("new"), level.alias("old")
+    both = new.join(old, F.col("new.key") == F.col("old.key"))
+    return both.select(
+        "new.key", (F.col("new.windows") + F.col("old.windows")).alias("windows"), (F.col("new.blocks") + F.col("old.blocks")).alias("blocks"),
+        F.least("new.low", "old.low").alias("low"), F.greatest("new.high", "old.high").alias("high"), (F.col("new.inner") | F.col("old.inner")).alias("inner"),
+    )
+
+
 class SuffixIndex:
-    """A logarithmic family of suffix arrays; ``levels`` maps a level to its array."""
+    """A logarithmic family of suffix arrays, each with its level and table name, largest first.
+
+    ``exact`` says that a seed is as long as the strings looked for, so that two
+    windows of one seed are a repeat by themselves.
+    """
 
-    def __init__(self, space: Workspace, name: str = "index"):
-        self.space, self.name, self.added = space, name, 0
-        self.levels: dict[int, tuple[str, DataFrame]] = {}
+    def __init__(self, space: Workspace, name: str, exact: bool):
+        self.space, self.name, self.exact = space, name, exact
+        self.levels: list[tuple[int, str, DataFrame]] = []
+        self.matches: list[tuple[str, DataFrame]] = []
 
     def add(self, blocks: DataFrame) -> None:
-        level, table = 0, f"{self.name}-{self.added}-0"
+        """Scan a batch for seeds that repeat in it or in an earlier batch, and keep its array as a level."""
+        self._merge_equal_levels()
+        table = f"{self.name}-{len(self.matches)}"
         array = self.space.keep(suffix_array(blocks), table)
-        while level in self.levels:
-            other, there = self.levels.pop(level)
-            level += 1
-            merged = f"{self.name}-{self.added}-{level}"
-            array = self.space.keep(merge_arrays(array.union(there)), merged)
-            self.space.drop(table, other)
-            table = merged
-        self.levels[level] = (table, array)
-        self.added += 1
-
-    def repeated(self, last: bool) -> DataFrame:
-        """Seeds found more than once, with ``settled``: whether all their blocks repeat as a whole."""
-        arrays = [array for _, array in self.levels.values()]
-        seeds = arrays[0] if len(arrays) == 1 else merge_arrays(reduce(DataFrame.union, arrays))
-        if last:
-            return seeds.where("windows > 1").select("key", F.lit(True).alias("settled"))
-        settled = (F.col("low") == F.col("high")) & (F.col("blocks") > 1)
-        return seeds.where("blocks > 1 or inner").select("key", settled.alias("settled"))
+        own = array.where("windows > 1" if self.exact else "blocks > 1 or inner")
+        found = reduce(DataFrame.unionByName, [scan_level(array, level) for _, _, level in self.levels], own)
+        self.matches.append((f"{table}-matches", self.space.keep(found, f"{table}-matches")))
+        self.levels.append((0, table, array))
+
+    def _merge_equal_levels(self) -> None:
+        while len(self.levels) > 1 and self.levels[-1][0] == self.levels[-2][0]:
+            (level, one, left), (_, other, right) = self.levels.pop(), self.levels.pop()
+            table = f"{other}-{level + 1}"
+            self.levels.append((level + 1, table, self.space.keep(merge_arrays(left.union(right)), table)))
+            self.space.drop(one, other)
+
+    def repeated(self) -> DataFrame:
+        """Seeds found more than once, with ``settled``: whether all their blocks repeat as a whole.
+
+        The last batch that has a seed meets all earlier ones, so the matches together know all its blocks.
+        """
+        seeds = reduce(DataFrame.union, [found for _, found in self.matches])
+        seeds = seeds if len(self.matches) == 1 else merge_arrays(seeds)
+        settled = F.lit(True) if self.exact else (F.col("low") == F.col("high")) & (F.col("blocks") > 1)
+        return seeds.select("key", settled.alias("settled"))
+
+    def drop(self) -> None:
+        self.space.drop(*[table for _, table, _ in self.levels], *[table for table, _ in self.matches])
 
 
 def covered_runs(start: np.ndarray, stop: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
@@ -196,13 +219,13 @@ def remove_repeats(docs: DataFrame, length: int = LENGTH, batches: int = BATCHES
     seeds = sorted({max(1, length * 32 // 100), max(1, length * 88 // 100), length})
     for step, seed in enumerate(seeds):
         blocks = space.keep(source.mapInArrow(_blocks(length, seed), _FIELDS), f"blocks-{step}")
-        index = SuffixIndex(space, f"index-{step}")
+        index = SuffixIndex(space, f"index-{step}", seed == length)
         for batch in range(batches if step == 0 else 1):
             part = blocks.where(F.pmod(F.xxhash64("id"), F.lit(batches)) == batch) if step == 0 else blocks
             index.add(part)
-        seen = space.keep(index.repeated(seed == length), f"repeated-{step}")
-        found = space.keep(blocks.select("id", "start", "stop", "key", "whole").join(seen, "key"), f"found-{step}")
-        space.drop(f"blocks-{step}", f"repeated-{step}", *[table for table, _ in index.levels.values()])
+        found = space.keep(blocks.select("id", "start", "stop", "key", "whole").join(index.repeated(), "key"), f"found-{step}")
+        space.drop(f"blocks-{step}")
+        index.drop()
         settled = found.where("settled").select("id", "start", "stop")
         marks = settled if marks is None else marks.union(settled)
         if seed < length:

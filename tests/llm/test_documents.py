@@ -87,7 +87,7 @@ def test_remove_repeats(spark, texts):
         if len(places) > 1:
             for i, at in places:
                 covered[i].update(range(at, at + length))
-    for batches in (1, 3):
+    for batches in (1, 3, 6):
         got = {r.doc_id: r for r in repeats.remove_repeats(frame(spark, texts), length, batches).collect()}
         assert len(got) == len(texts)
         for i, text in enumerate(data):
