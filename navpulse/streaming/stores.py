@@ -31,16 +31,17 @@ from navpulse.sources.payloads import parse_nav_payloads
 def read_stream(
     spark: SparkSession, source_dir: str, pattern: str = "*.parquet", max_files_per_trigger: int | None = None
 ) -> DataFrame:
-    """A file stream over landed Parquet files in ``source_dir`` whose names match ``pattern``.
+    """A file stream over the landed Parquet files in ``source_dir`` whose names match ``pattern``.
 
-    The schema is taken from the files there now; new files landing later are
-    picked up by the next trigger.
+    A table may also have landed as a folder of that name with its files inside. The
+    schema is taken from the files there now; new files landing later are picked up by the next trigger.
     """
-    schema = spark.read.option("pathGlobFilter", pattern).parquet(source_dir).schema
-    reader = spark.readStream.schema(schema).option("pathGlobFilter", pattern)
+    # The braces make Spark look the name up as a pattern, which may match files and folders alike.
+    landed = f"{source_dir.rstrip('/')}/{{{pattern}}}"
+    reader = spark.readStream.schema(spark.read.parquet(landed).schema)
     if max_files_per_trigger:
         reader = reader.option("maxFilesPerTrigger", max_files_per_trigger)
-    return reader.parquet(source_dir)
+    return reader.parquet(landed)
 
 
 def _read_or_empty(spark: SparkSession, path: str, schema: str) -> DataFrame:
