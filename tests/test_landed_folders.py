@@ -34,3 +34,7 @@ def test_downloaded_prices(spark, tmp_path):
     folder = _land(spark, tmp_path, "nav_payloads", schema, [(c, n, dt.datetime(2024, 1, 3), PAYLOAD) for n, c in enumerate("12")])
     found = sorted(map(tuple, jobs.nav_payload_stream_upsert(spark, folder).collect()))
     assert found == [("1", dt.date(2024, 1, 2), 10.5, 0), ("2", dt.date(2024, 1, 2), 10.5, 1)]
+
+
+def test_price_store_by_appending(spark, tmp_path):
+    assert sorted(map(tuple, jobs.nav_store_incremental_append(spark, _prices(spark, tmp_path)).collect())) == DAILY
