@@ -38,3 +38,7 @@ def test_downloaded_prices(spark, tmp_path):
 
 def test_price_store_by_appending(spark, tmp_path):
     assert sorted(map(tuple, jobs.nav_store_incremental_append(spark, _prices(spark, tmp_path)).collect())) == DAILY
+
+
+def test_price_store_by_merging(spark, tmp_path):
+    assert sorted(map(tuple, jobs.nav_stream_clean(spark, _prices(spark, tmp_path)).collect())) == DAILY
