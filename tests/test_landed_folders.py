@@ -42,3 +42,7 @@ def test_price_store_by_appending(spark, tmp_path):
 
 def test_price_store_by_merging(spark, tmp_path):
     assert sorted(map(tuple, jobs.nav_stream_clean(spark, _prices(spark, tmp_path)).collect())) == DAILY
+
+
+def test_daily_totals(spark, tmp_path):
+    assert [tuple(r) for r in jobs.transaction_daily_totals_stream(spark, _ledger(spark, tmp_path)).collect()] == [(dt.date(2024, 1, 2), "SIP", 2, 300.0)]
