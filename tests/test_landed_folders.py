@@ -46,3 +46,8 @@ def test_price_store_by_merging(spark, tmp_path):
 
 def test_daily_totals(spark, tmp_path):
     assert [tuple(r) for r in jobs.transaction_daily_totals_stream(spark, _ledger(spark, tmp_path)).collect()] == [(dt.date(2024, 1, 2), "SIP", 2, 300.0)]
+
+
+def test_transaction_store(spark, tmp_path):
+    found = jobs.transaction_stream_load(spark, _ledger(spark, tmp_path)).select("investor_id", "amount_inr").collect()
+    assert sorted(map(tuple, found)) == [("I1", 100.0), ("I2", 200.0)]
