@@ -18,6 +18,7 @@ import uuid
 import zipfile
 from collections.abc import Iterator
 from datetime import UTC, datetime
+from itertools import chain
 
 import pyarrow as pa
 from pyarrow import fs
@@ -85,8 +86,11 @@ def _locate(folder: str) -> tuple[fs.FileSystem, str]:
     return fs.FileSystem.from_uri(folder)
 
 
-def _write_archive(folder: str, pages: Iterator[dict]) -> tuple[str, int]:
-    """Write pages to a new archive until it is full; returns its address and its number of records."""
+def _write_archive(folder: str, pages: Iterator[dict], archive_bytes: int) -> tuple[str, int]:
+    """Write pages to a new archive until it is full; returns its address and its number of records.
+
+    Pages that no longer fit stay in the iterator for the next archive.
+    """
     store, path = _locate(folder)
     name, written = f"{uuid.uuid4().hex}.wacz", datetime.now(UTC).strftime("%Y-%m-%dT%H:%M:%SZ")
     index, offset = [], 0
@@ -97,7 +101,7 @@ def _write_archive(folder: str, pages: Iterator[dict]) -> tuple[str, int]:
                 out.write(packed)
                 index.append(json.dumps({"page": page["id"], "offset": offset, "length": len(packed)}))
                 offset += len(packed)
-                if offset >= ARCHIVE_BYTES:
+                if offset >= archive_bytes:
                     break
         archive.writestr(INDEX, "\n".join(index))
     return f"{folder}/{name}", len(index)
@@ -158,14 +162,16 @@ def _read_archive(address: str) -> Iterator[dict]:
             yield parse_record(gzip.decompress(held[place["offset"] - held_at :][: place["length"]]))
 
 
-def write_archives(pages: DataFrame, space: Workspace, id_col: str = "page_id", url_col: str = "url", html_col: str = "html") -> DataFrame:
+def write_archives(
+    pages: DataFrame, space: Workspace, id_col: str = "page_id", url_col: str = "url", html_col: str = "html", archive_bytes: int = ARCHIVE_BYTES
+) -> DataFrame:
     """Write one record per page; returns the archives' addresses and record counts.
 
     Of pages with equal payloads of ``SHARED_BYTES`` or more, the one with the
     largest id holds the payload and the others refer to it. Null HTML is an empty
     payload. Pages without an id, and repeated rows of the page that others refer to,
     hold their own payload. Other columns are ignored. A task that is run again writes new archives; only those of the
-    attempt that succeeded are in the result.
+    attempt that succeeded are in the result. An archive that has reached ``archive_bytes`` is followed by another.
     """
     payload = F.coalesce(F.col(html_col).cast("string"), F.lit("")).cast("binary")
     rows = pages.select(F.col(id_col).cast("long").alias("id"), F.col(url_col).cast("string").alias("url"), payload.alias("payload"))
@@ -181,17 +187,12 @@ def write_archives(pages: DataFrame, space: Workspace, id_col: str = "page_id",
     def write(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         rest = (row for batch in batches for at in range(0, batch.num_rows, 500) for row in batch.slice(at, 500).to_pylist())
         for first in rest:
-            address, n = _write_archive(folder, _chain(first, rest))
+            address, n = _write_archive(folder, chain([first], rest), archive_bytes)
             yield pa.RecordBatch.from_arrays([pa.array([address]), pa.array([n], pa.int64())], ["archive", "records"])
 
     return space.keep(rows.mapInArrow(write, "archive string, records long"), "archive-list")
 
 
-def _chain(first: dict, rest: Iterator[dict]) -> Iterator[dict]:
-    yield first
-    yield from rest
-
-
 def read_archives(archives: DataFrame) -> DataFrame:
     """All records of the archives: id, url, type, reference, and payload with its length and digest.
 

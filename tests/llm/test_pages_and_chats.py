@@ -51,6 +51,13 @@ def test_archives_round_trip(spark, monkeypatch):
     assert archives.read_archives(archives.write_archives(pages.where("false"), Workspace(spark, "test"))).count() == 0
 
 
+def test_pages_beyond_a_full_archive_go_to_the_next(spark):
+    pages = spark.range(0, 50, 1, 2).selectExpr("id AS page_id", "'u' AS url", "repeat(CAST(id AS string), 100) AS html")
+    written = archives.write_archives(pages, Workspace(spark, "test"), archive_bytes=2000)
+    assert written.count() > 2
+    assert sorted(r.id for r in archives.read_archives(written).collect()) == list(range(50))
+
+
 def test_archives_of_pages_without_an_id(spark):
     page = "<p>same</p>" * 200
     pages = spark.createDataFrame([(None, page), (None, page), (None, None), (4, page), (4, page), (3, page)], "page_id long, html string").selectExpr("*", "'u' AS url")
