@@ -12,6 +12,8 @@ from pyspark.sql.types import StructType
 NULL_TOKENS: tuple[str, ...] = tuple(
     ["", *"#N/A,#N/A N/A,#NA,-1.#IND,-1.#QNAN,-NaN,-nan,1.#IND,1.#QNAN,<NA>,N/A,NA,NULL,NaN,None,n/a,nan,null".split(",")]
 )
+# Cells may hold line breaks, so one task reads a whole file; written files are kept short for it.
+ROWS_PER_FILE = 500_000
 # Quotes are doubled inside cells and white space is kept, so every text survives a round trip.
 CSV_OPTIONS = {"header": True, "escape": '"', "ignoreLeadingWhiteSpace": False, "ignoreTrailingWhiteSpace": False}
 
@@ -95,9 +97,9 @@ def dataset_manifest(
     return out.select("dataset", "file_name", status.alias("status"), F.col("bytes").cast("long"), "error").orderBy("dataset")
 
 
-def write_csv(df: DataFrame, path: str, partition_by: Sequence[str] = ()) -> None:
-    """Write header CSV, replacing all earlier output, partitions that ``df`` lacks included."""
-    writer = df.write.mode("overwrite").options(**CSV_OPTIONS)
+def write_csv(df: DataFrame, path: str, partition_by: Sequence[str] = (), rows_per_file: int = ROWS_PER_FILE) -> None:
+    """Write header CSV in files of bounded length, replacing all earlier output, partitions that ``df`` lacks included."""
+    writer = df.write.mode("overwrite").options(**CSV_OPTIONS, maxRecordsPerFile=rows_per_file)
     if partition_by:
         writer = writer.option("partitionOverwriteMode", "static").partitionBy(*partition_by)
     writer.csv(path)

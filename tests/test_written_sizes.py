@@ -1,6 +1,16 @@
-"""Intermediate copies stay small however many rows one task holds."""
+"""Written files and intermediate copies stay small however many rows one task holds."""
+
+import glob
 
 from navpulse.operators.warehouse import fact_transactions
+from navpulse.sources import files
+
+
+def test_csv_exports_are_split_into_short_files(spark, tmp_path):
+    path = str(tmp_path / "csv")
+    files.write_csv(spark.range(0, 100, 1, 1).selectExpr("id", "'a\nb' AS t"), path, rows_per_file=30)
+    assert len(glob.glob(f"{path}/*.csv")) == 4
+    assert sorted(r.id for r in files.read_dataset(spark, path, "id long, t string").where("t = 'a\nb'").collect()) == list(range(100))
 
 
 def test_transactions_are_shuffled_once_for_their_numbers(spark):
