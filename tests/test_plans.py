@@ -4,6 +4,7 @@ import os
 
 import pytest
 
+from navpulse.operators import cleaning
 from navpulse.plans import jobs
 
 
@@ -66,3 +67,12 @@ def test_sized_broadcast_falls_back_beyond_the_limit(spark):
     finally:
         spark.conf.unset("spark.sql.autoBroadcastJoinThreshold")
         spark.conf.unset("spark.sql.adaptive.enabled")
+
+
+def test_ledger_cleaning_is_compiled_by_the_jvm(spark):
+    """HotSpot interprets methods of more than 8,000 bytes, which takes several times as long."""
+    texts = "investor_id amfi_code transaction_date transaction_type amount_inr kyc_status state city city_tier age_group gender payment_mode".split()
+    ledger = spark.range(10).selectExpr(*[f"CAST(id AS string) AS {c}" for c in texts], "1.0D AS annual_income_lakh")
+    stages = cleaning.clean_transactions(ledger)._jdf.queryExecution().debug().codegenToSeq()
+    sizes = [stages.apply(i)._3().maxMethodCodeSize() for i in range(stages.size())]
+    assert sizes and max(sizes) <= 8000
