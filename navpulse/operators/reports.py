@@ -9,7 +9,7 @@ on every run, and Spark plans it as a single take-ordered step.
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from navpulse.functions.parsing import round_half_even, round_half_up
@@ -198,25 +198,23 @@ def investor_cohorts(star: Star) -> DataFrame:
     Per cohort: mean amount per transaction, total amount and the fund with the
     most transaction rows (smallest code on ties). The ledger is first reduced to
     one row per (investor, fund), so an investor or fund holding a large share of
-    the rows never lands in one task, and no join touches the raw fact rows.
+    the rows never lands in one task. Those rows are shuffled once more, by
+    investor; all figures come from one small table per cohort and fund.
     """
-    tx = _tx_with_dates(star).join(star.fund_lookup("amfi_code"), "fund_id")
-    per_pair = tx.groupBy("investor_id", "amfi_code").agg(
+    per_pair = _tx_with_dates(star).where("investor_id IS NOT NULL").groupBy("investor_id", "fund_id").agg(
         F.count("*").alias("_n"),
         F.sum(F.col("amount_inr").cast("decimal(28,6)")).alias("_amount"),
         F.min("date").alias("_first"),
     )
-    cohorts = per_pair.groupBy("investor_id").agg(F.year(F.min("_first")).alias("cohort_year"))
-    tagged = per_pair.join(cohorts, "investor_id")
-    totals = tagged.groupBy("cohort_year").agg(
-        (F.sum("_amount").cast("double") / F.sum("_n")).alias("avg_investment"),
-        F.sum("_amount").cast("double").alias("total_invested"),
+    first_year = F.year(F.min("_first").over(Window.partitionBy("investor_id")))
+    per_fund = per_pair.select(first_year.alias("cohort_year"), "fund_id", "_n", "_amount").groupBy("cohort_year", "fund_id").agg(
+        F.sum("_n").alias("_rows"), F.sum("_amount").alias("_amount")
     )
-    fund_rows = tagged.groupBy("cohort_year", "amfi_code").agg(F.sum("_n").alias("_rows"))
-    favourite = fund_rows.groupBy("cohort_year").agg(
-        F.min_by("amfi_code", F.struct((-F.col("_rows")).alias("r"), F.col("amfi_code").alias("c"))).alias("amfi_code")
+    return per_fund.join(star.fund_lookup("amfi_code"), "fund_id").groupBy("cohort_year").agg(
+        (F.sum("_amount").cast("double") / F.sum("_rows")).alias("avg_investment"),
+        F.sum("_amount").cast("double").alias("total_invested"),
+        F.min_by("amfi_code", F.struct((-F.col("_rows")).alias("r"), F.col("amfi_code").alias("c"))).alias("amfi_code"),
     )
-    return totals.join(favourite, "cohort_year").select("cohort_year", "avg_investment", "total_invested", "amfi_code")
 
 
 def sip_continuity(star: Star, min_instalments: int = 6, at_risk_days: float = 35.0) -> DataFrame:

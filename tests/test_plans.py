@@ -76,3 +76,8 @@ def test_ledger_cleaning_is_compiled_by_the_jvm(spark):
     stages = cleaning.clean_transactions(ledger)._jdf.queryExecution().debug().codegenToSeq()
     sizes = [stages.apply(i)._3().maxMethodCodeSize() for i in range(stages.size())]
     assert sizes and max(sizes) <= 8000
+
+
+def test_cohorts_shuffle_the_ledger_by_investor_twice_at_most(spark, raw):
+    """Once to get one row per investor and fund, once to bring an investor's rows together."""
+    assert _plan(jobs.investor_cohorts(spark, raw)).count("hashpartitioning(investor_id") <= 2
