@@ -4,11 +4,17 @@ The overlap of two funds is the sum, over holdings that both have, of the smalle
 weight. A few neighbours per holding first show how much overlap a fund's best
 partners have at least. Any better partner must then share something beyond
 what the fund's most common holdings could add up to, so those are not looked up.
+Lookups are made between blocks of funds, which keep only each fund's best partners.
 """
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame, Window
+import decimal
+import math
+
+import numpy as np
+import pyarrow as pa
+from pyspark.sql import DataFrame, GroupedData, Window
 from pyspark.sql import functions as F
 
 from navpulse.functions.numbering import reliable_checkpoint
@@ -17,12 +23,7 @@ DECIMALS = 4
 _STEP = 10.0**-DECIMALS
 _GROUP = 1000  # funds of one holding that are lined up together
 _FRONT = 256  # funds of a holding, by code, that are tried where many partners tie
-_ANY = -1000
-
-
-def _level(weight: Column) -> Column:
-    """Class of a weight; each class spans a factor of 1.2."""
-    return F.floor(F.log(F.greatest(weight, F.lit(_STEP))) / F.log(F.lit(1.2))).cast("int")
+BLOCK_FUNDS = 2000  # funds on each side of a task's comparison
 
 
 def _holdings(portfolio_holdings: DataFrame) -> DataFrame:
@@ -75,19 +76,89 @@ def _tied_partners(held: DataFrame, alone: DataFrame, k: int) -> DataFrame:
     return first.withColumn("n", F.count("*").over(Window.partitionBy("fund"))).where(F.col("n") == k).select("fund", "other")
 
 
+def _coded(names: pa.ChunkedArray) -> tuple[np.ndarray, np.ndarray]:
+    """The different names in order, and for each row the place of its name among them."""
+    found = pa.concat_arrays(names.chunks).dictionary_encode()
+    distinct = np.array(found.dictionary.to_pylist(), dtype=object)
+    order = np.argsort(distinct)
+    return distinct[order], np.argsort(order)[found.indices.to_numpy()]
+
+
+def _rounded(total: np.ndarray) -> np.ndarray:
+    """``total`` rounded half up as it is printed, like Spark's ``round``."""
+    scaled = total / _STEP
+    out = np.floor(scaled + 0.5) / 10**DECIMALS
+    unsure = np.abs(scaled - np.floor(scaled) - 0.5) < 0.01
+    values, at = np.unique(total[unsure], return_inverse=True)
+    places = decimal.Decimal(1).scaleb(-DECIMALS)
+    out[unsure] = np.array([float(decimal.Decimal(repr(v)).quantize(places, decimal.ROUND_HALF_UP)) for v in values.tolist()])[at]
+    return out
+
+
+def _best_of_block(k: int):
+    """For two blocks of funds: the ``k`` best partners in the second that each fund of the first finds by its lookups."""
+
+    def best(left: pa.Table, right: pa.Table) -> pa.Table:
+        none = pa.table({"fund": pa.array([], pa.string()), "other": pa.array([], pa.string()), "overlap": pa.array([], pa.float64())})
+        if not len(left) or not len(right):
+            return none
+        (funds, fund), (others, other) = _coded(left["fund"]), _coded(right["fund"])
+        least, own, theirs = (c.to_numpy() for c in (left["least"], left["weight"], right["weight"]))
+        # In order of names, so that both sides of a pair add up the same weights in the same order.
+        names, holding = _coded(pa.chunked_array(left["holding"].chunks + right["holding"].chunks))
+        rows = [np.split(np.argsort(h, kind="stable"), np.cumsum(np.bincount(h, minlength=len(names)))[:-1]) for h in (holding[: len(left)], holding[len(left) :])]
+        common = [(a, b) for a, b in zip(*rows, strict=True) if len(a) and len(b)]
+
+        met = np.zeros((len(funds), len(others)), bool)
+        for a, b in common:
+            a = a[~np.isnan(least[a])]
+            met[np.ix_(fund[a], other[b])] |= theirs[b] >= least[a][:, None]
+        _, same, self_ = np.intersect1d(funds, others, return_indices=True)
+        met[same, self_] = False
+        asks, answers = met.any(axis=1), met.any(axis=0)
+        if not asks.any():
+            return none
+        met = met[asks][:, answers]
+        total, row, column = np.zeros(met.shape), np.cumsum(asks) - 1, np.cumsum(answers) - 1
+        for a, b in common:
+            a, b = a[asks[fund[a]]], b[answers[other[b]]]
+            total[np.ix_(row[fund[a]], column[other[b]])] += np.minimum(own[a][:, None], theirs[b])
+
+        overlap = np.where(met, _rounded(total), -1.0)
+        last = np.partition(overlap, -min(k, overlap.shape[1]), axis=1)[:, [-min(k, overlap.shape[1])]]
+        above, level = overlap > last, overlap == last
+        taken = met & (above | (level & (np.cumsum(level, axis=1) <= k - above.sum(axis=1, keepdims=True))))
+        i, j = np.nonzero(taken)
+        return pa.table({"fund": pa.array(funds[asks][i], pa.string()), "other": pa.array(others[answers][j], pa.string()), "overlap": overlap[i, j]})
+
+    return best
+
+
 def _candidates(held: DataFrame, k: int) -> DataFrame:
-    """Pairs of funds among which every fund's ``k`` best partners are."""
+    """Pairs of funds among which every fund's ``k`` best partners are.
+
+    Funds are dealt out to blocks and every block meets every other, so a task holds two
+    blocks, however many funds share a holding. Pairs that a task rejects never leave it.
+    """
     wanted = reliable_checkpoint(_lookups(held, k))
     tied = reliable_checkpoint(_tied_partners(held, wanted.where("alone"), k))
     settled = tied.select("fund").distinct().withColumn("settled", F.lit(True))
-    open_lookups = wanted.join(settled, "fund", "left").where("settled IS NULL OR NOT alone")
-    tops = held.groupBy("holding").agg(_level(F.max("weight")).alias("top"))
-    levels = F.when(F.col("least") > 0, F.sequence(_level(F.col("least")), F.greatest("top", _level(F.col("least"))))).otherwise(F.array(F.lit(_ANY)))
-    asked = open_lookups.join(tops, "holding").select("fund", "holding", "least", F.explode(levels).alias("level"))
-    # Every holding can be found by its weight's class and without regard to it.
-    index = held.select("holding", F.col("fund").alias("other"), F.col("weight").alias("theirs"), F.explode(F.array(_level(F.col("weight")), F.lit(_ANY))).alias("level"))
-    found = asked.join(index, ["holding", "level"]).where("theirs >= least AND other <> fund").select("fund", "other")
-    return found.unionByName(tied).distinct()
+    open_lookups = wanted.join(settled, "fund", "left").where("settled IS NULL OR NOT alone").select("fund", "holding", "least")
+    asking = held.join(open_lookups, ["fund", "holding"], "left")
+    blocks = max(1, math.ceil(held.select("fund").distinct().count() / BLOCK_FUNDS))
+    own, all_blocks = F.pmod(F.xxhash64("fund"), F.lit(blocks)).cast("int"), F.explode(F.sequence(F.lit(0), F.lit(blocks - 1)))
+
+    def side(rows: DataFrame, columns: tuple[str, ...], mine: str, theirs: str) -> GroupedData:
+        dealt = rows.select(*[F.col(c).alias(c) for c in columns], own.alias(mine), all_blocks.alias(theirs))
+        # A task for each pair of blocks: by their size alone many pairs would be put into one.
+        return dealt.repartition(blocks * blocks, "a", "b").groupBy("a", "b")
+
+    left = side(asking, ("fund", "holding", "weight", "least"), "a", "b")
+    right = side(held, ("fund", "holding", "weight"), "b", "a")
+    found = left.cogroup(right).applyInArrow(_best_of_block(k), "fund string, other string, overlap double")
+    place = F.row_number().over(Window.partitionBy("fund").orderBy(F.desc("overlap"), "other"))
+    best = found.withColumn("place", place).where(F.col("place") <= k)
+    return best.select("fund", "other").unionByName(tied).distinct()
 
 
 def portfolio_overlap(portfolio_holdings: DataFrame, k: int = 5) -> DataFrame:

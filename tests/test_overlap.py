@@ -38,3 +38,12 @@ def test_a_holding_of_all_funds_does_not_pair_them_all(spark, same_weight):
     compare(spark, rows)
     held = overlap.reliable_checkpoint(overlap._holdings(spark.createDataFrame(rows, COLUMNS)))
     assert overlap._candidates(held, 5).count() < 40 * n
+
+
+def test_funds_that_share_many_holdings_keep_only_their_best_partners(spark, monkeypatch):
+    monkeypatch.setattr(overlap, "BLOCK_FUNDS", 90)
+    draw, n = random.Random(5), 400
+    rows = [(f"{fund:05}", f"c{name}", draw.choice([1.0, 2.00005, draw.uniform(0.5, 9)]), "Equity") for fund in range(n) for name in draw.sample(range(25), 8)]
+    compare(spark, rows)
+    held = overlap.reliable_checkpoint(overlap._holdings(spark.createDataFrame(rows, COLUMNS)))
+    assert overlap._candidates(held, 5).count() <= 10 * n
